@@ -30,10 +30,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.time import floor_div
 from ledgerflow.operators.dedup import drop_repeats_within
 
 CHUNK = "_chunk"
 
+# A key with at least this many rows is split into time chunks.
+HOT_KEY_ROWS = 1_000_000
+
 
 @dataclass(frozen=True)
 class RunningAgg:
@@ -75,8 +79,9 @@ def _join_on_chunk(rows: DataFrame, carry: DataFrame, part: list[str]) -> DataFr
     return joined.drop(*[f"_k{i}" for i in range(len(part))])
 
 
-def _prepare(df: DataFrame, keys: list[str], chunk: Column, dedup_key: str | None) -> DataFrame:
-    df = df.withColumn(CHUNK, chunk)
+def _prepare(df: DataFrame, keys: list[str], chunk: Column | None, dedup_key: str | None) -> DataFrame:
+    if chunk is not None:
+        df = df.withColumn(CHUNK, chunk)
     part = [*keys, CHUNK]
     if dedup_key is not None:
         df = drop_repeats_within(df, dedup_key, part)
@@ -87,7 +92,7 @@ def running_aggregates(
     df: DataFrame,
     keys: list[str],
     order: list[str],
-    chunk: Column,
+    chunk: Column | None,
     aggs: list[RunningAgg],
     inclusive: bool = True,
     dedup_key: str | None = None,
@@ -96,7 +101,7 @@ def running_aggregates(
     ``order`` up to and including the row (``inclusive``) or strictly before
     it. ``dedup_key`` drops repeated deliveries inside the same shuffle.
     """
-    base_cols = list(df.columns)
+    base_cols = [c for c in df.columns if c != CHUNK]
     df = _prepare(df, keys, chunk, dedup_key)
     part = [*keys, CHUNK]
     end = Window.currentRow if inclusive else -1
@@ -120,7 +125,7 @@ def neighbour(
     df: DataFrame,
     keys: list[str],
     order: list[str],
-    chunk: Column,
+    chunk: Column | None,
     cols: list[str],
     direction: str = "previous",
     prefix: str = "prev_",
@@ -132,7 +137,7 @@ def neighbour(
     """
     if direction not in ("previous", "next"):
         raise ValueError(direction)
-    base_cols = list(df.columns)
+    base_cols = [c for c in df.columns if c != CHUNK]
     df = _prepare(df, keys, chunk, dedup_key)
     part = [*keys, CHUNK]
     shift = F.lag if direction == "previous" else F.lead
@@ -146,3 +151,32 @@ def neighbour(
     joined = _join_on_chunk(rows, carry, part)
     near = F.coalesce(F.col("_in"), F.col("_carry"))
     return joined.select(*base_cols, *[near[c].alias(prefix + c) for c in cols])
+
+
+def chunk_hot_keys(
+    df: DataFrame,
+    keys: list[str],
+    time_col: str,
+    chunk_micros: int,
+    hot_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """Attach a chunk column: ``time_col`` floored to ``chunk_micros`` for keys
+    holding at least ``hot_rows`` rows, a single chunk for all other keys.
+
+    Returns the DataFrame with ``_chunk`` added. Ordinary keys then cost one
+    summary row each, while a hot key is cut into many small chunks. The hot
+    key list is a per-key count filtered by ``hot_rows``; it holds at most
+    ``rows / hot_rows`` keys, and adaptive execution broadcasts it when its
+    measured size is small. ``time_col`` must not decrease along the scan
+    order. With no keys (one global order) every row is chunked by time.
+    """
+    us = F.unix_micros(F.col(time_col))
+    fine = floor_div(us, chunk_micros)
+    if not keys:
+        return df.withColumn(CHUNK, fine)
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    hot = counts.where(F.col("_n") >= hot_rows).select(*keys, F.lit(True).alias("_hot"))
+    flagged = df.join(hot, on=keys, how="left")
+    return flagged.withColumn(
+        CHUNK, F.when(F.col("_hot"), fine).otherwise(F.lit(0).cast("long"))
+    ).drop("_hot")
