@@ -13,10 +13,13 @@ arrival time floored to a minute). They then
    independent tasks;
 2. aggregate each ``(key, chunk)`` to one summary row (a map-side reduction
    with no extra shuffle, since rows are already partitioned that way);
-3. carry across chunks with a window over the summary rows only, whose size
-   grows with the time span, not with the number of rows;
+3. carry across chunks with a window over the summary rows only;
 4. join the carry back to the rows of each chunk.
 
+:func:`chunk_hot_keys` cuts only keys holding many rows, so ordinary keys
+cost one summary row each and the summary stays far smaller than the input;
+:func:`chunk_by_time` cuts every key, for keys that are few and all large.
+
 Correctness does not depend on the chunk width; only the balance of the work
 does. Rows must be unique in ``order`` within a key (add a tie-breaker such as
 a sequence number).
@@ -180,3 +183,9 @@ def chunk_hot_keys(
     return flagged.withColumn(
         CHUNK, F.when(F.col("_hot"), fine).otherwise(F.lit(0).cast("long"))
     ).drop("_hot")
+
+
+def chunk_by_time(df: DataFrame, time_col: str, chunk_micros: int) -> DataFrame:
+    """Attach a chunk column that cuts every key by time. Suits keys that are
+    few and all large, such as a parity key."""
+    return df.withColumn(CHUNK, floor_div(F.unix_micros(F.col(time_col)), chunk_micros))
