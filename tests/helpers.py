@@ -64,3 +64,35 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, key: list[str]) -> None:
 
 def assert_matches_sql(spark_df, tables_dir: str, sql: str, key: list[str]) -> None:
     assert_same_rows(spark_df, duck(tables_dir).execute(sql).df(), key)
+
+
+def write_replay(spark, tables_dir: str, table: str, out_dir: str, n_files: int,
+                 order=("arrival_ts", "seq")) -> list[str]:
+    """Write a table as ``n_files`` parquet files in arrival order, oldest file
+    first by modification time, the way a producer would land them."""
+    from ledgerflow.sources.tables import read_table
+
+    df = read_table(spark, tables_dir, table)
+    tmp = os.path.join(out_dir, "_write")
+    df.repartitionByRange(n_files, *order).sortWithinPartitions(*order).write.parquet(tmp)
+    parts = sorted(f for f in os.listdir(tmp) if f.startswith("part-") and f.endswith(".parquet"))
+    src = os.path.join(out_dir, "files")
+    os.makedirs(src, exist_ok=True)
+    names = []
+    for i, f in enumerate(parts):
+        name = os.path.join(src, f"{i:05d}.parquet")
+        os.replace(os.path.join(tmp, f), name)
+        os.utime(name, (1_700_000_000 + i, 1_700_000_000 + i))
+        names.append(name)
+    return names
+
+
+def stage_files(files: list[str], src_dir: str) -> None:
+    """Make the given replay files visible in ``src_dir`` (as hard links)."""
+    os.makedirs(src_dir, exist_ok=True)
+    for f in files:
+        target = os.path.join(src_dir, os.path.basename(f))
+        if not os.path.exists(target):
+            os.link(f, target)
+            st = os.stat(f)
+            os.utime(target, (st.st_atime, st.st_mtime))
