@@ -92,3 +92,24 @@ def test_tumbling_spend_stream_windows_close_once(spark, odd_dir, replays, tmp_p
              for r in spend.tumbling_spend(spark.read.parquet(os.path.join(odd_dir, "transactions.parquet"))).collect()}
     for r in rows:
         assert r.n_payments <= batch[(r.account_id, r.window_start)]
+
+
+def test_keyed_process_buckets_match_batch_for_rows_in_time(spark, odd_dir, replays, tmp_path):
+    from ledgerflow.streaming.keyed import bucketed_totals_stream
+
+    src = str(tmp_path / "src")
+    stage_files(replays["value_events"], src)
+    got = bucketed_totals_stream(spark, src, str(tmp_path / "o"), max_files=1).collect()
+    assert got
+    keys = [(r.source_id, r.bucket_start) for r in got]
+    assert len(keys) == len(set(keys))
+    batch = {
+        (r.source_id, r.b): (r.t, r.n)
+        for r in spark.read.parquet(os.path.join(odd_dir, "value_events.parquet"))
+        .dropDuplicates(["seq"])
+        .groupBy("source_id", F.timestamp_millis((F.unix_micros("emitted_at") / 1000000).cast("long") * 1000).alias("b"))
+        .agg(F.sum("value").alias("t"), F.count("value").alias("n")).collect()
+    }
+    for r in got:
+        t, n = batch[(r.source_id, r.bucket_start)]
+        assert r.n_values <= n
