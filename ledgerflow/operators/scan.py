@@ -16,9 +16,9 @@ arrival time floored to a minute). They then
 3. carry across chunks with a window over the summary rows only;
 4. join the carry back to the rows of each chunk.
 
-:func:`chunk_hot_keys` cuts only keys holding many rows, so ordinary keys
-cost one summary row each and the summary stays far smaller than the input;
-:func:`chunk_by_time` cuts every key, for keys that are few and all large.
+:func:`chunk_keys` cuts only keys holding many rows, each into chunks of
+about the same number of rows, so ordinary keys cost one summary row each and
+the summary stays far smaller than the input.
 
 Correctness does not depend on the chunk width; only the balance of the work
 does. Rows must be unique in ``order`` within a key (add a tie-breaker such as
@@ -33,13 +33,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.time import floor_div
 from ledgerflow.operators.dedup import drop_repeats_within
 
 CHUNK = "_chunk"
 
-# A key with at least this many rows is split into time chunks.
-HOT_KEY_ROWS = 1_000_000
+# Rows per chunk an ordered scan aims at; keys with fewer rows stay whole.
+CHUNK_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -156,36 +155,42 @@ def neighbour(
     return joined.select(*base_cols, *[near[c].alias(prefix + c) for c in cols])
 
 
-def chunk_hot_keys(
+def chunk_keys(
     df: DataFrame,
     keys: list[str],
     time_col: str,
-    chunk_micros: int,
-    hot_rows: int = HOT_KEY_ROWS,
+    chunk_rows: int = CHUNK_ROWS,
+    split_from: int | None = None,
 ) -> DataFrame:
-    """Attach a chunk column: ``time_col`` floored to ``chunk_micros`` for keys
-    holding at least ``hot_rows`` rows, a single chunk for all other keys.
-
-    Returns the DataFrame with ``_chunk`` added. Ordinary keys then cost one
-    summary row each, while a hot key is cut into many small chunks. The hot
-    key list is a per-key count filtered by ``hot_rows``; it holds at most
-    ``rows / hot_rows`` keys, and adaptive execution broadcasts it when its
-    measured size is small. ``time_col`` must not decrease along the scan
-    order. With no keys (one global order) every row is chunked by time.
+    """Attach the chunk column ``_chunk``.
+
+    A key holding at least ``split_from`` rows (default ``chunk_rows``) is cut
+    into chunks of ``time_col`` whose width is the key's time span times
+    ``chunk_rows`` over its row count, so a chunk holds about ``chunk_rows``
+    rows whatever the data rate; every other key is one chunk and costs one
+    summary row. The per-key statistics are one partial aggregate; the list
+    of split keys holds at most ``rows / split_from`` keys, and adaptive
+    execution broadcasts it when its measured size is small. With no keys
+    (one global order) the whole input is cut the same way. ``time_col``
+    must not decrease along the scan order.
     """
+    split_from = chunk_rows if split_from is None else split_from
     us = F.unix_micros(F.col(time_col))
-    fine = floor_div(us, chunk_micros)
-    if not keys:
-        return df.withColumn(CHUNK, fine)
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    hot = counts.where(F.col("_n") >= hot_rows).select(*keys, F.lit(True).alias("_hot"))
-    flagged = df.join(hot, on=keys, how="left")
-    return flagged.withColumn(
-        CHUNK, F.when(F.col("_hot"), fine).otherwise(F.lit(0).cast("long"))
-    ).drop("_hot")
 
+    def width(n, t0, t1):
+        return F.greatest(F.ceil((t1 - t0 + F.lit(1)) * F.lit(float(chunk_rows)) / n), F.lit(1)).cast("long")
+
+    def cut(w):
+        return ((us - F.pmod(us, w)) / w).cast("long")
 
-def chunk_by_time(df: DataFrame, time_col: str, chunk_micros: int) -> DataFrame:
-    """Attach a chunk column that cuts every key by time. Suits keys that are
-    few and all large, such as a parity key."""
-    return df.withColumn(CHUNK, floor_div(F.unix_micros(F.col(time_col)), chunk_micros))
+    if not keys:
+        stats = df.agg(width(F.count(F.lit(1)), F.min(us), F.max(us)).alias("_w"))
+        return df.withColumn(CHUNK, F.coalesce(cut(stats.scalar()), F.lit(0).cast("long")))
+    stats = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(us).alias("_t0"), F.max(us).alias("_t1"))
+    split = stats.where(F.col("_n") >= split_from).select(
+        *keys, width(F.col("_n"), F.col("_t0"), F.col("_t1")).alias("_w"))
+    flagged = df.join(split, on=keys, how="left")
+    return flagged.withColumn(
+        CHUNK, F.when(F.col("_w").isNotNull(), cut(F.col("_w"))).otherwise(F.lit(0).cast("long"))
+    ).drop("_w")

@@ -1,6 +1,14 @@
 """The feedback countdown: each start value is decremented until it is no
 longer positive, the step running before the test (so 0 ends at -1 after one
-step and every positive start ``s`` ends at 0 after ``s`` steps)."""
+step and every positive start ``s`` ends at 0 after ``s`` steps).
+
+A loop whose step is a constant decrement ends where arithmetic says it
+does, so :func:`count_down` computes the end and the number of steps in
+closed form - constant work per row, in generated code.
+:func:`count_down_by_loop` runs the same loop step by step with the general
+feedback operator, which any other step function can use; tests hold the two
+equal.
+"""
 
 from __future__ import annotations
 
@@ -12,10 +20,27 @@ from ledgerflow.operators.iterate import iterate_until
 from ledgerflow.sources import tables
 
 
+def loop_end(start, step: int = -1):
+    """``(final_value, steps)`` of ``do { v += step } while (v > 0)`` from
+    ``start``, for a negative integer ``step``."""
+    if step >= 0:
+        raise ValueError("a countdown needs a negative step")
+    k = -step
+    steps = F.when(start >= 1, F.ceil(start / F.lit(k))).otherwise(F.lit(1)).cast("long")
+    return start - steps * F.lit(k), steps
+
+
 def count_down(starts: DataFrame, step: int = -1) -> DataFrame:
     """``(countdown_id, start_value, final_value, steps)`` per countdown;
-    repeated deliveries count once and null starts are skipped. A start
-    ``s`` needs at most ``max(s, 1)`` decrements, which bounds the loop."""
+    repeated deliveries count once and null starts are skipped."""
+    rows = drop_repeats(starts.where(F.col("start_value").isNotNull()), "countdown_id")
+    final, steps = loop_end(F.col("start_value"), step)
+    return rows.select("countdown_id", "start_value", final.alias("final_value"), steps.alias("steps"))
+
+
+def count_down_by_loop(starts: DataFrame, step: int = -1) -> DataFrame:
+    """The same result by running the loop; a start ``s`` needs at most
+    ``max(s, 1)`` decrements, which bounds it."""
     rows = drop_repeats(starts.where(F.col("start_value").isNotNull()), "countdown_id")
     return iterate_until(
         rows.select("countdown_id", "start_value"),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions import money
 from ledgerflow.functions.time import truncate_to_hour
 from ledgerflow.sources import tables
+from ledgerflow.sources.batches import input_tag
 from ledgerflow.sources.feed import parsed
 from ledgerflow.sources.sinks import save_report, table_path
 
@@ -80,33 +81,41 @@ def partition_progress(feed: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
-def _checked_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validate the feed once and keep the outcome as a table, so that the
-    quarantine and the payments are both read from it."""
-    checked = check_messages(tables.txn_feed(spark, tables_dir))
-    return save_report(spark, checked, "feed_checked")
+def route_messages(checked: DataFrame, path: str) -> None:
+    """Write every checked message once, split by outcome: valid messages
+    (without their raw payload) under ``status=valid``, invalid ones with
+    payload and reason under ``status=quarantine`` - the quarantine table.
+    The feed is parsed once for both."""
+    status = F.when(F.col("reason").isNull(), "valid").otherwise("quarantine")
+    routed = checked.withColumn("status", status).withColumn(
+        "payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+    routed.write.mode("overwrite").partitionBy("status").parquet(path)
+
+
+def _routed(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    path = table_path(spark, f"feed_checked/{input_tag(tables_dir)}")
+    route_messages(check_messages(tables.txn_feed(spark, tables_dir)), path)
+    stored = spark.read.parquet(path)
+    return stored.where(F.col("status") == "valid"), stored.where(F.col("status") == "quarantine")
 
 
 def feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed payments from the feed; invalid messages go to the quarantine."""
-    checked = _checked_table(spark, tables_dir)
-    save_report(spark, rejected(checked), "feed_quarantine")
-    return save_report(spark, first_delivery(checked), "feed_payments")
+    valid, _ = _routed(spark, tables_dir)
+    return save_report(spark, first_delivery(valid), "feed_payments")
 
 
 def feed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quarantine: every invalid message, retries included, with its reason."""
-    checked = _checked_table(spark, tables_dir)
-    quarantine = save_report(spark, rejected(checked), "feed_quarantine")
+    _, quarantine = _routed(spark, tables_dir)
     return quarantine.select("msg_partition", "msg_offset", "reason")
 
 
 def spend_report_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly spend over valid, de-duplicated feed payments, written to its
     report table; invalid messages are quarantined on the way."""
-    checked = _checked_table(spark, tables_dir)
-    save_report(spark, rejected(checked), "feed_quarantine")
-    report = hourly_spend_from_payments(first_delivery(checked))
+    valid, _ = _routed(spark, tables_dir)
+    report = hourly_spend_from_payments(first_delivery(valid))
     return save_report(spark, report, "spend_report_feed")
 
 
@@ -114,8 +123,8 @@ def feed_partition_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     return partition_progress(tables.txn_feed(spark, tables_dir))
 
 
-def quarantine_location(spark: SparkSession) -> str:
-    return table_path(spark, "feed_quarantine")
+def quarantine_location(spark: SparkSession, tables_dir: str) -> str:
+    return table_path(spark, f"feed_checked/{input_tag(tables_dir)}") + "/status=quarantine"
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -19,15 +19,13 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import money
 from ledgerflow.functions.time import MICROS_PER_MINUTE, MICROS_PER_SECOND, utc_date
-from ledgerflow.operators.scan import HOT_KEY_ROWS, RunningAgg, chunk_hot_keys, neighbour, running_aggregates
+from ledgerflow.operators.scan import CHUNK_ROWS, RunningAgg, chunk_keys, neighbour, running_aggregates
 from ledgerflow.sources import tables
 from ledgerflow.sources.sinks import save_report
 
 SMALL_AMOUNT = 1.00
 LARGE_AMOUNT = 500.00
 FLAG_TTL_MICROS = 60 * MICROS_PER_SECOND
-# Hot accounts are cut into chunks of this much arrival time.
-CHUNK_MICROS = MICROS_PER_SECOND
 
 
 def is_small(amount, small: float = SMALL_AMOUNT):
@@ -41,10 +39,10 @@ def is_large(amount, large: float = LARGE_AMOUNT):
     return F.coalesce((amount > large) & ~F.isnan(amount), F.lit(False))
 
 
-def _with_previous(txns: DataFrame, order_ts: str, hot_rows: int, extra: list[str] = ()) -> DataFrame:
+def _with_previous(txns: DataFrame, order_ts: str, chunk_rows: int, extra: list[str] = ()) -> DataFrame:
     cols = list(dict.fromkeys(["txn_id", "seq", "account_id", order_ts, "amount", *extra]))
     p = txns.where(F.col("account_id").isNotNull() & F.col(order_ts).isNotNull()).select(*cols)
-    p = chunk_hot_keys(p, ["account_id"], order_ts, CHUNK_MICROS, hot_rows)
+    p = chunk_keys(p, ["account_id"], order_ts, chunk_rows)
     return neighbour(p, ["account_id"], [order_ts, "seq"], None, ["seq", order_ts, "amount"],
                      "previous", "prev_", dedup_key="txn_id")
 
@@ -55,12 +53,12 @@ def small_then_large(
     small: float = SMALL_AMOUNT,
     large: float = LARGE_AMOUNT,
     limit_micros: int = FLAG_TTL_MICROS,
-    hot_rows: int = HOT_KEY_ROWS,
+    chunk_rows: int = CHUNK_ROWS,
     keep: list[str] = (),
 ) -> DataFrame:
     """Alerts ``(account_id, seq, txn_id, small_seq)`` of the rule above, with
     payments of an account ordered by ``order_ts`` then ``seq``."""
-    n = _with_previous(txns, order_ts, hot_rows, list(keep))
+    n = _with_previous(txns, order_ts, chunk_rows, list(keep))
     gap = F.unix_micros(F.col(order_ts)) - F.unix_micros(F.col(f"prev_{order_ts}"))
     alert = is_small(F.col("prev_amount"), small) & is_large(F.col("amount"), large) & (gap < limit_micros)
     return n.where(alert).select(
@@ -73,7 +71,7 @@ def flag_outcomes(
     small: float = SMALL_AMOUNT,
     large: float = LARGE_AMOUNT,
     ttl_micros: int = FLAG_TTL_MICROS,
-    hot_rows: int = HOT_KEY_ROWS,
+    chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
     """How every small-payment flag ended: 'alerted' (the next payment came in
     time and was large), 'consumed' (it came in time and was not), 'expired'
@@ -82,7 +80,7 @@ def flag_outcomes(
     p = txns.where(F.col("account_id").isNotNull()).select(
         "txn_id", "seq", "account_id", "arrival_ts", "amount"
     )
-    p = chunk_hot_keys(p, ["account_id"], "arrival_ts", CHUNK_MICROS, hot_rows)
+    p = chunk_keys(p, ["account_id"], "arrival_ts", chunk_rows)
     n = neighbour(p, ["account_id"], ["arrival_ts", "seq"], None, ["arrival_ts", "amount"],
                   "next", "next_", dedup_key="txn_id")
     input_end = txns.agg(F.max("arrival_ts")).scalar()
@@ -101,13 +99,13 @@ def flag_outcomes(
     )
 
 
-def running_balance(txns: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def running_balance(txns: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Per account in arrival order: the total of non-null amounts so far,
     exact to the cent; NaN once a NaN was seen; null before any amount."""
     p = txns.where(F.col("account_id").isNotNull()).select(
         "txn_id", "seq", "account_id", "arrival_ts", "amount"
     )
-    p = chunk_hot_keys(p, ["account_id"], "arrival_ts", CHUNK_MICROS, hot_rows)
+    p = chunk_keys(p, ["account_id"], "arrival_ts", chunk_rows)
     r = running_aggregates(
         p, ["account_id"], ["arrival_ts", "seq"], None,
         [RunningAgg("_cents", "sum", money.cents("amount")),
@@ -119,11 +117,11 @@ def running_balance(txns: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
 
 
 def late_payments(txns: DataFrame, delay_micros: int = 10 * MICROS_PER_MINUTE,
-                  chunk_micros: int = MICROS_PER_SECOND) -> DataFrame:
+                  chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Payments whose event time is below the watermark formed by all earlier
     arrivals: (largest ts seen before, in arrival order) minus ``delay``."""
     p = txns.select("txn_id", "seq", "account_id", "ts", "arrival_ts")
-    p = chunk_hot_keys(p, [], "arrival_ts", chunk_micros)
+    p = chunk_keys(p, [], "arrival_ts", chunk_rows)
     r = running_aggregates(p, [], ["arrival_ts", "seq"], None,
                            [RunningAgg("_max_ts", "max", F.unix_micros("ts"))],
                            inclusive=False, dedup_key="txn_id")

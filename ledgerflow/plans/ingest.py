@@ -95,12 +95,12 @@ def merge_spend_day(spark: SparkSession, batch: DataFrame, day: dt.date, table:
     """Fold one arrival day into the report, rewriting only the event days it
     touches."""
     delta = _day_delta(batch)
-    touched = [r.hour_day for r in delta.select("hour_day").distinct().collect()]
-    if not touched:
-        return
     cols = ["account_id", "hour", "cents", "nan", "last_arrival", "hour_day"]
     if batches.path_exists(spark, table):
-        old = spark.read.parquet(table).where(F.col("hour_day").isin(touched)).select(*cols)
+        # A semi-join on the touched event days lets dynamic partition
+        # pruning read only those partitions of the report.
+        touched = delta.select("hour_day").distinct()
+        old = spark.read.parquet(table).join(touched, "hour_day", "left_semi").select(*cols)
     else:
         old = spark.createDataFrame([], "account_id long, hour timestamp, cents decimal(38,2), "
                                         "nan int, last_arrival timestamp, hour_day date")

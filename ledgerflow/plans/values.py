@@ -3,7 +3,8 @@ integer values from many emitters.
 
 Keys are either the value's parity (``value % 2`` with the dividend's sign,
 so 1, 0 or -1) or the emitting source. A parity key has three values, so any
-ordered per-key work is cut into one-second chunks of arrival time (see
+ordered per-key work is cut into chunks of arrival time of about a million
+rows each (see
 :mod:`ledgerflow.operators.scan`); sums by bucket aggregate per task first
 and never shuffle raw rows more than once.
 
@@ -21,10 +22,9 @@ from ledgerflow.functions.keys import is_marker, parity_key
 from ledgerflow.functions.time import MICROS_PER_MILLI, MICROS_PER_SECOND, floor_time, time_bucket
 from ledgerflow.operators.dedup import drop_repeats
 from ledgerflow.operators.scan import (
-    HOT_KEY_ROWS,
+    CHUNK_ROWS,
     RunningAgg,
-    chunk_by_time,
-    chunk_hot_keys,
+        chunk_keys,
     running_aggregates,
 )
 from ledgerflow.operators.watermark import PERIOD, period_of, period_watermarks
@@ -36,7 +36,6 @@ WATERMARK_DELAY_MICROS = 800 * MICROS_PER_MILLI
 TICK_MILLIS = 800
 GLOBAL_WINDOW_MICROS = 4 * MICROS_PER_SECOND
 MARKERS = (9, 10)
-CHUNK_MICROS = MICROS_PER_SECOND
 
 
 def distinct_values(events: DataFrame, columns: list[str], require_value: bool = True) -> DataFrame:
@@ -52,15 +51,15 @@ def _parity_rows(events: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-def keyed_running_sum(events: DataFrame, key: str = "parity", hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def keyed_running_sum(events: DataFrame, key: str = "parity", chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """For every value, its key's total so far in arrival order (64-bit).
 
     ``key`` is 'parity' or a column such as 'source_id'."""
     if key == "parity":
-        rows = chunk_by_time(_parity_rows(events, ["arrival_ts"]), "arrival_ts", CHUNK_MICROS)
+        rows = chunk_keys(_parity_rows(events, ["arrival_ts"]), ["parity"], "arrival_ts", chunk_rows, split_from=0)
     else:
         rows = events.where(F.col("value").isNotNull()).select("seq", key, "value", "arrival_ts")
-        rows = chunk_hot_keys(rows, [key], "arrival_ts", CHUNK_MICROS, hot_rows)
+        rows = chunk_keys(rows, [key], "arrival_ts", chunk_rows)
     out = running_aggregates(
         rows, [key], ["arrival_ts", "seq"], None,
         [RunningAgg("running_sum", "sum", F.col("value").cast("long"))], dedup_key="seq",
@@ -159,10 +158,10 @@ def timer_flushes(events: DataFrame, delay_micros: int = WATERMARK_DELAY_MICROS)
     )
 
 
-def _segments(events: DataFrame, markers=MARKERS) -> DataFrame:
+def _segments(events: DataFrame, markers=MARKERS, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Rows with ``segment`` = number of markers of the parity that arrived
     strictly before them; a marker closes the segment it belongs to."""
-    rows = chunk_by_time(_parity_rows(events, ["arrival_ts"]), "arrival_ts", CHUNK_MICROS)
+    rows = chunk_keys(_parity_rows(events, ["arrival_ts"]), ["parity"], "arrival_ts", chunk_rows, split_from=0)
     return running_aggregates(
         rows, ["parity"], ["arrival_ts", "seq"], None,
         [RunningAgg("segment", "count", F.when(is_marker("value", markers), 1))],
@@ -171,11 +170,11 @@ def _segments(events: DataFrame, markers=MARKERS) -> DataFrame:
 
 
 def marker_flushes(events: DataFrame, markers=MARKERS,
-                   delay_micros: int = WATERMARK_DELAY_MICROS) -> DataFrame:
+                   delay_micros: int = WATERMARK_DELAY_MICROS, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Per parity, each marker value (9 or 10) flushes the watermark buckets
     accumulated since the previous marker, itself included. Values after a
     parity's last marker are never flushed."""
-    seg = _segments(events, markers)
+    seg = _segments(events, markers, chunk_rows)
     per_second = seg.groupBy("parity", "segment", period_of("arrival_ts").alias(PERIOD)).agg(
         F.sum(F.col("value").cast("long")).alias("_t"),
         F.max(F.when(is_marker("value", markers), F.col("seq"))).alias("_marker"),
@@ -227,13 +226,13 @@ def event_time_buckets(events: DataFrame, markers=MARKERS,
 
 
 def progress_marks(events: DataFrame, tick_millis: int = BUCKET_MILLIS,
-                   hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                   chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Per source in arrival order: the record's stamp in ticks and the
     running maximum of those ticks (the source's progress)."""
     rows = events.select("seq", "source_id", "source_ts", "arrival_ts").withColumn(
         "mark", time_bucket("source_ts", tick_millis)
     )
-    rows = chunk_hot_keys(rows, ["source_id"], "arrival_ts", CHUNK_MICROS, hot_rows)
+    rows = chunk_keys(rows, ["source_id"], "arrival_ts", chunk_rows)
     out = running_aggregates(rows, ["source_id"], ["arrival_ts", "seq"], None,
                              [RunningAgg("progress", "max", F.col("mark"))], dedup_key="seq")
     return out.select("seq", "source_id", "mark", "progress")

@@ -22,7 +22,7 @@ from ledgerflow.functions import money
 from ledgerflow.functions.keys import parity_key
 from ledgerflow.functions.time import MICROS_PER_SECOND, truncate_to_hour
 from ledgerflow.functions.tokens import split_tokens
-from ledgerflow.operators.iterate import iterate_until
+from ledgerflow.plans.countdown import loop_end
 from ledgerflow.plans.feed import FEED_INGEST_SQL, PAYMENT_COLUMNS, check_messages
 from ledgerflow.sources.batches import path_exists
 from ledgerflow.sources.tables import read_stream
@@ -253,13 +253,12 @@ def global_window_stream(spark: SparkSession, source: str, out: str, max_files:
 
 
 def countdown_stream(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
-    """Start values arrive as a stream; each is counted down (the whole
-    feedback loop runs inside one expression per row) and released once, also
-    across restarts."""
+    """Start values arrive as a stream; each is counted down and released
+    once, also across restarts (a countdown id is remembered in state)."""
     s = read_stream(spark, source, "countdowns", max_files).where(F.col("start_value").isNotNull())
     s = s.dropDuplicates(["countdown_id"])
-    res = iterate_until(s.select("countdown_id", "start_value"), "start_value",
-                        step=lambda v: v - 1, feed_back=lambda v: v > 0, max_steps=F.col("start_value"))
+    final, steps = loop_end(F.col("start_value"))
+    res = s.select("countdown_id", "start_value", final.alias("final_value"), steps.alias("steps"))
     run_until_done(append_files(res, f"{out}/released"), _ckpt(out))
     return spark.read.schema(
         "countdown_id long, start_value long, final_value long, steps long").parquet(f"{out}/released")

@@ -8,33 +8,33 @@ DIRS = ["sf001", "odd_dir"]
 
 
 @pytest.mark.parametrize("which", DIRS)
-@pytest.mark.parametrize("hot_rows", [fraud.HOT_KEY_ROWS, 1])
-def test_fraud_alerts_match_sql(spark, request, which, hot_rows):
+@pytest.mark.parametrize("chunk_rows", [fraud.CHUNK_ROWS, 1])
+def test_fraud_alerts_match_sql(spark, request, which, chunk_rows):
     d = request.getfixturevalue(which)
-    df = fraud.small_then_large(tables.transactions(spark, d), hot_rows=hot_rows)
+    df = fraud.small_then_large(tables.transactions(spark, d), chunk_rows=chunk_rows)
     assert_matches_sql(df, d, fraud.FRAUD_ALERTS_SQL, ["seq"])
 
 
 @pytest.mark.parametrize("which", DIRS)
 def test_fraud_alerts_event_time_match_sql(spark, request, which):
     d = request.getfixturevalue(which)
-    df = fraud.small_then_large(tables.transactions(spark, d), order_ts="ts", hot_rows=50)
+    df = fraud.small_then_large(tables.transactions(spark, d), order_ts="ts", chunk_rows=50)
     assert_matches_sql(df, d, fraud.FRAUD_ALERTS_EVENT_TIME_SQL, ["seq"])
 
 
 @pytest.mark.parametrize("which", DIRS)
-@pytest.mark.parametrize("hot_rows", [fraud.HOT_KEY_ROWS, 20])
-def test_flag_expiry_match_sql(spark, request, which, hot_rows):
+@pytest.mark.parametrize("chunk_rows", [fraud.CHUNK_ROWS, 20])
+def test_flag_expiry_match_sql(spark, request, which, chunk_rows):
     d = request.getfixturevalue(which)
-    df = fraud.flag_outcomes(tables.transactions(spark, d), hot_rows=hot_rows)
+    df = fraud.flag_outcomes(tables.transactions(spark, d), chunk_rows=chunk_rows)
     assert_matches_sql(df, d, fraud.FLAG_EXPIRY_SQL, ["seq"])
 
 
 @pytest.mark.parametrize("which", DIRS)
-@pytest.mark.parametrize("hot_rows", [fraud.HOT_KEY_ROWS, 1])
-def test_running_balance_match_sql(spark, request, which, hot_rows):
+@pytest.mark.parametrize("chunk_rows", [fraud.CHUNK_ROWS, 1])
+def test_running_balance_match_sql(spark, request, which, chunk_rows):
     d = request.getfixturevalue(which)
-    df = fraud.running_balance(tables.transactions(spark, d), hot_rows=hot_rows)
+    df = fraud.running_balance(tables.transactions(spark, d), chunk_rows=chunk_rows)
     assert_matches_sql(df, d, fraud.RUNNING_BALANCE_SQL, ["seq"])
 
 
@@ -55,3 +55,8 @@ def test_flag_alerts_pair_with_fraud_alerts(spark, sf001):
     alerted = fraud.flag_outcomes(t).where("outcome = 'alerted'").select("seq").collect()
     small = fraud.small_then_large(t).select("small_seq").collect()
     assert sorted(r[0] for r in alerted) == sorted(r[0] for r in small)
+
+
+def test_late_transactions_on_chunked_path(spark, sf001):
+    df = fraud.late_payments(tables.transactions(spark, sf001), chunk_rows=7)
+    assert_matches_sql(df, sf001, fraud.LATE_TRANSACTIONS_SQL, ["txn_id"])

@@ -35,9 +35,9 @@ def test_value_jobs_match_sql(spark, request, which, job, sql, key):
 def test_source_scans_on_chunked_path(spark, request, which):
     d = request.getfixturevalue(which)
     ev = tables.value_events(spark, d)
-    assert_matches_sql(values.keyed_running_sum(ev, "source_id", hot_rows=1), d,
+    assert_matches_sql(values.keyed_running_sum(ev, "source_id", chunk_rows=1), d,
                        values.SOURCE_RUNNING_SUM_SQL, ["seq"])
-    assert_matches_sql(values.progress_marks(ev, hot_rows=1), d, values.RECORD_WATERMARK_SQL, ["seq"])
+    assert_matches_sql(values.progress_marks(ev, chunk_rows=1), d, values.RECORD_WATERMARK_SQL, ["seq"])
 
 
 @pytest.mark.parametrize("which", DIRS)
@@ -54,3 +54,13 @@ def test_event_time_report_accounts_for_every_value(spark, request, which):
     marker = rep.where("trigger = 'marker'").drop("trigger")
     assert_matches_sql(marker.select("parity", "marker_seq", "watermark", "total"), d,
                        values.MARKER_FLUSH_SQL, ["parity", "marker_seq", "watermark"])
+
+
+@pytest.mark.parametrize("which", DIRS)
+def test_parity_scans_on_chunked_path(spark, request, which):
+    d = request.getfixturevalue(which)
+    ev = tables.value_events(spark, d)
+    assert_matches_sql(values.keyed_running_sum(ev, "parity", chunk_rows=40), d,
+                       values.PARITY_RUNNING_SUM_SQL, ["seq"])
+    assert_matches_sql(values.marker_flushes(ev, chunk_rows=25), d, values.MARKER_FLUSH_SQL,
+                       ["parity", "marker_seq", "watermark"])
