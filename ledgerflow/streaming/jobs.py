@@ -83,9 +83,9 @@ def running_balance_stream(spark: SparkSession, source: str, out: str, max_files
         F.when(usable, (money.cents("amount") * 100).cast("long")).otherwise(F.lit(0)).alias("cents"),
         usable.alias("has_amount"), F.coalesce(F.isnan("amount"), F.lit(False)).alias("is_nan"),
     )
-    proc = P.RunningSum(["account_id"], "cents", ["seq", "txn_id"], "running_total", money=True)
+    fn = P.running_sum_fn(["account_id"], "cents", ["seq", "txn_id"], "running_total", money=True)
     schema = "account_id long, seq long, txn_id long, running_total double"
-    res = s.groupBy("account_id").transformWithStateInPandas(proc, schema, "Append", "None")
+    res = s.groupBy("account_id").applyInPandasWithState(fn, schema, P.RUNNING_STATE, "append", "NoTimeout")
     run_until_done(append_files(res, f"{out}/rows"), _ckpt(out))
     return spark.read.schema(schema).parquet(f"{out}/rows")
 
@@ -102,8 +102,8 @@ def fraud_alerts_stream(spark: SparkSession, source: str, out: str, max_files: i
         F.unix_micros("arrival_ts").alias("arrival_us"),
     )
     schema = "account_id long, seq long, txn_id long, small_seq long"
-    res = s.groupBy("account_id").transformWithStateInPandas(
-        P.SmallThenLarge(SMALL, LARGE, LIMIT_US), schema, "Append", "EventTime")
+    res = s.groupBy("account_id").applyInPandasWithState(
+        P.small_then_large_fn(SMALL, LARGE, LIMIT_US), schema, P.FLAG_STATE, "append", "EventTimeTimeout")
     run_until_done(append_files(res, f"{out}/alerts"), _ckpt(out))
     return spark.read.schema(schema).parquet(f"{out}/alerts")
 
@@ -178,8 +178,9 @@ def parity_running_sum_stream(spark: SparkSession, source: str, out: str, max_fi
         "parity", "seq", F.col("value").cast("long").alias("value"),
         F.unix_micros("arrival_ts").alias("arrival_us"))
     schema = "parity int, seq long, running_sum long"
-    res = s.groupBy("parity").transformWithStateInPandas(
-        P.RunningSum(["parity"], "value", ["seq"], "running_sum"), schema, "Append", "None")
+    res = s.groupBy("parity").applyInPandasWithState(
+        P.running_sum_fn(["parity"], "value", ["seq"], "running_sum"), schema, P.RUNNING_STATE,
+        "append", "NoTimeout")
     run_until_done(append_files(res, f"{out}/rows"), _ckpt(out))
     return spark.read.schema(schema).parquet(f"{out}/rows")
 

@@ -1,4 +1,9 @@
-"""Keyed stateful processors for ``transformWithStateInPandas``.
+"""Keyed stateful processing for Structured Streaming.
+
+Classes are processors for ``transformWithStateInPandas`` (value state, map
+state and timers); the functions at the end run with
+``applyInPandasWithState`` for keys that need one state row and at most one
+timeout.
 
 Each processor receives, per key and micro-batch, that key's new rows as
 pandas frames, and keeps what it must remember between micro-batches in
@@ -38,119 +43,6 @@ def _after(pdf: pd.DataFrame, pos_us, pos_seq, time_col: str, seq_col: str) -> p
     return pdf[(t > pos_us) | ((t == pos_us) & (s > pos_seq))].reset_index(drop=True)
 
 
-class RunningSum(StatefulProcessor):
-    """Per key, one output per new row: the key's total so far.
-
-    ``money=True`` sums amounts exactly in cents (null adds nothing, the total
-    is null until an amount is seen and NaN once a NaN was seen) from the
-    columns ``cents``, ``has_amount`` and ``is_nan``; otherwise the non-null
-    integer column ``value_col`` is summed as 64-bit integers.
-    """
-
-    def __init__(self, key_cols: list[str], value_col: str, out_cols: list[str], out_name: str,
-                 money: bool = False):
-        self.key_cols, self.value_col = key_cols, value_col
-        self.out_cols, self.out_name, self.money = out_cols, out_name, money
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState(
-            "total", f"total long, seen boolean, nan boolean, {POSITION}")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _frame(rows, ["arrival_us", "seq"])
-        if self.state.exists():
-            total, seen, nan, pos_us, pos_seq = self.state.get()
-        else:
-            total, seen, nan, pos_us, pos_seq = 0, False, False, None, None
-        pdf = _after(pdf, pos_us, pos_seq, "arrival_us", "seq")
-        if pdf.empty:
-            return
-        if self.money:
-            # Spark passes cents (0 when there is no usable amount), whether the
-            # amount was usable, and whether it was NaN: pandas cannot tell a
-            # null double from NaN.
-            run = np.cumsum(pdf["cents"].to_numpy(dtype="int64")) + total
-            seen_run = seen | (np.cumsum(pdf["has_amount"].to_numpy(dtype=bool)) > 0)
-            nan_run = nan | (np.cumsum(pdf["is_nan"].to_numpy(dtype=bool)) > 0)
-            values = np.where(nan_run, np.nan, run / 100.0)
-            result = pd.Series(values).where(nan_run | seen_run, None)
-            last_seen, last_nan = bool(seen_run[-1]), bool(nan_run[-1])
-        else:
-            run = np.cumsum(pdf[self.value_col].to_numpy(dtype="int64")) + total
-            result = pd.Series(run)
-            last_seen, last_nan = True, False
-        last = pdf.iloc[-1]
-        self.state.update((int(run[-1]), last_seen, last_nan, int(last["arrival_us"]), int(last["seq"])))
-        out = pdf[self.out_cols].copy()
-        for i, c in enumerate(self.key_cols):
-            out[c] = key[i]
-        out[self.out_name] = result.to_numpy()
-        yield out[[*self.key_cols, *[c for c in self.out_cols if c not in self.key_cols], self.out_name]]
-
-    def close(self) -> None:
-        pass
-
-
-class SmallThenLarge(StatefulProcessor):
-    """The small-then-large rule on arrival order, per account.
-
-    State: the account's last payment (position, seq, whether it was small).
-    A row alerts when that previous payment was small, the row is large and
-    it arrived less than ``limit_us`` later. An event-time timer on the
-    arrival clock frees the state once no later row can pair with it; a copy
-    arriving after that is behind the watermark and never reaches here.
-    """
-
-    def __init__(self, small: float, large: float, limit_us: int, time_col: str = "arrival_us"):
-        self.small, self.large, self.limit_us, self.time_col = small, large, limit_us, time_col
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.last = handle.getValueState("last", f"{POSITION}, last_seq_no long, was_small boolean")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        t = self.time_col
-        pdf = _frame(rows, [t, "seq"])
-        prev = self.last.get() if self.last.exists() else None
-        pdf = _after(pdf, prev[0] if prev else None, prev[1] if prev else None, t, "seq")
-        if pdf.empty:
-            return
-        amt = pdf["amount"].astype("float64")
-        small = (amt < self.small).fillna(False).to_numpy()
-        large = (amt > self.large).fillna(False).to_numpy()
-        prev_small = np.roll(small, 1)
-        prev_t = np.roll(pdf[t].to_numpy(), 1)
-        prev_seq = np.roll(pdf["seq"].to_numpy(), 1)
-        if prev is None:
-            prev_small[0], prev_t[0], prev_seq[0] = False, 0, 0
-        else:
-            prev_small[0], prev_t[0], prev_seq[0] = bool(prev[3]), prev[0], prev[2]
-        alert = prev_small & large & (pdf[t].to_numpy() - prev_t < self.limit_us)
-        last = pdf.iloc[-1]
-        self.last.update((int(last[t]), int(last["seq"]), int(last["seq"]), bool(small[-1])))
-        expiry_ms = (int(last[t]) + self.limit_us) // 1000 + 1
-        self.handle.registerTimer(expiry_ms)
-        hits = pdf[alert]
-        if not hits.empty:
-            out = pd.DataFrame({
-                "account_id": key[0],
-                "seq": hits["seq"].to_numpy(),
-                "txn_id": hits["txn_id"].to_numpy(),
-                "small_seq": prev_seq[alert],
-            })
-            yield out
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        if self.last.exists():
-            last_t = self.last.get()[0]
-            if last_t + self.limit_us <= timerValues.getCurrentWatermarkInMs() * 1000:
-                self.last.clear()
-        return iter([])
-
-    def close(self) -> None:
-        pass
-
-
 class ArrivalRollover(StatefulProcessor):
     """Arrival-fired bucket sums per key: the key's open bucket is emitted
     (fired) as soon as a row of the key lands in a later bucket. The open
@@ -194,9 +86,18 @@ class ArrivalRollover(StatefulProcessor):
 class WatermarkBuckets(StatefulProcessor):
     """Values summed per key under the watermark current at arrival, in map
     state keyed by that watermark. A marker value is added first and then
-    flushes all of the key's buckets; every row also sets an event-time timer
-    ``timer_ms`` after its own time, and a firing timer flushes all buckets
-    but the newest one. The first micro-batch has no watermark (label null)."""
+    flushes all of the key's buckets; every row also asks for an event-time
+    timer ``timer_ms`` after its own time, and each timer that fires flushes
+    all buckets but the newest one. The first micro-batch has no watermark
+    (label null).
+
+    Calls to the state store are kept to a few per key and micro-batch: all
+    rows of a micro-batch share one label, so after the first marker each
+    closed segment flushes exactly its own sum; and the requested timer times
+    are kept as a sorted list in value state with one real timer armed at the
+    earliest, since timers expiring in the same micro-batch flush once (the
+    first flush leaves at most the newest bucket).
+    """
 
     def __init__(self, markers: tuple[int, ...], timer_ms: int):
         self.markers, self.timer_ms = tuple(markers), timer_ms
@@ -205,17 +106,24 @@ class WatermarkBuckets(StatefulProcessor):
         self.handle = handle
         self.buckets = handle.getMapState("buckets", "label long", "total long")
         self.pos = handle.getValueState("pos", POSITION)
+        self.pending = handle.getValueState("pending", "times array<long>, armed long")
 
-    def _emit(self, key, entries, trigger: str, marker_seq) -> pd.DataFrame:
-        labels = [int(k[0]) for k, _ in entries]
+    @staticmethod
+    def _emit(key, labels, totals, trigger: str, marker_seqs) -> pd.DataFrame:
         return pd.DataFrame({
             "parity": key[0],
             "trigger": trigger,
-            "marker_seq": pd.array([marker_seq] * len(entries), dtype="Int64"),
-            "watermark_ms": pd.array([None if lb <= 0 else lb for lb in labels], dtype="Int64"),
-            "total": [int(v[0]) for _, v in entries],
+            "marker_seq": pd.array(list(marker_seqs), dtype="Int64"),
+            "watermark_ms": pd.array([None if lb <= 0 else int(lb) for lb in labels], dtype="Int64"),
+            "total": [int(v) for v in totals],
         })
 
+    def _arm(self, times: list[int], armed) -> None:
+        if times and (armed is None or times[0] != armed):
+            self.handle.registerTimer(int(times[0]))
+            armed = int(times[0])
+        self.pending.update((times, armed))
+
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         pdf = _frame(rows, ["arrival_us", "seq"])
         pos = self.pos.get() if self.pos.exists() else None
@@ -223,32 +131,55 @@ class WatermarkBuckets(StatefulProcessor):
         if pdf.empty:
             return
         label = int(timerValues.getCurrentWatermarkInMs())
-        is_marker = pdf["value"].isin(self.markers).to_numpy()
-        segment = np.cumsum(is_marker) - is_marker
+        vals = pdf["value"].astype("int64").to_numpy()
+        marker = pdf["value"].isin(self.markers).to_numpy()
+        segment = np.cumsum(marker) - marker
+        sums = pd.Series(vals).groupby(segment).sum()
+        closing_seq = pd.Series(pdf["seq"].to_numpy()[marker], index=segment[marker])
         out = []
-        for seg in np.unique(segment):
-            part = pdf[segment == seg]
-            add = int(part["value"].astype("int64").sum())
+        n_closed = int(marker.sum())
+        if n_closed:
+            entries = {int(k[0]): int(v[0]) for k, v in self.buckets.iterator()}
+            entries[label] = entries.get(label, 0) + int(sums.loc[0])
+            labels = sorted(entries)
+            out.append(self._emit(key, labels, [entries[lb] for lb in labels], "marker",
+                                  [int(closing_seq.loc[0])] * len(labels)))
+            later = list(range(1, n_closed))
+            if later:
+                out.append(self._emit(key, [label] * len(later), [int(sums.loc[k]) for k in later],
+                                      "marker", [int(closing_seq.loc[k]) for k in later]))
+            self.buckets.clear()
+            if n_closed in sums.index:
+                self.buckets.updateValue((label,), (int(sums.loc[n_closed]),))
+        else:
             current = self.buckets.getValue((label,)) if self.buckets.containsKey((label,)) else None
-            self.buckets.updateValue((label,), ((current[0] if current else 0) + add,))
-            if is_marker[part.index[-1]]:
-                entries = list(self.buckets.iterator())
-                out.append(self._emit(key, entries, "marker", int(part["seq"].iloc[-1])))
-                self.buckets.clear()
-        for t_ms in np.unique(pdf["emitted_us"].to_numpy() // 1000 + self.timer_ms):
-            self.handle.registerTimer(int(t_ms))
+            self.buckets.updateValue((label,), ((current[0] if current else 0) + int(sums.loc[0]),))
+        new_times = np.unique(pdf["emitted_us"].to_numpy() // 1000 + self.timer_ms).tolist()
+        old = self.pending.get() if self.pending.exists() else ([], None)
+        times = sorted(set(old[0] or []) | {int(t) for t in new_times})
+        self._arm(times, old[1])
         last = pdf.iloc[-1]
         self.pos.update((int(last["arrival_us"]), int(last["seq"])))
         if out:
             yield pd.concat(out, ignore_index=True)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        entries = sorted(self.buckets.iterator(), key=lambda kv: kv[0][0])
+        times, armed = self.pending.get() if self.pending.exists() else ([], None)
+        wm = int(timerValues.getCurrentWatermarkInMs())
+        due = [t for t in (times or []) if t <= wm]
+        rest = [t for t in (times or []) if t > wm]
+        if armed is not None and armed <= wm:
+            armed = None
+        self._arm(rest, armed)
+        if not due:
+            return
+        entries = sorted((int(k[0]), int(v[0])) for k, v in self.buckets.iterator())
         if len(entries) > 1:
             flushed = entries[:-1]
-            for k, _ in flushed:
-                self.buckets.removeKey(k)
-            yield self._emit(key, flushed, "timer", None)
+            for lb, _ in flushed:
+                self.buckets.removeKey((lb,))
+            yield self._emit(key, [lb for lb, _ in flushed], [v for _, v in flushed], "timer",
+                             [None] * len(flushed))
 
     def close(self) -> None:
         pass
@@ -295,3 +226,87 @@ class FeedSmallThenLarge(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+# ---------------------------------------------------------------- group-state functions
+# The functions below run with ``applyInPandasWithState``: the key's state
+# travels with its rows in the same Arrow batch, so a micro-batch touching
+# many keys (accounts) costs no round trip per key to the state store.
+
+RUNNING_STATE = "total long, seen boolean, nan boolean, pos_us long, pos_seq long"
+
+
+def running_sum_fn(key_cols: list[str], value_col: str, out_cols: list[str], out_name: str,
+                   money: bool = False):
+    """Per key, one output per new row: the key's total so far.
+
+    ``money=True`` sums amounts exactly in cents (null adds nothing, the total
+    is null until an amount is seen and NaN once a NaN was seen) from the
+    columns ``cents``, ``has_amount`` and ``is_nan``; otherwise the non-null
+    integer column ``value_col`` is summed as 64-bit integers."""
+
+    def fn(key, frames, state):
+        pdf = _frame(frames, ["arrival_us", "seq"])
+        if state.exists:
+            total, seen, nan, pos_us, pos_seq = state.get
+        else:
+            total, seen, nan, pos_us, pos_seq = 0, False, False, None, None
+        pdf = _after(pdf, pos_us, pos_seq, "arrival_us", "seq")
+        if pdf.empty:
+            return
+        if money:
+            run = np.cumsum(pdf["cents"].to_numpy(dtype="int64")) + total
+            seen_run = seen | (np.cumsum(pdf["has_amount"].to_numpy(dtype=bool)) > 0)
+            nan_run = nan | (np.cumsum(pdf["is_nan"].to_numpy(dtype=bool)) > 0)
+            result = pd.Series(np.where(nan_run, np.nan, run / 100.0)).where(nan_run | seen_run, None)
+            last_seen, last_nan = bool(seen_run[-1]), bool(nan_run[-1])
+        else:
+            run = np.cumsum(pdf[value_col].to_numpy(dtype="int64")) + total
+            result = pd.Series(run)
+            last_seen, last_nan = True, False
+        last = pdf.iloc[-1]
+        state.update((int(run[-1]), last_seen, last_nan, int(last["arrival_us"]), int(last["seq"])))
+        out = pdf[[c for c in out_cols if c not in key_cols]].copy()
+        for i, c in enumerate(key_cols):
+            out.insert(i, c, key[i])
+        out[out_name] = result.to_numpy()
+        yield out
+
+    return fn
+
+
+FLAG_STATE = "pos_us long, pos_seq long, was_small boolean"
+
+
+def small_then_large_fn(small: float, large: float, limit_us: int):
+    """The small-then-large rule per account on arrival order. State: the
+    account's last payment; its event-time timeout (on the arrival clock)
+    drops the state once no later payment can pair with it."""
+
+    def fn(key, frames, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        pdf = _frame(frames, ["arrival_us", "seq"])
+        prev = state.get if state.exists else None
+        pdf = _after(pdf, prev[0] if prev else None, prev[1] if prev else None, "arrival_us", "seq")
+        if pdf.empty:
+            return
+        amt = pdf["amount"].astype("float64")
+        is_small = (amt < small).to_numpy()
+        is_large = (amt > large).to_numpy()
+        t = pdf["arrival_us"].to_numpy()
+        seq = pdf["seq"].to_numpy()
+        prev_small, prev_t, prev_seq = np.roll(is_small, 1), np.roll(t, 1), np.roll(seq, 1)
+        if prev is None:
+            prev_small[0] = False
+        else:
+            prev_t[0], prev_seq[0], prev_small[0] = prev[0], prev[1], bool(prev[2])
+        alert = prev_small & is_large & (t - prev_t < limit_us)
+        state.update((int(t[-1]), int(seq[-1]), bool(is_small[-1])))
+        state.setTimeoutTimestamp(max((int(t[-1]) + limit_us) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
+        if alert.any():
+            yield pd.DataFrame({"account_id": key[0], "seq": seq[alert],
+                                "txn_id": pdf["txn_id"].to_numpy()[alert], "small_seq": prev_seq[alert]})
+
+    return fn
