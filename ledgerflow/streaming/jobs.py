@@ -83,11 +83,14 @@ def running_balance_stream(spark: SparkSession, source: str, out: str, max_files
         F.when(usable, (money.cents("amount") * 100).cast("long")).otherwise(F.lit(0)).alias("cents"),
         usable.alias("has_amount"), F.coalesce(F.isnan("amount"), F.lit(False)).alias("is_nan"),
     )
-    fn = P.running_sum_fn(["account_id"], "cents", ["seq", "txn_id"], "running_total", money=True)
-    schema = "account_id long, seq long, txn_id long, running_total double"
-    res = s.groupBy("account_id").applyInPandasWithState(fn, schema, P.RUNNING_STATE, "append", "NoTimeout")
+    fn = P.running_sum_fn(["account_id"], "cents", ["seq", "txn_id"], "cents_total", money=True)
+    state_out = "account_id long, seq long, txn_id long, cents_total long, seen boolean, nan boolean"
+    res = s.groupBy("account_id").applyInPandasWithState(fn, state_out, P.RUNNING_STATE, "append", "NoTimeout")
     run_until_done(append_files(res, f"{out}/rows"), _ckpt(out))
-    return spark.read.schema(schema).parquet(f"{out}/rows")
+    rows = spark.read.schema(state_out).parquet(f"{out}/rows")
+    total = (F.when(F.col("nan"), F.lit(float("nan")))
+             .when(F.col("seen"), (F.col("cents_total").cast("decimal(38,0)") / 100).cast("double")))
+    return rows.select("account_id", "seq", "txn_id", total.alias("running_total"))
 
 
 def fraud_alerts_stream(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:

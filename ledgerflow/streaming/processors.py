@@ -32,7 +32,10 @@ POSITION = "pos_us long, pos_seq long"
 
 
 def _frame(rows: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
-    pdf = pd.concat(list(rows), ignore_index=True)
+    frames = list(rows)
+    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    if len(pdf) == 1:
+        return pdf.reset_index(drop=True)
     return pdf.sort_values(order, kind="mergesort").drop_duplicates(order).reset_index(drop=True)
 
 
@@ -236,41 +239,57 @@ class FeedSmallThenLarge(StatefulProcessor):
 RUNNING_STATE = "total long, seen boolean, nan boolean, pos_us long, pos_seq long"
 
 
+def _new_rows(frames, t_col: str, s_col: str, pos_us, pos_seq):
+    """The key's rows as one frame and the row order to use: sorted by
+    (time, seq), copies dropped, and only rows after the stored position.
+    Plain numpy, since these functions run once per key and micro-batch."""
+    frames = list(frames)
+    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    t = pdf[t_col].to_numpy(dtype="int64")
+    q = pdf[s_col].to_numpy(dtype="int64")
+    idx = np.lexsort((q, t)) if len(t) > 1 else np.arange(len(t))
+    t, q = t[idx], q[idx]
+    if len(t) > 1:
+        keep = np.ones(len(t), dtype=bool)
+        keep[1:] = (t[1:] != t[:-1]) | (q[1:] != q[:-1])
+        idx, t, q = idx[keep], t[keep], q[keep]
+    if pos_us is not None:
+        after = (t > pos_us) | ((t == pos_us) & (q > pos_seq))
+        idx, t, q = idx[after], t[after], q[after]
+    return pdf, idx, t, q
+
+
 def running_sum_fn(key_cols: list[str], value_col: str, out_cols: list[str], out_name: str,
                    money: bool = False):
-    """Per key, one output per new row: the key's total so far.
+    """Per key, one output per new row: the key's total so far, as 64-bit
+    integer ``out_name``.
 
-    ``money=True`` sums amounts exactly in cents (null adds nothing, the total
-    is null until an amount is seen and NaN once a NaN was seen) from the
-    columns ``cents``, ``has_amount`` and ``is_nan``; otherwise the non-null
-    integer column ``value_col`` is summed as 64-bit integers."""
+    ``money=True`` sums cents from the columns ``cents``, ``has_amount`` and
+    ``is_nan``, and also outputs ``seen`` (an amount was summed) and ``nan``
+    (a NaN was seen), from which Spark builds the double total: pandas
+    output cannot carry NaN apart from null. Otherwise the non-null integer
+    column ``value_col`` is summed."""
 
     def fn(key, frames, state):
-        pdf = _frame(frames, ["arrival_us", "seq"])
-        if state.exists:
-            total, seen, nan, pos_us, pos_seq = state.get
-        else:
-            total, seen, nan, pos_us, pos_seq = 0, False, False, None, None
-        pdf = _after(pdf, pos_us, pos_seq, "arrival_us", "seq")
-        if pdf.empty:
+        prior = state.get if state.exists else (0, False, False, None, None)
+        total, seen, nan, pos_us, pos_seq = prior
+        pdf, idx, t, q = _new_rows(frames, "arrival_us", "seq", pos_us, pos_seq)
+        if len(idx) == 0:
             return
+        col = "cents" if money else value_col
+        run = np.cumsum(pdf[col].to_numpy(dtype="int64")[idx]) + total
+        data = {c: key[i] for i, c in enumerate(key_cols)}
+        for c in out_cols:
+            if c not in key_cols:
+                data[c] = pdf[c].to_numpy()[idx]
+        data[out_name] = run
         if money:
-            run = np.cumsum(pdf["cents"].to_numpy(dtype="int64")) + total
-            seen_run = seen | (np.cumsum(pdf["has_amount"].to_numpy(dtype=bool)) > 0)
-            nan_run = nan | (np.cumsum(pdf["is_nan"].to_numpy(dtype=bool)) > 0)
-            result = pd.Series(np.where(nan_run, np.nan, run / 100.0)).where(nan_run | seen_run, None)
-            last_seen, last_nan = bool(seen_run[-1]), bool(nan_run[-1])
-        else:
-            run = np.cumsum(pdf[value_col].to_numpy(dtype="int64")) + total
-            result = pd.Series(run)
-            last_seen, last_nan = True, False
-        last = pdf.iloc[-1]
-        state.update((int(run[-1]), last_seen, last_nan, int(last["arrival_us"]), int(last["seq"])))
-        out = pdf[[c for c in out_cols if c not in key_cols]].copy()
-        for i, c in enumerate(key_cols):
-            out.insert(i, c, key[i])
-        out[out_name] = result.to_numpy()
-        yield out
+            seen_run = seen | (np.cumsum(pdf["has_amount"].to_numpy(dtype=bool)[idx]) > 0)
+            nan_run = nan | (np.cumsum(pdf["is_nan"].to_numpy(dtype=bool)[idx]) > 0)
+            data["seen"], data["nan"] = seen_run, nan_run
+            seen, nan = bool(seen_run[-1]), bool(nan_run[-1])
+        state.update((int(run[-1]), seen, nan, int(t[-1]), int(q[-1])))
+        yield pd.DataFrame(data)
 
     return fn
 
@@ -287,16 +306,14 @@ def small_then_large_fn(small: float, large: float, limit_us: int):
         if state.hasTimedOut:
             state.remove()
             return
-        pdf = _frame(frames, ["arrival_us", "seq"])
         prev = state.get if state.exists else None
-        pdf = _after(pdf, prev[0] if prev else None, prev[1] if prev else None, "arrival_us", "seq")
-        if pdf.empty:
+        pdf, idx, t, seq = _new_rows(frames, "arrival_us", "seq",
+                                     prev[0] if prev else None, prev[1] if prev else None)
+        if len(idx) == 0:
             return
-        amt = pdf["amount"].astype("float64")
-        is_small = (amt < small).to_numpy()
-        is_large = (amt > large).to_numpy()
-        t = pdf["arrival_us"].to_numpy()
-        seq = pdf["seq"].to_numpy()
+        amt = pdf["amount"].to_numpy(dtype="float64")[idx]
+        with np.errstate(invalid="ignore"):
+            is_small, is_large = amt < small, amt > large
         prev_small, prev_t, prev_seq = np.roll(is_small, 1), np.roll(t, 1), np.roll(seq, 1)
         if prev is None:
             prev_small[0] = False
@@ -307,6 +324,6 @@ def small_then_large_fn(small: float, large: float, limit_us: int):
         state.setTimeoutTimestamp(max((int(t[-1]) + limit_us) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
         if alert.any():
             yield pd.DataFrame({"account_id": key[0], "seq": seq[alert],
-                                "txn_id": pdf["txn_id"].to_numpy()[alert], "small_seq": prev_seq[alert]})
+                                "txn_id": pdf["txn_id"].to_numpy()[idx][alert], "small_seq": prev_seq[alert]})
 
     return fn

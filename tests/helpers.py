@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -21,49 +22,79 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _normalise(df: pd.DataFrame) -> pd.DataFrame:
-    out = df.copy()
-    for c in out.columns:
-        s = out[c]
-        if isinstance(s.dtype, pd.DatetimeTZDtype):
-            out[c] = s.dt.tz_convert("UTC").dt.tz_localize(None).astype("datetime64[us]")
-        elif pd.api.types.is_datetime64_any_dtype(s):
-            out[c] = s.astype("datetime64[us]")
-        elif s.dtype == object and s.dropna().map(lambda v: hasattr(v, "isoformat") and not hasattr(v, "hour")).all() and s.notna().any():
-            out[c] = pd.to_datetime(s).astype("datetime64[us]")
+def _norm(v):
+    """Python value in a form both engines agree on: naive UTC datetimes,
+    lists for arrays; None stays None and NaN stays NaN."""
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, pd.Timestamp):
+        return _norm(v.to_pydatetime())
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return [_norm(x) for x in v]
+    if isinstance(v, np.generic):
+        return v.item()
+    return v
+
+
+def _sort_key(row, idx):
+    out = []
+    for i in idx:
+        v = row[i]
+        if v is None:
+            out.append((0, 0, ""))
+        elif isinstance(v, float) and math.isnan(v):
+            out.append((2, 0, ""))
+        elif isinstance(v, (int, float)):
+            out.append((1, v, ""))
+        else:
+            out.append((1, 0, str(v)))
     return out
 
 
 def _equal(a, b) -> bool:
-    if a is None or (isinstance(a, float) and math.isnan(a)) or a is pd.NaT:
-        return b is None or (isinstance(b, float) and math.isnan(b)) or b is pd.NaT
-    if isinstance(a, (list, np.ndarray)):
-        return b is not None and list(a) == list(b)
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, float) and math.isnan(a):
+        return isinstance(b, float) and math.isnan(b)
+    if isinstance(b, float) and math.isnan(b):
+        return False
+    if isinstance(a, list):
+        return isinstance(b, list) and len(a) == len(b) and all(_equal(x, y) for x, y in zip(a, b))
     if isinstance(a, float) or isinstance(b, float):
         try:
-            return b is not None and math.isclose(float(a), float(b), rel_tol=1e-12, abs_tol=1e-9)
+            return math.isclose(float(a), float(b), rel_tol=1e-12, abs_tol=1e-9)
         except (TypeError, ValueError):
             return False
     return a == b
 
 
+def assert_same_tuples(got_cols, got_rows, exp_cols, exp_rows, key) -> None:
+    assert list(got_cols) == list(exp_cols), (list(got_cols), list(exp_cols))
+    assert len(got_rows) == len(exp_rows), f"row count {len(got_rows)} != {len(exp_rows)}"
+    idx = [list(got_cols).index(k) for k in key]
+    got = sorted(([_norm(v) for v in r] for r in got_rows), key=lambda r: _sort_key(r, idx))
+    exp = sorted(([_norm(v) for v in r] for r in exp_rows), key=lambda r: _sort_key(r, idx))
+    for c, name in enumerate(got_cols):
+        bad = [i for i in range(len(got)) if not _equal(got[i][c], exp[i][c])]
+        assert not bad, f"column {name}: {len(bad)} mismatches, first {[(got[i][c], exp[i][c]) for i in bad[:3]]}"
+
+
 def assert_same_rows(spark_df, expected: pd.DataFrame, key: list[str]) -> None:
-    """Same columns, same rows; rows matched by ``key`` (which may hold nulls)."""
-    got = _normalise(spark_df.toPandas())
-    exp = _normalise(expected)
-    assert list(got.columns) == list(exp.columns), (list(got.columns), list(exp.columns))
-    assert len(got) == len(exp), f"row count {len(got)} != {len(exp)}"
-    got = got.sort_values(key, na_position="first", kind="mergesort").reset_index(drop=True)
-    exp = exp.sort_values(key, na_position="first", kind="mergesort").reset_index(drop=True)
-    for c in got.columns:
-        g = got[c].astype(object).where(got[c].notna(), None).tolist()
-        e = exp[c].astype(object).where(exp[c].notna(), None).tolist()
-        bad = [i for i, (x, y) in enumerate(zip(g, e)) if not _equal(x, y)]
-        assert not bad, f"column {c}: {len(bad)} mismatches, first {[(g[i], e[i]) for i in bad[:3]]}"
+    """Same columns, same rows as a pandas frame (nulls and NaN both read as
+    missing on the pandas side, so prefer :func:`assert_matches_sql`)."""
+    exp_rows = [[None if (isinstance(v, float) and math.isnan(v)) or v is pd.NaT else v for v in r]
+                for r in expected.itertuples(index=False, name=None)]
+    got_rows = [[None if isinstance(v, float) and math.isnan(v) else v for v in r] for r in spark_df.collect()]
+    assert_same_tuples(spark_df.columns, got_rows, list(expected.columns), exp_rows, key)
 
 
 def assert_matches_sql(spark_df, tables_dir: str, sql: str, key: list[str]) -> None:
-    assert_same_rows(spark_df, duck(tables_dir).execute(sql).df(), key)
+    """Compare a Spark result with a DuckDB statement row by row, telling
+    null from NaN."""
+    cur = duck(tables_dir).execute(sql)
+    exp_cols = [d[0] for d in cur.description]
+    exp_rows = cur.fetchall()
+    assert_same_tuples(spark_df.columns, [tuple(r) for r in spark_df.collect()], exp_cols, exp_rows, key)
 
 
 def write_replay(spark, tables_dir: str, table: str, out_dir: str, n_files: int,

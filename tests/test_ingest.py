@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.plans import ingest
 from ledgerflow.sources import batches, tables
-from tests.helpers import assert_matches_sql, assert_same_rows
+from tests.helpers import assert_matches_sql, assert_same_tuples
 
 DIRS = ["sf001", "odd_dir"]
 
@@ -51,10 +51,12 @@ def test_upsert_repeated_day_changes_nothing(spark, sf001, tmp_path):
     table, markers = str(tmp_path / "t"), str(tmp_path / "m")
     early = txns.where(F.col("arrival_ts") < F.lit(batches.day_start(days[6])))
     ingest.merge_spend_report(spark, early, table, markers)
-    before = ingest.read_spend_report(spark, table).toPandas()
+    before = ingest.read_spend_report(spark, table)
+    cols, before_rows = before.columns, [tuple(r) for r in before.collect()]
     for day in (days[2], days[5]):
         ingest.merge_spend_day(spark, batches.day_slice(txns, day), day, table)
-    assert_same_rows(ingest.read_spend_report(spark, table), before, ["account_id", "hour"])
+    after = [tuple(r) for r in ingest.read_spend_report(spark, table).collect()]
+    assert_same_tuples(cols, after, cols, before_rows, ["account_id", "hour"])
     os.remove(tmp_path / "m" / days[5].isoformat())
     out = ingest.merge_spend_report(spark, txns, table, markers)
     assert_matches_sql(out, sf001, ingest.SPEND_REPORT_UPSERT_SQL, ["account_id", "hour"])
