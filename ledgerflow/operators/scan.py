@@ -81,13 +81,14 @@ def _join_on_chunk(rows: DataFrame, carry: DataFrame, part: list[str]) -> DataFr
     return joined.drop(*[f"_k{i}" for i in range(len(part))])
 
 
-def _prepare(df: DataFrame, keys: list[str], chunk: Column | None, dedup_key: str | None) -> DataFrame:
+def _prepare(df: DataFrame, keys: list[str], chunk: Column | None,
+             dedup_key: str | None) -> tuple[DataFrame, DataFrame]:
+    """The input with its chunk column, before and after de-duplication."""
     if chunk is not None:
         df = df.withColumn(CHUNK, chunk)
     part = [*keys, CHUNK]
-    if dedup_key is not None:
-        df = drop_repeats_within(df, dedup_key, part)
-    return df
+    deduped = drop_repeats_within(df, dedup_key, part) if dedup_key is not None else df
+    return df, deduped
 
 
 def running_aggregates(
@@ -104,14 +105,18 @@ def running_aggregates(
     it. ``dedup_key`` drops repeated deliveries inside the same shuffle.
     """
     base_cols = [c for c in df.columns if c != CHUNK]
-    df = _prepare(df, keys, chunk, dedup_key)
+    raw, df = _prepare(df, keys, chunk, dedup_key)
     part = [*keys, CHUNK]
     end = Window.currentRow if inclusive else -1
     w = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
     rows = df.select(
         *df.columns, *[_AGG[a.kind](a.expr).over(w).alias(f"_in_{a.name}") for a in aggs]
     )
-    summary = df.groupBy(*part).agg(*[_AGG[a.kind](a.expr).alias(f"_tot_{a.name}") for a in aggs])
+    # A maximum or minimum is the same with or without repeated copies, so its
+    # chunk summary is aggregated from the raw input, partially per task,
+    # instead of shuffling every row a second time.
+    source = raw if all(a.kind in ("max", "min") for a in aggs) else df
+    summary = source.groupBy(*part).agg(*[_AGG[a.kind](a.expr).alias(f"_tot_{a.name}") for a in aggs])
     wc = _key_window(keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
         *part, *[_CARRY[a.kind](F.col(f"_tot_{a.name}")).over(wc).alias(f"_carry_{a.name}") for a in aggs]
@@ -140,14 +145,17 @@ def neighbour(
     if direction not in ("previous", "next"):
         raise ValueError(direction)
     base_cols = [c for c in df.columns if c != CHUNK]
-    df = _prepare(df, keys, chunk, dedup_key)
+    raw, df = _prepare(df, keys, chunk, dedup_key)
     part = [*keys, CHUNK]
     shift = F.lag if direction == "previous" else F.lead
     edge = F.max_by if direction == "previous" else F.min_by
     payload = F.struct(*[F.col(c) for c in cols])
     w = Window.partitionBy(*part).orderBy(*order)
     rows = df.withColumn("_in", shift(payload, 1).over(w))
-    summary = df.groupBy(*part).agg(edge(payload, F.struct(*order)).alias("_edge"))
+    # A chunk's first or last row is the same with or without repeated
+    # copies, so the summary is aggregated from the raw input, partially per
+    # task, instead of shuffling every row a second time.
+    summary = raw.groupBy(*part).agg(edge(payload, F.struct(*order)).alias("_edge"))
     wc = _key_window(keys).orderBy(CHUNK)
     carry = summary.select(*part, shift(F.col("_edge"), 1).over(wc).alias("_carry"))
     joined = _join_on_chunk(rows, carry, part)
@@ -181,7 +189,8 @@ def chunk_keys(
         return F.greatest(F.ceil((t1 - t0 + F.lit(1)) * F.lit(float(chunk_rows)) / n), F.lit(1)).cast("long")
 
     def cut(w):
-        return ((us - F.pmod(us, w)) / w).cast("long")
+        # Any non-decreasing function of time gives valid chunks.
+        return F.floor(us / w).cast("long")
 
     if not keys:
         stats = df.agg(width(F.count(F.lit(1)), F.min(us), F.max(us)).alias("_w"))
