@@ -49,3 +49,20 @@ def test_iterate_general_step(spark):
             if not (v % 2 == 0 and v > 0):
                 break
         assert got[s] == (v, n)
+
+
+def test_iterate_rounds_matches_fold(spark):
+    from ledgerflow.operators.iterate import iterate_rounds, split_rows
+
+    df = spark.createDataFrame([(i, s) for i, s in enumerate([0, 3, -2, 25, 7, 12])], "id long, v long")
+    out = iterate_rounds(df, "v", lambda v: v - 1, lambda v: v > 0, max_rounds=40, cut_every=4)
+    got = {r.id: (r.v, r.rounds) for r in out.collect()}
+    assert got == {0: (-1, 1), 1: (0, 3), 2: (-3, 1), 3: (0, 25), 4: (0, 7), 5: (0, 12)}
+    yes, no = split_rows(spark.createDataFrame([(1,), (-1,), (None,)], "x long"), F.col("x") > 0)
+    assert yes.count() == 1 and no.count() == 2
+
+
+def test_spend_report_sql_text(spark, sf001):
+    from ledgerflow.plans import spend
+
+    assert_matches_sql(spend.spend_report_sql(spark, sf001), sf001, spend.HOURLY_SPEND_SQL, ["account_id", "hour"])
