@@ -93,22 +93,48 @@ def running_balance_stream(spark: SparkSession, source: str, out: str, max_files
     return rows.select("account_id", "seq", "txn_id", total.alias("running_total"))
 
 
+FLAG_COLUMNS = "account_id long, seq long, txn_id long, amount double, arrival_ts timestamp"
+
+
 def fraud_alerts_stream(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
-    """Small-then-large alerts from keyed state, appended to the alert sink
-    exactly once. The minute is measured on arrival time, so replays give the
-    same alerts; an event-time timer on the arrival clock frees each
-    account's state once its flag can no longer pair."""
-    use_rocksdb_state(spark)
+    """Small-then-large alerts on arrival order, one micro-batch at a time.
+
+    The state is a small table of open flags: per account whose last payment
+    was small, that payment, kept while its one-minute deadline is ahead of
+    the latest arrival seen. Each micro-batch joins its flags to its rows,
+    runs the batch rule (chunked per account, so a hot account stays
+    parallel), appends its alerts, and writes the flags for the next batch.
+    Flags alternate between two slots by batch parity, and a micro-batch
+    replayed after a failure rewrites its own alert part and its own slot
+    from the unchanged previous slot, so every alert is delivered once.
+    """
+    from ledgerflow.plans.fraud import is_small, small_then_large
+
     s = read_stream(spark, source, "transactions", max_files).where(F.col("account_id").isNotNull())
-    s = s.withWatermark("arrival_ts", "0 seconds").select(
-        "account_id", "seq", "txn_id", "amount", "arrival_ts",
-        F.unix_micros("arrival_ts").alias("arrival_us"),
-    )
-    schema = "account_id long, seq long, txn_id long, small_seq long"
-    res = s.groupBy("account_id").applyInPandasWithState(
-        P.small_then_large_fn(SMALL, LARGE, LIMIT_US), schema, P.FLAG_STATE, "append", "EventTimeTimeout")
-    run_until_done(append_files(res, f"{out}/alerts"), _ckpt(out))
-    return spark.read.schema(schema).parquet(f"{out}/alerts")
+    s = s.select("account_id", "seq", "txn_id", "amount", "arrival_ts")
+
+    def flags_slot(batch_id: int) -> str:
+        return f"{out}/flags/slot={batch_id % 2}"
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        carried = (_read_parquet(spark, flags_slot(batch_id - 1), FLAG_COLUMNS).select(*batch.columns)
+                   if batch_id > 0 else spark.createDataFrame([], FLAG_COLUMNS))
+        rows = batch.unionByName(carried).persist()
+        alerts = small_then_large(rows)
+        alerts.write.mode("overwrite").parquet(f"{out}/alerts/batch_id={batch_id}")
+        latest = rows.agg(F.max("arrival_ts")).scalar()
+        last = rows.groupBy("account_id").agg(
+            F.max_by(F.struct(*rows.columns), F.struct("arrival_ts", "seq")).alias("_r")
+        ).select("_r.*")
+        deadline = F.timestamp_micros(F.unix_micros("arrival_ts") + F.lit(LIMIT_US))
+        last.where(is_small(F.col("amount")) & (deadline > latest)).write.mode("overwrite").parquet(
+            flags_slot(batch_id))
+        rows.unpersist()
+
+    run_until_done(s.writeStream.foreachBatch(step), _ckpt(out))
+    alerts = _read_parquet(spark, f"{out}/alerts",
+                           "account_id long, seq long, txn_id long, small_seq long, batch_id int")
+    return alerts.select("account_id", "seq", "txn_id", "small_seq")
 
 
 def tumbling_spend_stream(spark: SparkSession, source: str, out: str, max_files: int | None = None,

@@ -75,8 +75,8 @@ class BucketedTotals(StatefulProcessor):
 
 
 def bucketed_totals_stream(spark: SparkSession, source: str, out: str, max_files: int | None = None,
-                           bucket_ms: int = 1000, delay: str = "800 milliseconds") -> DataFrame:
-    """Per emitter, 1-second event-time buckets of value events emitted by
+                           bucket_ms: int = 5000, delay: str = "800 milliseconds") -> DataFrame:
+    """Per emitter, 5-second event-time buckets of value events emitted by
     timers as the watermark passes them, each with the emitter's running
     total at that time. Rows behind the watermark never reach the state."""
     s = read_stream(spark, source, "value_events", max_files).withWatermark("emitted_at", delay)

@@ -292,38 +292,3 @@ def running_sum_fn(key_cols: list[str], value_col: str, out_cols: list[str], out
         yield pd.DataFrame(data)
 
     return fn
-
-
-FLAG_STATE = "pos_us long, pos_seq long, was_small boolean"
-
-
-def small_then_large_fn(small: float, large: float, limit_us: int):
-    """The small-then-large rule per account on arrival order. State: the
-    account's last payment; its event-time timeout (on the arrival clock)
-    drops the state once no later payment can pair with it."""
-
-    def fn(key, frames, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        prev = state.get if state.exists else None
-        pdf, idx, t, seq = _new_rows(frames, "arrival_us", "seq",
-                                     prev[0] if prev else None, prev[1] if prev else None)
-        if len(idx) == 0:
-            return
-        amt = pdf["amount"].to_numpy(dtype="float64")[idx]
-        with np.errstate(invalid="ignore"):
-            is_small, is_large = amt < small, amt > large
-        prev_small, prev_t, prev_seq = np.roll(is_small, 1), np.roll(t, 1), np.roll(seq, 1)
-        if prev is None:
-            prev_small[0] = False
-        else:
-            prev_t[0], prev_seq[0], prev_small[0] = prev[0], prev[1], bool(prev[2])
-        alert = prev_small & is_large & (t - prev_t < limit_us)
-        state.update((int(t[-1]), int(seq[-1]), bool(is_small[-1])))
-        state.setTimeoutTimestamp(max((int(t[-1]) + limit_us) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-        if alert.any():
-            yield pd.DataFrame({"account_id": key[0], "seq": seq[alert],
-                                "txn_id": pdf["txn_id"].to_numpy()[idx][alert], "small_seq": prev_seq[alert]})
-
-    return fn

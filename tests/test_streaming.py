@@ -107,9 +107,42 @@ def test_keyed_process_buckets_match_batch_for_rows_in_time(spark, odd_dir, repl
         (r.source_id, r.b): (r.t, r.n)
         for r in spark.read.parquet(os.path.join(odd_dir, "value_events.parquet"))
         .dropDuplicates(["seq"])
-        .groupBy("source_id", F.timestamp_millis((F.unix_micros("emitted_at") / 1000000).cast("long") * 1000).alias("b"))
+        .groupBy("source_id", F.timestamp_millis((F.unix_micros("emitted_at") / 5000000).cast("long") * 5000).alias("b"))
         .agg(F.sum("value").alias("t"), F.count("value").alias("n")).collect()
     }
     for r in got:
         t, n = batch[(r.source_id, r.bucket_start)]
         assert r.n_values <= n
+
+
+def test_fraud_stream_carries_flags_across_batches(spark, tmp_path):
+    import datetime as dt
+
+    import pandas as pd
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from ledgerflow.sources.tables import TRANSACTIONS
+
+    # Made-up payments: account 1 flags at the end of the first file and
+    # pairs in the second (with a repeated delivery of the small one);
+    # account 2's flag expires before its large payment; account 3 pairs
+    # inside one file.
+    t0 = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    s = dt.timedelta(seconds=1)
+    first = [(11, 1, 1, t0, 0.5, t0), (21, 2, 2, t0, 0.2, t0 + s),
+             (31, 3, 3, t0, 0.1, t0 + 2 * s), (32, 4, 3, t0, 900.0, t0 + 3 * s)]
+    second = [(11, 1, 1, t0, 0.5, t0), (12, 5, 1, t0, 600.0, t0 + 30 * s),
+              (22, 6, 2, t0, 700.0, t0 + 61 * s)]
+    src = tmp_path / "src"
+    src.mkdir()
+    schema = pa.schema([(f.name, pa.int64() if f.dataType.simpleString() == "bigint" else
+                         (pa.float64() if f.dataType.simpleString() == "double" else pa.timestamp("us", tz="UTC")))
+                        for f in TRANSACTIONS.fields])
+    for i, rows in enumerate([first, second]):
+        pdf = pd.DataFrame(rows, columns=TRANSACTIONS.fieldNames())
+        path = src / f"{i:05d}.parquet"
+        pq.write_table(pa.Table.from_pandas(pdf, schema=schema, preserve_index=False), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    got = jobs.fraud_alerts_stream(spark, str(src), str(tmp_path / "out"), max_files=1)
+    assert sorted(tuple(r) for r in got.collect()) == [(1, 5, 12, 1), (3, 4, 32, 3)]
