@@ -18,6 +18,11 @@ from pyspark.sql import SparkSession
 #    on it.
 #  - Adaptive execution: coalesces small shuffle partitions, splits skewed join
 #    partitions and turns joins with a small measured side into broadcasts.
+#    The runtime broadcast limit is raised to 64 MB so that per-second summary
+#    tables (one row per second of the time span, tens of MB over a month)
+#    are broadcast rather than shuffling the rows they label; the limit is
+#    checked against the measured size, and larger sides fall back to a
+#    shuffle join.
 #  - RocksDB state store, which transformWithState requires and which keeps
 #    large keyed state off the JVM heap.
 RECOMMENDED_CONF = {
@@ -25,6 +30,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
