@@ -43,10 +43,6 @@ def truncate_to_hour(ts: Column | str) -> Column:
     return floor_time(ts, MICROS_PER_HOUR)
 
 
-def truncate_to_second(ts: Column | str) -> Column:
-    return floor_time(ts, MICROS_PER_SECOND)
-
-
 def utc_date(ts: Column | str) -> Column:
     """UTC calendar date of a timestamp."""
     return F.date_from_unix_date(floor_div(F.unix_micros(_col(ts)), MICROS_PER_DAY).cast("int"))
@@ -55,18 +51,3 @@ def utc_date(ts: Column | str) -> Column:
 def time_bucket(ts: Column | str, size_ms: int) -> Column:
     """Bucket index ``floor(epoch_ms / size_ms)``: an index, not a time."""
     return floor_div(epoch_millis(ts), size_ms)
-
-
-def duration_micros(text: str) -> int:
-    """Parse '5 seconds', '400 milliseconds', '1 minute', '10 minutes', '1 hour', '7 days'."""
-    amount, unit = text.split()
-    unit = unit.lower().rstrip("s")
-    scale = {
-        "microsecond": 1,
-        "millisecond": MICROS_PER_MILLI,
-        "second": MICROS_PER_SECOND,
-        "minute": MICROS_PER_MINUTE,
-        "hour": MICROS_PER_HOUR,
-        "day": MICROS_PER_DAY,
-    }[unit]
-    return int(float(amount) * scale)

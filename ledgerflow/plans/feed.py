@@ -36,13 +36,6 @@ def check_messages(feed: DataFrame) -> DataFrame:
     )
 
 
-def rejected(checked: DataFrame) -> DataFrame:
-    """Invalid messages with their reason and raw payload."""
-    return checked.where(F.col("reason").isNotNull()).select(
-        "msg_partition", "msg_offset", "reason", "payload", "published_at"
-    )
-
-
 def first_delivery(checked: DataFrame) -> DataFrame:
     """Valid messages, one per txnId: the earliest by (published_at,
     msg_partition, msg_offset). A partial aggregate per task keeps only the

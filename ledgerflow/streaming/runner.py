@@ -11,8 +11,6 @@ processing-time trigger instead.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -71,7 +69,3 @@ def read_latest(spark: SparkSession, path: str, key: list[str], columns: list[st
     value = F.struct(*[c for c in columns if c not in key])
     latest = parts.groupBy(*key).agg(F.max_by(value, F.col("batch_id")).alias("_v"))
     return latest.select(*key, *[F.col(f"_v.{c}").alias(c) for c in columns if c not in key]).select(*columns)
-
-
-def each_batch(df: DataFrame, fn: Callable[[DataFrame, int], None], output_mode: str = "append") -> DataStreamWriter:
-    return df.writeStream.outputMode(output_mode).foreachBatch(fn)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.plans import ingest
 from ledgerflow.sources import batches, tables
-from tests.helpers import assert_matches_sql, assert_same_tuples
+from tests.helpers import assert_matches_sql, assert_same_tuples, duck
 
 DIRS = ["sf001", "odd_dir"]
 
@@ -60,3 +60,12 @@ def test_upsert_repeated_day_changes_nothing(spark, sf001, tmp_path):
     os.remove(tmp_path / "m" / days[5].isoformat())
     out = ingest.merge_spend_report(spark, txns, table, markers)
     assert_matches_sql(out, sf001, ingest.SPEND_REPORT_UPSERT_SQL, ["account_id", "hour"])
+
+
+def test_validation_splits_every_payment_once(spark, odd_dir, tmp_path):
+    out = str(tmp_path / "checked")
+    quarantine = ingest.validate(tables.transactions(spark, odd_dir), out)
+    clean = ingest.clean_payments(spark, out)
+    n = duck(odd_dir).execute("SELECT count(DISTINCT txn_id) FROM transactions").fetchone()[0]
+    assert quarantine.count() + clean.count() == n
+    assert clean.where(F.col("account_id").isNull() | F.col("ts").isNull() | F.isnan("amount")).count() == 0
