@@ -30,6 +30,7 @@ from ledgerflow.streaming import processors as P
 from ledgerflow.streaming.runner import (
     append_files,
     read_latest,
+    record_late_rows,
     run_until_done,
     use_rocksdb_state,
     versioned_upsert,
@@ -151,7 +152,7 @@ def tumbling_spend_stream(spark: SparkSession, source: str, out: str, max_files:
         F.count(F.lit(1)).alias("n_payments"), *money.money_parts("amount"))
     res = agg.select("account_id", F.col("w.start").alias("window_start"), "n_payments",
                      money.money_total().alias("total"))
-    run_until_done(append_files(res, f"{out}/windows"), _ckpt(out))
+    record_late_rows(spark, run_until_done(append_files(res, f"{out}/windows"), _ckpt(out)), out)
     return spark.read.schema(
         "account_id long, window_start timestamp, n_payments long, total double").parquet(f"{out}/windows")
 
@@ -245,7 +246,7 @@ def _watermark_buckets(spark: SparkSession, source: str, out: str, max_files: in
     schema = "parity int, trigger string, marker_seq long, watermark_ms long, total long"
     res = s.groupBy("parity").transformWithStateInPandas(
         P.WatermarkBuckets(markers, timer_ms), schema, "Append", "EventTime")
-    run_until_done(append_files(res, f"{out}/flushes"), _ckpt(out))
+    record_late_rows(spark, run_until_done(append_files(res, f"{out}/flushes"), _ckpt(out)), out)
     rows = spark.read.schema(schema).parquet(f"{out}/flushes")
     return rows.select("parity", "trigger", "marker_seq",
                        F.timestamp_millis("watermark_ms").alias("watermark"), "total")
@@ -274,7 +275,7 @@ def global_window_stream(spark: SparkSession, source: str, out: str, max_files:
         F.sum(F.col("value").cast("long")).alias("total"), F.count("value").alias("n_values"),
         F.count(F.lit(1)).alias("n_rows"))
     res = agg.select(F.col("w.start").alias("window_start"), "total", "n_values", "n_rows")
-    run_until_done(append_files(res, f"{out}/windows"), _ckpt(out))
+    record_late_rows(spark, run_until_done(append_files(res, f"{out}/windows"), _ckpt(out)), out)
     return spark.read.schema(
         "window_start timestamp, total long, n_values long, n_rows long").parquet(f"{out}/windows")
 
@@ -335,6 +336,11 @@ def feed_ingest_stream(spark: SparkSession, source: str, out: str, max_files: in
     return read_latest(spark, f"{out}/payments", ["txn_id"], PAYMENT_COLUMNS)
 
 
+def late_rows(spark: SparkSession, out: str) -> DataFrame:
+    """Per run of a watermarked stream job: rows dropped behind the watermark."""
+    return _read_parquet(spark, f"{out}/late_rows", "run_id string, dropped_rows long")
+
+
 def feed_quarantine(spark: SparkSession, out: str) -> DataFrame:
     return _read_parquet(spark, f"{out}/quarantine",
                          "msg_partition int, msg_offset long, reason string, payload string, "

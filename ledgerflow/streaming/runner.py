@@ -69,3 +69,21 @@ def read_latest(spark: SparkSession, path: str, key: list[str], columns: list[st
     value = F.struct(*[c for c in columns if c not in key])
     latest = parts.groupBy(*key).agg(F.max_by(value, F.col("batch_id")).alias("_v"))
     return latest.select(*key, *[F.col(f"_v.{c}").alias(c) for c in columns if c not in key]).select(*columns)
+
+
+def rows_dropped_by_watermark(query: StreamingQuery) -> int:
+    """Rows the query's stateful operators dropped as late in the progress
+    reports it still holds (``numRowsDroppedByWatermark``)."""
+    total = 0
+    for progress in query.recentProgress:
+        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
+            value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
+            total += int(value or 0)
+    return total
+
+
+def record_late_rows(spark: SparkSession, query: StreamingQuery, out: str) -> None:
+    """Append this run's count of rows dropped behind the watermark to
+    ``out/late_rows``, so dropped data is visible rather than silent."""
+    spark.createDataFrame([(str(query.runId), rows_dropped_by_watermark(query))],
+                          "run_id string, dropped_rows long").write.mode("append").parquet(f"{out}/late_rows")

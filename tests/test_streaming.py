@@ -76,6 +76,7 @@ def test_event_time_streams_account_for_values(spark, odd_dir, replays, tmp_path
     assert set(r.trigger for r in rep.select("trigger").distinct().collect()) <= {"marker", "timer"}
     tf = jobs.timer_flush_stream(spark, src, str(tmp_path / "b"), max_files=1)
     assert tf.where(F.col("trigger") != "timer").count() == 0
+    assert jobs.late_rows(spark, str(tmp_path / "a")).count() == 1
     gw = jobs.global_window_stream(spark, src, str(tmp_path / "c"), max_files=1)
     batch = {r.window_start: r.n_rows for r in values.global_window_sum(spark, odd_dir).collect()}
     for r in gw.collect():
