@@ -355,11 +355,26 @@ def feed_positions(spark: SparkSession, out: str) -> DataFrame:
                                               F.sum("n_messages").alias("n_messages"))
 
 
+FEED_FLAG_COLUMNS = ("account_id long, txn_id long, amount double, published_at timestamp, "
+                     "msg_partition int, msg_offset long")
+
+
 def fraud_alerts_feed_stream(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
-    """Alerts straight from the raw feed: parse and validate, quarantine the
-    invalid messages, then run the small-then-large rule per account on
-    publish order, skipping producer retries of payments already taken."""
-    use_rocksdb_state(spark)
+    """Alerts straight from the raw feed, in two streaming queries.
+
+    The first quarantines invalid messages. The second keeps, per txnId, the
+    earliest valid message in a streaming aggregate (JVM state) and, per
+    micro-batch, takes the payments whose earliest message lies beyond the
+    last position handled so far - a producer retry of an earlier payment
+    never re-enters. Those payments, with the open flags carried from the
+    previous micro-batch, go through the batch rule per account in publish
+    order. Alerts, flags and the position mark are written per micro-batch
+    (flags and mark in two slots by batch parity), so a replayed micro-batch
+    rewrites exactly its own output.
+    """
+    from ledgerflow.operators.scan import chunk_keys, neighbour
+    from ledgerflow.plans.fraud import is_large, is_small
+
     checked = check_messages(read_stream(spark, source, "txn_feed", max_files))
 
     def quarantine(batch: DataFrame, batch_id: int) -> None:
@@ -368,14 +383,54 @@ def fraud_alerts_feed_stream(spark: SparkSession, source: str, out: str, max_fil
         ).write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
 
     run_until_done(checked.writeStream.foreachBatch(quarantine), f"{_ckpt(out)}/quarantine")
-    valid = checked.where(F.col("reason").isNull()).select(
-        "account_id", "txn_id", "amount", "msg_partition", "msg_offset",
-        F.unix_micros("published_at").alias("pub_us"))
-    schema = "account_id long, txn_id long, small_txn_id long"
-    res = valid.groupBy("account_id").transformWithStateInPandas(
-        P.FeedSmallThenLarge(SMALL, LARGE, LIMIT_US), schema, "Append", "None")
-    run_until_done(append_files(res, f"{out}/alerts"), f"{_ckpt(out)}/alerts")
-    return spark.read.schema(schema).parquet(f"{out}/alerts")
+
+    order = ["published_at", "msg_partition", "msg_offset"]
+    fields = ["account_id", "amount", *order]
+    first = checked.where(F.col("reason").isNull()).groupBy("txn_id").agg(
+        F.min_by(F.struct(*fields), F.struct(*order)).alias("_m")).select(
+        "txn_id", *[F.col(f"_m.{c}").alias(c) for c in fields])
+
+    def slot(name: str, batch_id: int) -> str:
+        return f"{out}/{name}/slot={batch_id % 2}"
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        empty_flags = spark.createDataFrame([], FEED_FLAG_COLUMNS)
+        mark = None
+        if batch_id > 0:
+            rows = _read_parquet(spark, slot("mark", batch_id - 1), "published_at timestamp, "
+                                 "msg_partition int, msg_offset long").collect()
+            mark = rows[0] if rows else None
+        fresh = batch.select("txn_id", *fields)
+        if mark is not None:
+            types = {"published_at": "timestamp", "msg_partition": "int", "msg_offset": "long"}
+            bound = F.struct(*[F.lit(mark[c]).cast(types[c]).alias(c) for c in order])
+            fresh = fresh.where(F.struct(*order) > bound)
+        carried = (_read_parquet(spark, slot("flags", batch_id - 1), FEED_FLAG_COLUMNS)
+                   if batch_id > 0 else empty_flags).select(*fresh.columns)
+        rows = fresh.unionByName(carried).persist()
+        rows = chunk_keys(rows, ["account_id"], "published_at")
+        near = neighbour(rows, ["account_id"], order, None, ["txn_id", "amount", "published_at"])
+        gap = F.unix_micros("published_at") - F.unix_micros("prev_published_at")
+        alerts = near.where(is_small(F.col("prev_amount")) & is_large(F.col("amount")) & (gap < LIMIT_US))
+        alerts.select("account_id", "txn_id", F.col("prev_txn_id").alias("small_txn_id")).write.mode(
+            "overwrite").parquet(f"{out}/alerts/batch_id={batch_id}")
+        latest = rows.agg(F.max("published_at")).scalar()
+        last = rows.groupBy("account_id").agg(
+            F.max_by(F.struct(*fresh.columns), F.struct(*order)).alias("_r")).select("_r.*")
+        deadline = F.timestamp_micros(F.unix_micros("published_at") + F.lit(LIMIT_US))
+        last.where(is_small(F.col("amount")) & (deadline > latest)).write.mode("overwrite").parquet(
+            slot("flags", batch_id))
+        marks = fresh.select(*order)
+        if mark is not None:
+            marks = marks.unionByName(spark.createDataFrame([tuple(mark[c] for c in order)],
+                                                            "published_at timestamp, msg_partition int, "
+                                                            "msg_offset long"))
+        marks.agg(F.max(F.struct(*order)).alias("_m")).select("_m.*").where(
+            F.col("published_at").isNotNull()).write.mode("overwrite").parquet(slot("mark", batch_id))
+
+    run_until_done(first.writeStream.outputMode("update").foreachBatch(step), f"{_ckpt(out)}/alerts")
+    alerts = _read_parquet(spark, f"{out}/alerts", "account_id long, txn_id long, small_txn_id long, batch_id int")
+    return alerts.select("account_id", "txn_id", "small_txn_id")
 
 
 # Reference SQL (DuckDB, over views named after the tables) for the feed

@@ -188,49 +188,6 @@ class WatermarkBuckets(StatefulProcessor):
         pass
 
 
-class FeedSmallThenLarge(StatefulProcessor):
-    """The small-then-large rule over feed payments, per account, ordered by
-    publish time, then partition, then offset. A producer retry repeats a
-    payment under a later offset; the account's map state remembers the
-    txnIds already taken, so only a payment's first message counts."""
-
-    def __init__(self, small: float, large: float, limit_us: int):
-        self.small, self.large, self.limit_us = small, large, limit_us
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.last = handle.getValueState("last", "pub_us long, txn_id long, was_small boolean")
-        self.seen = handle.getMapState("seen", "txn_id long", "pub_us long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        order = ["pub_us", "msg_partition", "msg_offset"]
-        pdf = pd.concat(list(rows), ignore_index=True).sort_values(order, kind="mergesort")
-        pdf = pdf.drop_duplicates(["txn_id"]).reset_index(drop=True)
-        fresh = [not self.seen.containsKey((int(t),)) for t in pdf["txn_id"]]
-        pdf = pdf[fresh].reset_index(drop=True)
-        if pdf.empty:
-            return
-        for t, p in zip(pdf["txn_id"], pdf["pub_us"]):
-            self.seen.updateValue((int(t),), (int(p),))
-        amt = pdf["amount"].astype("float64")
-        small = (amt < self.small).to_numpy()
-        large = (amt > self.large).to_numpy()
-        pub = pdf["pub_us"].to_numpy()
-        txn = pdf["txn_id"].to_numpy()
-        prev_small, prev_pub, prev_txn = np.roll(small, 1), np.roll(pub, 1), np.roll(txn, 1)
-        prev = self.last.get() if self.last.exists() else None
-        if prev is None:
-            prev_small[0], prev_pub[0], prev_txn[0] = False, 0, 0
-        else:
-            prev_pub[0], prev_txn[0], prev_small[0] = prev[0], prev[1], bool(prev[2])
-        alert = prev_small & large & (pub - prev_pub < self.limit_us)
-        self.last.update((int(pub[-1]), int(txn[-1]), bool(small[-1])))
-        if alert.any():
-            yield pd.DataFrame({"account_id": key[0], "txn_id": txn[alert], "small_txn_id": prev_txn[alert]})
-
-    def close(self) -> None:
-        pass
-
-
 # ---------------------------------------------------------------- group-state functions
 # The functions below run with ``applyInPandasWithState``: the key's state
 # travels with its rows in the same Arrow batch, so a micro-batch touching
