@@ -394,6 +394,9 @@ def fraud_alerts_feed_stream(spark: SparkSession, source: str, out: str, max_fil
         return f"{out}/{name}/slot={batch_id % 2}"
 
     def step(batch: DataFrame, batch_id: int) -> None:
+        # The micro-batch is read by several writes below; keep it once
+        # rather than recompute the aggregate (and the JSON checks) for each.
+        batch = batch.persist()
         empty_flags = spark.createDataFrame([], FEED_FLAG_COLUMNS)
         mark = None
         if batch_id > 0:
@@ -408,8 +411,8 @@ def fraud_alerts_feed_stream(spark: SparkSession, source: str, out: str, max_fil
         carried = (_read_parquet(spark, slot("flags", batch_id - 1), FEED_FLAG_COLUMNS)
                    if batch_id > 0 else empty_flags).select(*fresh.columns)
         rows = fresh.unionByName(carried).persist()
-        rows = chunk_keys(rows, ["account_id"], "published_at")
-        near = neighbour(rows, ["account_id"], order, None, ["txn_id", "amount", "published_at"])
+        chunked = chunk_keys(rows, ["account_id"], "published_at")
+        near = neighbour(chunked, ["account_id"], order, None, ["txn_id", "amount", "published_at"])
         gap = F.unix_micros("published_at") - F.unix_micros("prev_published_at")
         alerts = near.where(is_small(F.col("prev_amount")) & is_large(F.col("amount")) & (gap < LIMIT_US))
         alerts.select("account_id", "txn_id", F.col("prev_txn_id").alias("small_txn_id")).write.mode(
@@ -427,6 +430,8 @@ def fraud_alerts_feed_stream(spark: SparkSession, source: str, out: str, max_fil
                                                             "msg_offset long"))
         marks.agg(F.max(F.struct(*order)).alias("_m")).select("_m.*").where(
             F.col("published_at").isNotNull()).write.mode("overwrite").parquet(slot("mark", batch_id))
+        rows.unpersist()
+        batch.unpersist()
 
     run_until_done(first.writeStream.outputMode("update").foreachBatch(step), f"{_ckpt(out)}/alerts")
     alerts = _read_parquet(spark, f"{out}/alerts", "account_id long, txn_id long, small_txn_id long, batch_id int")
