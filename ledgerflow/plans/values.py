@@ -30,6 +30,7 @@ from ledgerflow.operators.scan import (
 from ledgerflow.operators.watermark import PERIOD, period_of, period_watermarks
 from ledgerflow.operators.windows import fire_all_but_latest
 from ledgerflow.sources import tables
+from ledgerflow.sources.sinks import save_report
 
 BUCKET_MILLIS = 400
 WATERMARK_DELAY_MICROS = 800 * MICROS_PER_MILLI
@@ -265,7 +266,12 @@ def source_running_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parity_rollover(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rollover_sums(tables.value_events(spark, tables_dir), "parity")
+    """Fired buckets oldest first per parity; the open buckets, which a
+    stream reports when it stops, are also written as their own table."""
+    sums = rollover_sums(tables.value_events(spark, tables_dir), "parity").orderBy("parity", "bucket")
+    sums = save_report(spark, sums, "parity_rollover")
+    save_report(spark, sums.where(~F.col("fired")), "parity_rollover_open")
+    return sums
 
 
 def source_rollover_sum(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -69,7 +69,7 @@ def spend_report_stream(spark: SparkSession, source: str, out: str, max_files: i
     agg = s.groupBy("account_id", truncate_to_hour("ts").alias("hour")).agg(*money.money_parts("amount"))
     run_until_done(versioned_upsert(agg, f"{out}/report"), _ckpt(out))
     latest = read_latest(spark, f"{out}/report", ["account_id", "hour"],
-                         ["account_id", "hour", "m_cents", "m_nan"])
+                         ["account_id", "hour", "m_cents", "m_nan"], table=f"{out}/table")
     return latest.select("account_id", "hour", money.money_total().alias("total"))
 
 
@@ -175,7 +175,8 @@ def window_word_count_stream(spark: SparkSession, source: str, out: str, max_fil
         F.count(F.lit(1)).alias("count"))
     res = agg.select(F.col("w.start").alias("window_start"), "word", "count")
     run_until_done(versioned_upsert(res, f"{out}/counts"), _ckpt(out))
-    return read_latest(spark, f"{out}/counts", ["window_start", "word"], ["window_start", "word", "count"])
+    return read_latest(spark, f"{out}/counts", ["window_start", "word"], ["window_start", "word", "count"],
+                       table=f"{out}/windows")
 
 
 def token_counts_stream(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
@@ -333,7 +334,7 @@ def feed_ingest_stream(spark: SparkSession, source: str, out: str, max_files: in
     first = valid.groupBy("txn_id").agg(F.min_by(F.struct(*fields), order).alias("_m")).select(
         "txn_id", *[F.col(f"_m.{c}").alias(c) for c in fields])
     run_until_done(versioned_upsert(first, f"{out}/payments"), f"{_ckpt(out)}/payments")
-    return read_latest(spark, f"{out}/payments", ["txn_id"], PAYMENT_COLUMNS)
+    return read_latest(spark, f"{out}/payments", ["txn_id"], PAYMENT_COLUMNS, table=f"{out}/table")
 
 
 def late_rows(spark: SparkSession, out: str) -> DataFrame:

@@ -61,14 +61,21 @@ def versioned_upsert(df: DataFrame, path: str, output_mode: str = "update") -> D
     return df.writeStream.outputMode(output_mode).foreachBatch(write)
 
 
-def read_latest(spark: SparkSession, path: str, key: list[str], columns: list[str]) -> DataFrame:
-    """The current table behind a :func:`versioned_upsert` sink."""
+def read_latest(spark: SparkSession, path: str, key: list[str], columns: list[str],
+                table: str | None = None) -> DataFrame:
+    """The current table behind a :func:`versioned_upsert` sink: per key, the
+    row of the newest batch. With ``table``, that view is also written there
+    (replaced), one row per key, and read back."""
     if not path_exists(spark, path):
         raise FileNotFoundError(path)
     parts = spark.read.parquet(path)
     value = F.struct(*[c for c in columns if c not in key])
     latest = parts.groupBy(*key).agg(F.max_by(value, F.col("batch_id")).alias("_v"))
-    return latest.select(*key, *[F.col(f"_v.{c}").alias(c) for c in columns if c not in key]).select(*columns)
+    view = latest.select(*key, *[F.col(f"_v.{c}").alias(c) for c in columns if c not in key]).select(*columns)
+    if table is None:
+        return view
+    view.write.mode("overwrite").parquet(table)
+    return spark.read.parquet(table).select(*columns)
 
 
 def rows_dropped_by_watermark(query: StreamingQuery) -> int:
