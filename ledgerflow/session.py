@@ -9,6 +9,8 @@ restarted driver finds the same files.
 from __future__ import annotations
 
 import os
+import tempfile
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -61,9 +63,40 @@ def build_session(
     spark.sparkContext.setLogLevel("ERROR")
     if checkpoint_dir is not None and checkpoint_root(spark, required=False) is None:
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
+    ship_package_to_local_workers(spark)
     return spark
 
 
+def ship_package_to_local_workers(spark: SparkSession) -> None:
+    """Make this package importable in Python worker processes of a local
+    session (pandas functions and stateful processors are pickled by
+    reference). On a cluster, ship the package with ``--py-files`` or install
+    it on the executors instead; nothing is done there."""
+    if not spark.sparkContext.master.startswith("local"):
+        return
+    flag = "spark.ledgerflow.package.shipped"
+    if spark.conf.get(flag, "false") == "true":
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="ledgerflow-pkg-"), "ledgerflow.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.join("ledgerflow", os.path.relpath(full, package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    # Some Python processes (the runner of foreachBatch functions, for one)
+    # do not see files added with addPyFile; functions of this package are
+    # therefore pickled with their code rather than by module name.
+    from pyspark import cloudpickle
+
+    import ledgerflow
+
+    cloudpickle.register_pickle_by_value(ledgerflow)
+    spark.conf.set(flag, "true")
+
+
 def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
     """The shared work folder named by ``spark.checkpoint.dir``.
 
