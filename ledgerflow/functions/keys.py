@@ -24,4 +24,5 @@ def null_default(x: Column | str, default) -> Column:
 
 
 def is_marker(value: Column | str, markers=(9, 10)) -> Column:
+    """Whether a value is one of the marker values (9 and 10 by default)."""
     return _col(value).isin(list(markers))

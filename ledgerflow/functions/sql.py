@@ -36,5 +36,6 @@ _FUNCTIONS = [
 
 
 def register_sql_functions(spark: SparkSession) -> None:
+    """Create (or replace) the session's SQL functions listed above."""
     for body in _FUNCTIONS:
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {body}")

@@ -25,6 +25,7 @@ PERIOD = "period_start"
 
 
 def period_of(arrival: Column | str, period_micros: int = MICROS_PER_SECOND) -> Column:
+    """The refresh period (arrival time floored to ``period_micros``) a row belongs to."""
     return floor_time(arrival, period_micros)
 
 

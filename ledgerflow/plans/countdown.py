@@ -52,6 +52,7 @@ def count_down_by_loop(starts: DataFrame, step: int = -1) -> DataFrame:
 
 
 def countdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final value and steps of every countdown (the countdowns table)."""
     return count_down(tables.countdowns(spark, tables_dir))
 
 

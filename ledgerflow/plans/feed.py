@@ -113,10 +113,14 @@ def spend_report_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_partition_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per log partition of the feed: messages, first and last offset, missing offsets and latest
+    publish time - what a stream's restart point needs.
+    """
     return partition_progress(tables.txn_feed(spark, tables_dir))
 
 
 def quarantine_location(spark: SparkSession, tables_dir: str) -> str:
+    """Folder of the quarantine table written by the feed jobs for ``tables_dir``."""
     return table_path(spark, f"feed_checked/{input_tag(tables_dir)}") + "/status=quarantine"
 
 

@@ -158,19 +158,23 @@ def fraud_alerts_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flag_expiry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every small-payment flag ended (alerted, consumed, expired or open)."""
     return flag_outcomes(tables.transactions(spark, tables_dir))
 
 
 def daily_alert_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts and distinct alerted accounts per UTC day of the alerting payment's arrival."""
     alerts = small_then_large(tables.transactions(spark, tables_dir), keep=["arrival_ts"])
     return alert_counts_by_day(alerts)
 
 
 def running_balance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-account running total of payment amounts in arrival order."""
     return running_balance(tables.transactions(spark, tables_dir))
 
 
 def late_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments behind a 10-minute watermark taken over all earlier arrivals."""
     return late_payments(tables.transactions(spark, tables_dir))
 
 

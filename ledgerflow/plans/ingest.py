@@ -127,6 +127,9 @@ def merge_spend_day(spark: SparkSession, batch: DataFrame, day: dt.date, table:
 
 
 def merge_spend_report(spark: SparkSession, txns: DataFrame, table: str, markers: str) -> DataFrame:
+    """Merge every unmerged arrival day of ``txns`` into the report at ``table``, oldest first,
+    marking each day done under ``markers``.
+    """
     merged = batches.done_days(spark, markers)
     for day in batches.arrival_days(txns):
         if day in merged:
@@ -137,6 +140,9 @@ def merge_spend_report(spark: SparkSession, txns: DataFrame, table: str, markers
 
 
 def read_spend_report(spark: SparkSession, table: str) -> DataFrame:
+    """The merged report: total (NaN, null or the exact cent sum as double) and last arrival per
+    account and hour.
+    """
     stored = spark.read.parquet(table)
     total = F.when(F.col("nan") == 1, F.lit(float("nan"))).otherwise(F.col("cents").cast("double"))
     return stored.select("account_id", "hour", total.alias("total"), "last_arrival")
@@ -152,12 +158,15 @@ def transactions_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def transactions_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean payments table, one row per txn_id, built by insert-only merges per arrival day."""
     base = table_path(spark, f"transactions_clean/{batches.input_tag(tables_dir)}")
     return merge_new_payments(spark, tables.transactions(spark, tables_dir), f"{base}/table",
                               f"{base}/_merged")
 
 
 def spend_report_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly spend report maintained by merging each arrival day; late rows correct earlier hours.
+    """
     base = table_path(spark, f"spend_report_merged/{batches.input_tag(tables_dir)}")
     return merge_spend_report(spark, tables.transactions(spark, tables_dir), f"{base}/table",
                               f"{base}/_merged")

@@ -22,6 +22,7 @@ WINDOW_MICROS = 5 * MICROS_PER_SECOND
 
 
 def distinct_lines(lines: DataFrame, columns: list[str] = ("line",)) -> DataFrame:
+    """Lines with the needed columns, one row per line_id."""
     cols = list(dict.fromkeys(["line_id", *columns]))
     return drop_repeats(lines.select(*cols), "line_id")
 
@@ -99,10 +100,12 @@ def heavy_tokens(lines: DataFrame, support: float = 0.01) -> DataFrame:
 
 
 def tokenize_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every token of every line with its position."""
     return tokenize(tables.text_lines(spark, tables_dir))
 
 
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total occurrences of every token."""
     return token_totals(tables.text_lines(spark, tables_dir))
 
 
@@ -113,14 +116,17 @@ def window_word_count(spark: SparkSession, tables_dir: str, out_path: str | None
 
 
 def top_tokens_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most frequent tokens per UTC arrival hour, ranked."""
     return hourly_top_tokens(tables.text_lines(spark, tables_dir))
 
 
 def approx_distinct_tokens_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct tokens per UTC arrival hour."""
     return hourly_distinct_tokens(tables.text_lines(spark, tables_dir))
 
 
 def approx_heavy_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens making up at least 1% of all token occurrences."""
     return heavy_tokens(tables.text_lines(spark, tables_dir))
 
 

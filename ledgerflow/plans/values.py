@@ -40,6 +40,8 @@ MARKERS = (9, 10)
 
 
 def distinct_values(events: DataFrame, columns: list[str], require_value: bool = True) -> DataFrame:
+    """Value events with the needed columns, one row per seq; null values dropped unless asked for.
+    """
     cols = list(dict.fromkeys(["seq", *columns]))
     src = events.where(F.col("value").isNotNull()) if require_value else events
     return drop_repeats(src.select(*cols), "seq")
@@ -140,10 +142,16 @@ def _label_sums(events: DataFrame, label: str, delay_micros: int, tick_millis: i
 
 
 def watermark_bucket_sums(events: DataFrame, delay_micros: int = WATERMARK_DELAY_MICROS) -> DataFrame:
+    """Sums per parity under the watermark (largest earlier event time minus the delay) of each
+    value's arrival second.
+    """
     return _label_sums(events, "watermark", delay_micros, TICK_MILLIS)
 
 
 def watermark_tick_sums(events: DataFrame, tick_millis: int = TICK_MILLIS) -> DataFrame:
+    """Sums per parity under the tick label: largest earlier event time in ms divided by the tick
+    size.
+    """
     return _label_sums(events, "tick", WATERMARK_DELAY_MICROS, tick_millis)
 
 
@@ -258,10 +266,12 @@ def late_values(events: DataFrame, delay_micros: int = WATERMARK_DELAY_MICROS) -
 
 
 def parity_running_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every value, its parity's total so far in arrival order."""
     return keyed_running_sum(tables.value_events(spark, tables_dir), "parity")
 
 
 def source_running_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every value, its emitter's total so far in arrival order."""
     return keyed_running_sum(tables.value_events(spark, tables_dir), "source_id")
 
 
@@ -275,47 +285,60 @@ def parity_rollover(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_rollover_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """400 ms arrival buckets per emitter, fired once a later bucket of the emitter arrived."""
     return rollover_sums(tables.value_events(spark, tables_dir), "source_id", with_count=True)
 
 
 def global_window_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sum, value count and row count per 4-second event-time window over all values."""
     return global_window_totals(tables.value_events(spark, tables_dir))
 
 
 def window_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each 4-second event-time window's sorted values and their sum."""
     return window_values(tables.value_events(spark, tables_dir))
 
 
 def periodic_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Watermark and tick label per arrival second."""
     wm = watermark_table(tables.value_events(spark, tables_dir))
     return wm.select(PERIOD, F.col("max_event").alias("max_emitted"), "watermark", "tick")
 
 
 def watermark_bucket_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Values per parity summed under the watermark current at their arrival."""
     return watermark_bucket_sums(tables.value_events(spark, tables_dir))
 
 
 def watermark_tick_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Values per parity summed under the literal tick labels."""
     return watermark_tick_sums(tables.value_events(spark, tables_dir))
 
 
 def marker_flush(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Watermark buckets flushed per parity by marker values 9 and 10."""
     return marker_flushes(tables.value_events(spark, tables_dir))
 
 
 def timer_flush(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every parity's watermark buckets except the newest, as the last timer leaves them."""
     return timer_flushes(tables.value_events(spark, tables_dir))
 
 
 def event_time_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole event-time bucket report: marker flushes, timer flush and the open bucket per
+    parity.
+    """
     return event_time_buckets(tables.value_events(spark, tables_dir))
 
 
 def record_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per emitter in arrival order: each record's 400 ms tick and the running maximum tick."""
     return progress_marks(tables.value_events(spark, tables_dir))
 
 
 def late_value_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Values emitted before the watermark current at their arrival second."""
     return late_values(tables.value_events(spark, tables_dir))
 
 

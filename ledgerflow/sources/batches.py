@@ -31,6 +31,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
     fs, p = _fs(spark, path)
     return fs.exists(p)
 
@@ -42,11 +43,13 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
 
 
 def mark_done(spark: SparkSession, markers: str, day: dt.date) -> None:
+    """Write the commit marker of ``day`` under ``markers``."""
     fs, p = _fs(spark, f"{markers.rstrip('/')}/{day.isoformat()}")
     fs.create(p, True).close()
 
 
 def done_days(spark: SparkSession, markers: str) -> set[dt.date]:
+    """Days with a commit marker under ``markers``."""
     fs, p = _fs(spark, markers)
     if not fs.exists(p):
         return set()
@@ -68,4 +71,5 @@ def day_slice(df: DataFrame, day: dt.date, arrival_col: str = "arrival_ts") -> D
 
 
 def day_start(day: dt.date) -> dt.datetime:
+    """Midnight UTC that starts ``day``."""
     return dt.datetime.combine(day, dt.time(), tzinfo=dt.timezone.utc)

@@ -122,4 +122,5 @@ def parse_payload(payload: pd.Series) -> pd.DataFrame:
 
 
 def parsed(payload: Column | str) -> Column:
+    """Validation outcome of a payload column (see :data:`PARSED`)."""
     return parse_payload(F.col(payload) if isinstance(payload, str) else payload)

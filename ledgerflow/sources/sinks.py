@@ -14,6 +14,7 @@ from ledgerflow.session import work_path
 
 
 def table_path(spark: SparkSession, name: str) -> str:
+    """Default location of a job's result table in the shared work folder."""
     return work_path(spark, "tables", name)
 
 

@@ -75,6 +75,7 @@ DELIVERY_KEY = {
 
 
 def table_location(tables_dir: str, name: str) -> str:
+    """Path of one input table in ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -84,22 +85,27 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The payments table."""
     return read_table(spark, tables_dir, "transactions")
 
 
 def txn_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw payment message feed."""
     return read_table(spark, tables_dir, "txn_feed")
 
 
 def text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The comma-separated text lines."""
     return read_table(spark, tables_dir, "text_lines")
 
 
 def value_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The timed integer values."""
     return read_table(spark, tables_dir, "value_events")
 
 
 def countdowns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The countdown start values."""
     return read_table(spark, tables_dir, "countdowns")
 
 

@@ -343,6 +343,8 @@ def late_rows(spark: SparkSession, out: str) -> DataFrame:
 
 
 def feed_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """Invalid feed messages written by :func:`feed_ingest_stream`, with their reason and batch id.
+    """
     return _read_parquet(spark, f"{out}/quarantine",
                          "msg_partition int, msg_offset long, reason string, payload string, "
                          "published_at timestamp, batch_id int")
