@@ -42,6 +42,25 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(input_bytes: int, executor_cores: int, executors: int) -> dict[str, str]:
+    """Settings sized for an input of ``input_bytes`` on a cluster.
+
+    Shuffle partitions start at about one per 128 MB of input (at least two
+    per core) and adaptive execution coalesces them towards 256 MB after each
+    stage; scan splits are 256 MB. A 100 TB input on 1,000 executors of 8
+    cores thus starts at about 800,000 shuffle partitions, and a stage that
+    shuffles only partial aggregates ends up with far fewer after coalescing.
+    """
+    cores = executor_cores * executors
+    partitions = max(2 * cores, input_bytes // (128 * 1024 * 1024))
+    return {
+        "spark.sql.shuffle.partitions": str(int(partitions)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    }
+
+
 def build_session(
     master: str = "local[*]",
     shuffle_partitions: int = 8,

@@ -56,3 +56,12 @@ def test_sql_functions_match_column_functions(spark):
     assert r.h == c.h and r.b == c.b and r.d == dt.date(2024, 3, 1)
     assert r.p == -1 and r.t == ["a", "", "b"] and r.e == [] and float(r.c) == 12.34
     assert df.select(F.lit(1)).count() == 1
+
+
+def test_cluster_conf_scales_with_input():
+    from ledgerflow.session import cluster_conf
+
+    small = cluster_conf(10 * 1024**3, 8, 10)
+    big = cluster_conf(100 * 1024**4, 8, 1000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 160
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (128 * 1024**2)
