@@ -178,11 +178,11 @@ def _segments(events: DataFrame, markers=MARKERS, chunk_rows: int = CHUNK_ROWS)
     )
 
 
-def marker_flushes(events: DataFrame, markers=MARKERS,
-                   delay_micros: int = WATERMARK_DELAY_MICROS, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Per parity, each marker value (9 or 10) flushes the watermark buckets
-    accumulated since the previous marker, itself included. Values after a
-    parity's last marker are never flushed."""
+def _segment_buckets(events: DataFrame, markers, delay_micros: int, chunk_rows: int) -> DataFrame:
+    """Sums per parity, marker segment and watermark label, with the seq of
+    the marker closing the segment (null for the open segment after the
+    parity's last marker). Values are summed per arrival second before they
+    meet the per-second watermark table."""
     seg = _segments(events, markers, chunk_rows)
     per_second = seg.groupBy("parity", "segment", period_of("arrival_ts").alias(PERIOD)).agg(
         F.sum(F.col("value").cast("long")).alias("_t"),
@@ -191,15 +191,24 @@ def marker_flushes(events: DataFrame, markers=MARKERS,
     closing = per_second.groupBy("parity", "segment").agg(F.max("_marker").alias("marker_seq"))
     wm = watermark_table(events, delay_micros)
     return (
-        per_second.join(closing.where(F.col("marker_seq").isNotNull()), ["parity", "segment"])
+        per_second.join(closing, ["parity", "segment"])
         .join(wm.select(PERIOD, "watermark"), on=PERIOD, how="inner")
-        .groupBy("parity", "marker_seq", "watermark")
+        .groupBy("parity", "segment", "marker_seq", "watermark")
         .agg(F.sum("_t").alias("total"))
     )
 
 
+def marker_flushes(events: DataFrame, markers=MARKERS,
+                   delay_micros: int = WATERMARK_DELAY_MICROS, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Per parity, each marker value (9 or 10) flushes the watermark buckets
+    accumulated since the previous marker, itself included. Values after a
+    parity's last marker are never flushed."""
+    buckets = _segment_buckets(events, markers, delay_micros, chunk_rows)
+    return buckets.where(F.col("marker_seq").isNotNull()).select("parity", "marker_seq", "watermark", "total")
+
+
 def event_time_buckets(events: DataFrame, markers=MARKERS,
-                       delay_micros: int = WATERMARK_DELAY_MICROS) -> DataFrame:
+                       delay_micros: int = WATERMARK_DELAY_MICROS, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """The whole event-time bucket report per parity: marker flushes, then,
     for values after the parity's last marker, the timer flush of all but the
     newest bucket and that newest bucket left open.
@@ -208,19 +217,7 @@ def event_time_buckets(events: DataFrame, markers=MARKERS,
     marker flushes), watermark, total. Per parity the totals add up to the
     sum of all its values.
     """
-    seg = _segments(events, markers)
-    per_second = seg.groupBy("parity", "segment", period_of("arrival_ts").alias(PERIOD)).agg(
-        F.sum(F.col("value").cast("long")).alias("_t"),
-        F.max(F.when(is_marker("value", markers), F.col("seq"))).alias("_marker"),
-    )
-    closing = per_second.groupBy("parity", "segment").agg(F.max("_marker").alias("marker_seq"))
-    wm = watermark_table(events, delay_micros)
-    labelled = (
-        per_second.join(closing, ["parity", "segment"])
-        .join(wm.select(PERIOD, "watermark"), on=PERIOD, how="inner")
-        .groupBy("parity", "segment", "marker_seq", "watermark")
-        .agg(F.sum("_t").alias("total"))
-    )
+    labelled = _segment_buckets(events, markers, delay_micros, chunk_rows)
     newest = labelled.where(F.col("marker_seq").isNull()).groupBy("parity").agg(
         F.max("watermark").alias("_newest")
     )
