@@ -7,12 +7,14 @@ three values) makes one task do a third of the job.
 
 These operators cut every key's ordered rows into *chunks*: consecutive runs
 defined by a column that never decreases along the order (for example the
-arrival time floored to a minute). They then
+arrival time cut into spans of about a million rows). They then
 
 1. scan inside each ``(key, chunk)`` with an ordinary window - many small,
    independent tasks;
-2. aggregate each ``(key, chunk)`` to one summary row (a map-side reduction
-   with no extra shuffle, since rows are already partitioned that way);
+2. aggregate each ``(key, chunk)`` to one summary row - maxima, minima and
+   first or last rows straight from the input with a partial aggregate per
+   task (repeated copies cannot change them), sums and counts from the
+   de-duplicated rows, which costs a second shuffle of those rows;
 3. carry across chunks with a window over the summary rows only;
 4. join the carry back to the rows of each chunk.
 
