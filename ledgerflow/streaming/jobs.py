@@ -67,7 +67,7 @@ def spend_report_stream(spark: SparkSession, source: str, out: str, max_files: i
     s = s.where(F.col("account_id").isNotNull() & F.col("ts").isNotNull())
     s = s.withWatermark("arrival_ts", DEDUP_DELAY).dropDuplicatesWithinWatermark(["txn_id"])
     agg = s.groupBy("account_id", truncate_to_hour("ts").alias("hour")).agg(*money.money_parts("amount"))
-    run_until_done(versioned_upsert(agg, f"{out}/report"), _ckpt(out))
+    record_late_rows(spark, run_until_done(versioned_upsert(agg, f"{out}/report"), _ckpt(out)), out)
     latest = read_latest(spark, f"{out}/report", ["account_id", "hour"],
                          ["account_id", "hour", "m_cents", "m_nan"], table=f"{out}/table")
     return latest.select("account_id", "hour", money.money_total().alias("total"))
@@ -174,7 +174,7 @@ def window_word_count_stream(spark: SparkSession, source: str, out: str, max_fil
     agg = toks.groupBy(F.window("arrival_ts", "5 seconds").alias("w"), "word").agg(
         F.count(F.lit(1)).alias("count"))
     res = agg.select(F.col("w.start").alias("window_start"), "word", "count")
-    run_until_done(versioned_upsert(res, f"{out}/counts"), _ckpt(out))
+    record_late_rows(spark, run_until_done(versioned_upsert(res, f"{out}/counts"), _ckpt(out)), out)
     return read_latest(spark, f"{out}/counts", ["window_start", "word"], ["window_start", "word", "count"],
                        table=f"{out}/windows")
 
@@ -190,7 +190,8 @@ def token_counts_stream(spark: SparkSession, source: str, out: str, max_files: i
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(table)
 
-    run_until_done(counts.writeStream.outputMode("complete").foreachBatch(write), _ckpt(out))
+    query = run_until_done(counts.writeStream.outputMode("complete").foreachBatch(write), _ckpt(out))
+    record_late_rows(spark, query, out)
     return _read_parquet(spark, table, "token string, count long")
 
 
