@@ -117,22 +117,23 @@ def window_values(events: DataFrame, window_micros: int = GLOBAL_WINDOW_MICROS,
 
 
 def watermark_table(events: DataFrame, delay_micros: int = WATERMARK_DELAY_MICROS,
-                    tick_millis: int = TICK_MILLIS) -> DataFrame:
+                    tick_millis: int = TICK_MILLIS, period_micros: int = MICROS_PER_SECOND) -> DataFrame:
     """Per arrival second: largest event time, watermark and tick label.
 
     A maximum is unchanged by repeated deliveries, so no de-duplication."""
     rows = events.select("emitted_at", "arrival_ts")
-    return period_watermarks(rows, "emitted_at", "arrival_ts", delay_micros, tick_millis=tick_millis)
+    return period_watermarks(rows, "emitted_at", "arrival_ts", delay_micros, period_micros, tick_millis)
 
 
-def _label_sums(events: DataFrame, label: str, delay_micros: int, tick_millis: int) -> DataFrame:
+def _label_sums(events: DataFrame, label: str, delay_micros: int, tick_millis: int,
+                period_micros: int = MICROS_PER_SECOND) -> DataFrame:
     """Sum values per parity under the label current at their arrival second.
 
     Values are first summed per (parity, arrival second), so only that small
     aggregate meets the per-second watermark table."""
-    wm = watermark_table(events, delay_micros, tick_millis)
+    wm = watermark_table(events, delay_micros, tick_millis, period_micros)
     rows = distinct_values(events, ["value", "arrival_ts"]).withColumn("parity", parity_key("value"))
-    per_second = rows.groupBy("parity", period_of("arrival_ts").alias(PERIOD)).agg(
+    per_second = rows.groupBy("parity", period_of("arrival_ts", period_micros).alias(PERIOD)).agg(
         F.sum(F.col("value").cast("long")).alias("_t"), F.count("value").alias("_n")
     )
     labelled = per_second.join(wm.select(PERIOD, label), on=PERIOD, how="inner")
@@ -148,11 +149,12 @@ def watermark_bucket_sums(events: DataFrame, delay_micros: int = WATERMARK_DELAY
     return _label_sums(events, "watermark", delay_micros, TICK_MILLIS)
 
 
-def watermark_tick_sums(events: DataFrame, tick_millis: int = TICK_MILLIS) -> DataFrame:
+def watermark_tick_sums(events: DataFrame, tick_millis: int = TICK_MILLIS,
+                        period_micros: int = MICROS_PER_SECOND) -> DataFrame:
     """Sums per parity under the tick label: largest earlier event time in ms divided by the tick
     size.
     """
-    return _label_sums(events, "tick", WATERMARK_DELAY_MICROS, tick_millis)
+    return _label_sums(events, "tick", WATERMARK_DELAY_MICROS, tick_millis, period_micros)
 
 
 def timer_flushes(events: DataFrame, delay_micros: int = WATERMARK_DELAY_MICROS) -> DataFrame:
