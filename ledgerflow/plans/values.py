@@ -157,15 +157,20 @@ def watermark_tick_sums(events: DataFrame, tick_millis: int = TICK_MILLIS,
     return _label_sums(events, "tick", WATERMARK_DELAY_MICROS, tick_millis, period_micros)
 
 
-def timer_flushes(events: DataFrame, delay_micros: int = WATERMARK_DELAY_MICROS) -> DataFrame:
-    """Every parity's watermark buckets except the newest one (null labels
-    count as oldest), which the last event-time timer keeps back."""
-    sums = watermark_bucket_sums(events, delay_micros)
-    newest = sums.groupBy("parity").agg(F.max("watermark").alias("_newest"))
+def timer_flushes(events: DataFrame, delay_micros: int = WATERMARK_DELAY_MICROS, label: str = "watermark",
+                  tick_millis: int = TICK_MILLIS, period_micros: int = MICROS_PER_SECOND) -> DataFrame:
+    """Every parity's buckets except the newest one (null labels count as
+    oldest), which the last event-time timer keeps back. ``label`` is
+    'watermark' (the true watermark, largest earlier event time minus the
+    delay) or 'tick' (that largest time in ms divided by ``tick_millis``)."""
+    if label not in ("watermark", "tick"):
+        raise ValueError(label)
+    sums = _label_sums(events, label, delay_micros, tick_millis, period_micros)
+    newest = sums.groupBy("parity").agg(F.max(label).alias("_newest"))
     return (
         sums.join(newest, on="parity", how="inner")
-        .where(~F.col("watermark").eqNullSafe(F.col("_newest")))
-        .select("parity", "watermark", "total")
+        .where(~F.col(label).eqNullSafe(F.col("_newest")))
+        .select("parity", label, "total")
     )
 
 

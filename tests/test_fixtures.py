@@ -96,3 +96,10 @@ def test_countdown_zero_to_thousand(spark):
     zero = out.where("start_value = 0").collect()[0]
     assert (zero.final_value, zero.steps) == (-1, 1)
     assert out.where("start_value > 0 AND (final_value != 0 OR steps != start_value)").count() == 0
+
+
+def test_timer_flush_case_with_tick_labels(spark):
+    df = _values(spark, list(range(1, 11)), 200)
+    got = {(r.parity, r.tick): r.total
+           for r in values.timer_flushes(df, label="tick", tick_millis=800, period_micros=200_000).collect()}
+    assert got == {(1, None): 1, (1, 0): 8, (0, 0): 6, (0, 1): 14}
