@@ -23,10 +23,46 @@ from ledgerflow.sources.sinks import save_report, table_path
 PAYMENT_COLUMNS = ["txn_id", "account_id", "ts", "amount", "published_at", "msg_partition", "msg_offset"]
 
 
+# The common shape of a valid payload: the four members in this order, JSON
+# integers without leading zeros, a plain decimal amount, no white space.
+COMPACT_PAYLOAD = (
+    r'^\{"txnId":(-?(?:0|[1-9][0-9]*)),"accountId":(-?(?:0|[1-9][0-9]*)),'
+    r'"timestamp":(-?(?:0|[1-9][0-9]*)),"amount":(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?)\}$'
+)
+_MAX_MS = (2**63 - 1) // 1000
+_OUT = ["msg_partition", "msg_offset", "msg_key", "payload", "published_at",
+        "reason", "txn_id", "account_id", "ts", "amount"]
+
+
 def check_messages(feed: DataFrame) -> DataFrame:
     """Every message with its validation outcome: the feed's columns plus
-    ``reason`` (null when valid) and the parsed payment fields."""
-    return feed.withColumn("_p", parsed("payload")).select(
+    ``reason`` (null when valid) and the parsed payment fields.
+
+    Payloads of the common compact shape are read with JVM expressions;
+    only the others go to the strict Python check, so the Python path
+    carries the unusual messages, not the whole feed. A compact payload
+    whose numbers do not fit (a 64-bit id, a timestamp, a finite double)
+    also takes the strict path, which gives the reason."""
+    p = F.col("payload")
+
+    def group(i):
+        return F.regexp_extract(p, COMPACT_PAYLOAD, i)
+
+    txn, acct, ts_ms = (group(i).try_cast("bigint") for i in (1, 2, 3))
+    amount = group(4).try_cast("double")
+    compact = (
+        F.coalesce(p.rlike(COMPACT_PAYLOAD), F.lit(False))
+        & txn.isNotNull() & acct.isNotNull() & ts_ms.isNotNull()
+        & (F.abs(ts_ms) <= F.lit(_MAX_MS))
+        & amount.isNotNull() & ~F.isnan(amount) & (F.abs(amount) < F.lit(float("inf")))
+    )
+    marked = feed.withColumn("_compact", compact)
+    fast = marked.where(F.col("_compact")).select(
+        "msg_partition", "msg_offset", "msg_key", "payload", "published_at",
+        F.lit(None).cast("string").alias("reason"), txn.alias("txn_id"), acct.alias("account_id"),
+        F.timestamp_millis(ts_ms).alias("ts"), amount.alias("amount"),
+    )
+    slow = marked.where(~F.col("_compact")).withColumn("_p", parsed("payload")).select(
         "msg_partition", "msg_offset", "msg_key", "payload", "published_at",
         F.col("_p.reason").alias("reason"),
         F.col("_p.txn_id").alias("txn_id"),
@@ -34,6 +70,7 @@ def check_messages(feed: DataFrame) -> DataFrame:
         F.timestamp_millis(F.col("_p.ts_ms")).alias("ts"),
         F.col("_p.amount").alias("amount"),
     )
+    return fast.unionByName(slow).select(*_OUT)
 
 
 def first_delivery(checked: DataFrame) -> DataFrame:
