@@ -35,3 +35,12 @@ def test_scan_reads_only_needed_columns_with_pushed_filters(spark, sf0001):
 def test_top_k_is_cut_before_the_shuffle(spark, sf0001):
     plan = _plan(spend.top_spenders_hourly(spark, sf0001))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_feed_check_sends_only_unusual_payloads_to_python(spark, sf0001):
+    from ledgerflow.plans.feed import check_messages
+
+    plan = _plan(check_messages(tables.txn_feed(spark, sf0001)))
+    assert "ArrowEvalPython" in plan and "RLIKE" in plan
+    python_input = plan.split("ArrowEvalPython", 1)[1].split("FileScan", 1)[0]
+    assert "NOT coalesce(RLIKE" in python_input
