@@ -72,7 +72,8 @@ def scan_licenses(documents: DataFrame, phrases: Mapping[str, str] = PHRASES,
     """
     spark = documents.sparkSession
     text = F.coalesce(F.col("text"), F.lit(""))
-    count = lambda column, pattern: F.regexp_count(column, F.lit(pattern)).cast("long")
+    # Splitting is several times faster than counting words with regexp_count.
+    count_words = lambda column: F.size(F.array_remove(F.split(column, _GAP + "+"), "")).cast("long")
     bounded = lambda some: f"(?is)(?<!{_LETTER})(?:{some})(?!{_LETTER})"
     spelled = {p: f"{_GAP}+".join(p.split()) for p in phrases}
     any_phrase = "|".join(spelled.values())
@@ -83,7 +84,8 @@ def scan_licenses(documents: DataFrame, phrases: Mapping[str, str] = PHRASES,
     parts = F.filter(F.transform(lines, lambda line: F.array_intersect(known, _words(line))), lambda a: F.size(a) > 0)
     source = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     measured = source.select(
-        "id", count(text, _LETTER + "+").alias("n_words"), count(text, bounded(any_phrase)).alias("n_base"),
+        "id", count_words(text).alias("n_words"),
+        F.regexp_count(text, F.lit(bounded(any_phrase))).cast("long").alias("n_base"),
         parts.alias("lines"), F.when(text.rlike(bounded(any_phrase)), text).alias("text"))
     found = F.col("n_base") > 0
     before_first = F.substring(F.col("text"), F.lit(1), F.regexp_instr("text", F.lit(bounded(any_phrase))) - 1)
@@ -91,8 +93,8 @@ def scan_licenses(documents: DataFrame, phrases: Mapping[str, str] = PHRASES,
     base = F.array_compact(F.array(*[F.when(F.col("text").rlike(bounded(s)), F.lit(phrases[p]))
                                      for p, s in spelled.items()]))
     measured = measured.select(
-        "id", "n_words", "n_base", "lines", F.when(found, count(before_first, _LETTER + "+")).alias("first_word"),
-        F.when(found, count(before_last, _LETTER + "+")).alias("last_word"),
+        "id", "n_words", "n_base", "lines", F.when(found, count_words(before_first)).alias("first_word"),
+        F.when(found, count_words(before_last)).alias("last_word"),
         F.when(found, base).otherwise(F.array().cast("array<string>")).alias("base")).checkpoint()
 
     # Template words by their frequency over all lines: one row per word of the templates.
@@ -115,9 +117,10 @@ def scan_licenses(documents: DataFrame, phrases: Mapping[str, str] = PHRASES,
                     & (F.least(F.size("template") - F.col("place"), F.size("words") - F.col("at")) >= F.col("least"))))
     shared = F.size(F.array_intersect("template", "words"))
     notices = (pairs.where(shared >= F.col("least")).groupBy("id")
-               .agg(F.collect_set("label").alias("more"), F.max(shared / F.size("template")).alias("share")))
+               .agg(F.collect_set("label").alias("more"), F.max(shared / F.size("template")).alias("share"))
+               .withColumnRenamed("id", "noticed"))
 
-    joined = measured.join(notices, measured.id.eqNullSafe(notices.id), "left").drop(notices.id)
+    joined = measured.join(notices, F.col("id").eqNullSafe(F.col("noticed")), "left")
     text_of = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
     every = F.concat("base", F.coalesce("more", F.array().cast("array<string>")))
     return joined.select(
