@@ -40,6 +40,8 @@ TOKENS = 128
 # A leaf holds at most this many points and this many shingles.
 LEAF_POINTS = 200
 LEAF_SHINGLES = 4_000_000
+# Size of the bitmap that keeps texts without a promising partner out of a shuffle.
+FILTER_BITS = 1 << 25
 # Branching steps added per pass over the large nodes; then they are cut.
 STEPS = (1, 2, 4, 8, 16)
 
@@ -197,6 +199,26 @@ def _links(threshold: int):
     return run
 
 
+def _member_filter(ids: DataFrame):
+    """Condition on a column of ids that holds for all of ``ids`` and, while they are few, for few others.
+
+    The filter is a bitmap of fixed size, so it may be broadcast whatever the number of ids.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    bits = ids.select(F.floor(place / 64).cast("int").alias("word"), F.lit(1).cast("long").alias("one"), (place % 64).cast("int").alias("bit"))
+    bits = bits.groupBy("word").agg(F.bit_or(F.call_function("shiftleft", "one", "bit")).alias("bits")).toPandas()
+    words = np.zeros(FILTER_BITS // 64, np.int64)
+    words[bits.word.to_numpy(np.int64)] = bits.bits.to_numpy(np.int64)
+    shared = ids.sparkSession.sparkContext.broadcast(words.view(np.uint64))
+
+    @F.arrow_udf("boolean")
+    def may_hold(place: pa.Array) -> pa.Array:
+        at = place.to_numpy()
+        return pa.array((shared.value[at >> 6] >> (at & 63).astype(np.uint64) & np.uint64(1)).astype(bool))
+
+    return may_hold(place)
+
+
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     shingle_words: int = 5, threshold: int = 80) -> DataFrame:
     """Group documents whose shingle sets are alike.
@@ -228,8 +250,8 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
                  .mapInArrow(_promising(threshold), "id long, node long")
                  .unionByName(leaves.where("tree < 0").select("id", "node")))
 
-    wanted = promising.groupBy("id").agg(F.collect_set("node").alias("leaves"))
-    sets = texts.join(wanted, "id").mapInArrow(
+    wanted = promising.groupBy("id").agg(F.collect_set("node").alias("leaves")).checkpoint()
+    sets = texts.where(_member_filter(wanted)).join(wanted, "id").mapInArrow(
         _with_sets(shingle_words), "id long, leaves array<long>, shingles binary")
     links = (sets.select("id", "shingles", F.explode("leaves").alias("node"))
              .repartition("node").sortWithinPartitions("node")
