@@ -6,9 +6,9 @@ sets reaches a threshold; linked documents form groups.
 1. Every text becomes its set of shingle hashes and a signature of minwise
    tokens. Documents with equal sets are one point from here on, so copies
    cost nothing, however many there are.
-2. Several independent trees branch the points: a node picks a position of
-   the signature, and points with the same minwise token there stay together.
-   Two points of similarity s part at a node with a chance of 1 - s. A node
+2. Several independent trees branch the points: a node picks positions of the
+   signature, and points with the same minwise tokens there stay together. Two
+   points of similarity s stay together for a token with a chance of s. A node
    that holds few points is a leaf; only larger ones branch on. Nodes too
    alike to branch are cut into leaves that all hold the node's first point.
 3. In a leaf, signatures tell which points may be linked; for those the full
@@ -43,7 +43,7 @@ LEAF_SHINGLES = 4_000_000
 # Size of the bitmap that keeps texts without a promising partner out of a shuffle.
 FILTER_BITS = 1 << 25
 # Branching steps added per pass over the large nodes; then they are cut.
-STEPS = (1, 2, 4, 8, 16)
+STEPS = (2, 2, 4, 8, 16)
 
 _MULTIPLY = mix(np.arange(101, 101 + TOKENS, dtype=np.uint64)) | np.uint64(1)
 
@@ -85,7 +85,7 @@ def _branch(node, tokens, steps: int):
 
 def _leaves(points: DataFrame) -> DataFrame:
     """Rows of (id, tree, node): every leaf with more than one point; tree -1 where a node was cut."""
-    roots = F.array(*[_branch(F.xxhash64(F.lit(t)), F.col("tokens"), 1) for t in range(TREES)])
+    roots = F.array(*[_branch(F.xxhash64(F.lit(t)), F.col("tokens"), STEPS[0]) for t in range(TREES)])
     now = points.select("id", "n_shingles", F.posexplode(roots).alias("tree", "node"))
     found = None
     for steps in (*STEPS[1:], None):
