@@ -26,7 +26,7 @@ def loop_end(start, step: int = -1):
     if step >= 0:
         raise ValueError("a countdown needs a negative step")
     k = -step
-    steps = F.when(start >= 1, F.ceil(start / F.lit(k))).otherwise(F.lit(1)).cast("long")
+    steps = F.when(start >= 1, F.call_function("div", start - 1, F.lit(k)) + 1).otherwise(F.lit(1)).cast("long")
     return start - steps * F.lit(k), steps
 
 

@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from ledgerflow.functions import money
 from ledgerflow.functions.time import truncate_to_hour
 from ledgerflow.sources import tables
-from ledgerflow.sources.batches import input_tag
 from ledgerflow.sources.feed import parsed
-from ledgerflow.sources.sinks import save_report, table_path
+from ledgerflow.sources.sinks import run_path, save_report
 
 PAYMENT_COLUMNS = ["txn_id", "account_id", "ts", "amount", "published_at", "msg_partition", "msg_offset"]
 
@@ -27,7 +26,7 @@ PAYMENT_COLUMNS = ["txn_id", "account_id", "ts", "amount", "published_at", "msg_
 # integers without leading zeros, a plain decimal amount, no white space.
 COMPACT_PAYLOAD = (
     r'^\{"txnId":(-?(?:0|[1-9][0-9]*)),"accountId":(-?(?:0|[1-9][0-9]*)),'
-    r'"timestamp":(-?(?:0|[1-9][0-9]*)),"amount":(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?)\}$'
+    r'"timestamp":(-?(?:0|[1-9][0-9]*)),"amount":(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?)\}\z'
 )
 _MAX_MS = (2**63 - 1) // 1000
 _OUT = ["msg_partition", "msg_offset", "msg_key", "payload", "published_at",
@@ -89,7 +88,7 @@ def hourly_spend_from_payments(payments: DataFrame) -> DataFrame:
     """Total per account and UTC event hour over payments that are already
     one row per txn_id."""
     return payments.groupBy("account_id", truncate_to_hour("ts").alias("hour")).agg(
-        money.money_sum("amount").alias("total")
+        F.sum("amount").alias("total")
     )
 
 
@@ -123,7 +122,7 @@ def route_messages(checked: DataFrame, path: str) -> None:
 
 
 def _routed(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    path = table_path(spark, f"feed_checked/{input_tag(tables_dir)}")
+    path = run_path(spark, "feed_checked", tables_dir)
     route_messages(check_messages(tables.txn_feed(spark, tables_dir)), path)
     stored = spark.read.parquet(path)
     return stored.where(F.col("status") == "valid"), stored.where(F.col("status") == "quarantine")
@@ -156,9 +155,6 @@ def feed_partition_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     return partition_progress(tables.txn_feed(spark, tables_dir))
 
 
-def quarantine_location(spark: SparkSession, tables_dir: str) -> str:
-    """Folder of the quarantine table written by the feed jobs for ``tables_dir``."""
-    return table_path(spark, f"feed_checked/{input_tag(tables_dir)}") + "/status=quarantine"
 
 
 # ---------------------------------------------------------------- reference SQL

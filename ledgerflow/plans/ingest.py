@@ -1,20 +1,16 @@
 """Keeping clean payment tables: validation, insert-only de-duplication and an
 incrementally merged hourly spend report.
 
-The merges take the input one UTC arrival day at a time, oldest first, and
-are idempotent: merging a day again leaves the table as it was, and a
-stopped job resumes with the first day without a commit marker.
+The merges read all pending UTC arrival days in one scan and are idempotent:
+merging a day again leaves the table as it was. Days with a commit marker are
+skipped, except the newest one, which may have been merged before it was over.
 
 - The clean table is partitioned by arrival day. A payment's repeated
   deliveries are exact copies, so they share an arrival time and therefore a
-  day: checking a batch against its own day's partition is enough to insert
+  day: checking new rows against their own day's partition is enough to insert
   only unseen payments, and the rest of the table is never read.
-- The report is partitioned by the day of its event hour and each row keeps
-  ``last_arrival``, the latest arrival folded into it. A day's partial sums
-  are added only to rows whose ``last_arrival`` is before that day, which is
-  what makes a repeated merge a no-op, even after a crash between writing
-  the table and writing the marker. Only the event days a batch touches are
-  rewritten.
+- The report keeps its sums per arrival day and replaces a day's sums as a
+  whole. Reading it adds the days up, so late rows correct earlier hours.
 """
 
 from __future__ import annotations
@@ -28,7 +24,7 @@ from ledgerflow.functions import money
 from ledgerflow.functions.time import MICROS_PER_DAY, truncate_to_hour, utc_date
 from ledgerflow.operators.dedup import drop_repeats
 from ledgerflow.sources import batches, tables
-from ledgerflow.sources.sinks import table_path
+from ledgerflow.sources.sinks import run_path, table_path
 
 TXN_COLUMNS = ["txn_id", "seq", "account_id", "ts", "amount", "arrival_ts"]
 SKEW_LIMIT_MICROS = 7 * MICROS_PER_DAY
@@ -62,79 +58,48 @@ def clean_payments(spark: SparkSession, out_path: str) -> DataFrame:
     return stored.where(F.col("status") == "clean").select(*TXN_COLUMNS)
 
 
+def pending_days(spark: SparkSession, txns: DataFrame, markers: str) -> list[dt.date]:
+    """Arrival days to merge: those without a commit marker and the newest with one."""
+    done = batches.done_days(spark, markers)
+    newest = max(done, default=None)
+    return [d for d in batches.arrival_days(txns) if d not in done or d == newest]
+
+
+def _arrived_on(txns: DataFrame, days: list[dt.date]) -> DataFrame:
+    # The range lets the scan skip files; the list picks the days inside it.
+    first, last = (F.lit(batches.day_start(d)) for d in (days[0], days[-1] + dt.timedelta(days=1)))
+    rows = txns.where((F.col("arrival_ts") >= first) & (F.col("arrival_ts") < last))
+    return rows.withColumn("arrival_day", utc_date("arrival_ts")).where(F.col("arrival_day").isin(days))
+
+
 def merge_new_payments(spark: SparkSession, txns: DataFrame, table: str, markers: str) -> DataFrame:
-    """Insert-only merge by txn_id, one arrival day at a time."""
-    merged = batches.done_days(spark, markers)
-    for day in batches.arrival_days(txns):
-        if day in merged:
-            continue
-        batch = drop_repeats(batches.day_slice(txns, day).select(*TXN_COLUMNS), "txn_id")
-        part = f"{table}/arrival_day={day.isoformat()}"
-        if batches.path_exists(spark, part):
-            present = spark.read.parquet(part).select("txn_id")
+    """Insert-only merge by txn_id of all pending arrival days."""
+    days = pending_days(spark, txns, markers)
+    if days:
+        batch = drop_repeats(_arrived_on(txns, days).select(*TXN_COLUMNS, "arrival_day"), "txn_id")
+        if batches.path_exists(spark, table):
+            present = spark.read.parquet(table).where(F.col("arrival_day").isin(days)).select("txn_id")
             batch = batch.join(present, on="txn_id", how="left_anti")
-        batch.withColumn("arrival_day", F.lit(day)).write.mode("append").partitionBy(
-            "arrival_day").parquet(table)
+        batch.write.mode("append").partitionBy("arrival_day").parquet(table)
+    for day in days:
         batches.mark_done(spark, markers, day)
     return spark.read.parquet(table).select(*TXN_COLUMNS)
 
 
-def _day_delta(batch: DataFrame) -> DataFrame:
-    p = drop_repeats(
-        batch.where(F.col("account_id").isNotNull() & F.col("ts").isNotNull()).select(*TXN_COLUMNS),
-        "txn_id",
-    )
-    return p.groupBy("account_id", truncate_to_hour("ts").alias("hour")).agg(
-        F.sum(money.cents("amount")).alias("d_cents"),
-        F.max(money.is_nan("amount")).alias("d_nan"),
-        F.max("arrival_ts").alias("d_last"),
-    ).withColumn("hour_day", utc_date("hour"))
-
-
-def merge_spend_day(spark: SparkSession, batch: DataFrame, day: dt.date, table: str) -> None:
-    """Fold one arrival day into the report, rewriting only the event days it
-    touches."""
-    delta = _day_delta(batch)
-    cols = ["account_id", "hour", "cents", "nan", "last_arrival", "hour_day"]
-    if batches.path_exists(spark, table):
-        # A semi-join on the touched event days lets dynamic partition
-        # pruning read only those partitions of the report.
-        touched = delta.select("hour_day").distinct()
-        old = spark.read.parquet(table).join(touched, "hour_day", "left_semi").select(*cols)
-    else:
-        old = spark.createDataFrame([], "account_id long, hour timestamp, cents decimal(38,2), "
-                                        "nan int, last_arrival timestamp, hour_day date")
-    start = F.lit(batches.day_start(day))
-    j = old.join(delta.drop("hour_day"), on=["account_id", "hour"], how="full_outer")
-    apply = F.col("d_last").isNotNull() & (F.col("last_arrival").isNull() | (F.col("last_arrival") < start))
-
-    def plus(a, b):
-        return F.when(a.isNull() & b.isNull(), F.lit(None)).otherwise(
-            F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
-
-    merged = j.select(
-        "account_id", "hour",
-        F.when(apply, plus(F.col("cents"), F.col("d_cents"))).otherwise(F.col("cents")).alias("cents"),
-        F.when(apply, F.greatest(F.coalesce("nan", F.lit(0)), "d_nan")).otherwise(F.col("nan")).alias("nan"),
-        F.when(apply, F.greatest("last_arrival", "d_last")).otherwise(F.col("last_arrival")).alias("last_arrival"),
-        utc_date("hour").alias("hour_day"),
-    )
-    staging = f"{table}_staging/{day.isoformat()}"
-    merged.write.mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.option("partitionOverwriteMode", "dynamic").mode(
-        "overwrite").partitionBy("hour_day").parquet(table)
-    batches.remove_own_folder(spark, staging)
-
-
 def merge_spend_report(spark: SparkSession, txns: DataFrame, table: str, markers: str) -> DataFrame:
-    """Merge every unmerged arrival day of ``txns`` into the report at ``table``, oldest first,
-    marking each day done under ``markers``.
-    """
-    merged = batches.done_days(spark, markers)
-    for day in batches.arrival_days(txns):
-        if day in merged:
-            continue
-        merge_spend_day(spark, batches.day_slice(txns, day), day, table)
+    """Replace the sums of all pending arrival days in the report at ``table`` and read it."""
+    days = pending_days(spark, txns, markers)
+    if days:
+        rows = _arrived_on(txns, days).where(F.col("account_id").isNotNull() & F.col("ts").isNotNull())
+        payments = drop_repeats(rows.select(*TXN_COLUMNS, "arrival_day"), "txn_id")
+        sums = payments.groupBy("arrival_day", "account_id", truncate_to_hour("ts").alias("hour")).agg(
+            F.sum(money.cents("amount")).alias("cents"),
+            F.max(money.is_nan("amount")).alias("nan"),
+            F.max("arrival_ts").alias("last_arrival"),
+        )
+        sums.write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy(
+            "arrival_day").parquet(table)
+    for day in days:
         batches.mark_done(spark, markers, day)
     return read_spend_report(spark, table)
 
@@ -143,7 +108,8 @@ def read_spend_report(spark: SparkSession, table: str) -> DataFrame:
     """The merged report: total (NaN, null or the exact cent sum as double) and last arrival per
     account and hour.
     """
-    stored = spark.read.parquet(table)
+    stored = spark.read.parquet(table).groupBy("account_id", "hour").agg(
+        F.sum("cents").alias("cents"), F.max("nan").alias("nan"), F.max("last_arrival").alias("last_arrival"))
     total = F.when(F.col("nan") == 1, F.lit(float("nan"))).otherwise(F.col("cents").cast("double"))
     return stored.select("account_id", "hour", total.alias("total"), "last_arrival")
 
@@ -153,7 +119,7 @@ def read_spend_report(spark: SparkSession, table: str) -> DataFrame:
 
 def transactions_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine of failing payments; passing ones form the clean table."""
-    out = table_path(spark, f"transactions_checked/{batches.input_tag(tables_dir)}")
+    out = run_path(spark, "transactions_checked", tables_dir)
     return validate(tables.transactions(spark, tables_dir), out)
 
 

@@ -8,9 +8,12 @@ input.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.session import work_path
+from ledgerflow.sources.batches import input_tag
 
 
 def table_path(spark: SparkSession, name: str) -> str:
@@ -18,6 +21,13 @@ def table_path(spark: SparkSession, name: str) -> str:
     return work_path(spark, "tables", name)
 
 
+def run_path(spark: SparkSession, name: str, *parts: str) -> str:
+    """A new folder for one run's result, so that no later run replaces files
+    that an earlier result still reads."""
+    tags = [input_tag(p) for p in parts]
+    return table_path(spark, "/".join([name, *tags, uuid.uuid4().hex[:12]]))
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the table as read back."""
     writer = df.write.mode("overwrite")
@@ -29,5 +39,5 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 def save_report(spark: SparkSession, df: DataFrame, name: str, out_path: str | None = None,
                 partition_by: list[str] | None = None) -> DataFrame:
-    """Write a job's result table (default location: the shared work folder)."""
-    return write_table(df, out_path or table_path(spark, name), partition_by)
+    """Write a job's result table (default location: a folder of its own in the shared work folder)."""
+    return write_table(df, out_path or run_path(spark, name), partition_by)

@@ -17,8 +17,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerflow.sources.batches import path_exists
 
-DEFAULT_TIMEOUT_S = 1800
-
 TWS_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -30,12 +28,14 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, TWS_STATE_STORE)
 
 
-def run_until_done(writer: DataStreamWriter, checkpoint: str, timeout_s: int = DEFAULT_TIMEOUT_S) -> StreamingQuery:
+def run_until_done(writer: DataStreamWriter, checkpoint: str, timeout_s: float | None = None) -> StreamingQuery:
     """Start ``writer`` on everything available, wait for it to finish, and
-    surface its failure, if any, as an exception."""
+    surface its failure, if any, as an exception. Only a given ``timeout_s``
+    ends a run early."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
         query.stop()
         raise TimeoutError(f"streaming query did not finish within {timeout_s} s")
     if query.exception() is not None:

@@ -29,6 +29,13 @@ def test_countdown_small_cases(spark):
     assert got == {1: (-1, 1), 2: (0, 3), 3: (-5, 1), 4: (0, 1)}
 
 
+def test_countdown_is_exact_above_doubles(spark):
+    start = 2**53 + 1
+    df = spark.createDataFrame([(1, start)], "countdown_id long, start_value long")
+    row = countdown.count_down(df).first()
+    assert (row.final_value, row.steps) == (0, start)
+
+
 def test_iterate_raises_when_bound_too_small(spark):
     df = spark.createDataFrame([(10,)], "s long")
     out = iterate_until(df, "s", lambda v: v - 1, lambda v: v > 0, F.lit(3))

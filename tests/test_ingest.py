@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.plans import ingest
 from ledgerflow.sources import batches, tables
-from tests.helpers import assert_matches_sql, assert_same_tuples, duck
+from tests.helpers import assert_matches_sql, duck
 
 DIRS = ["sf001", "odd_dir"]
 
@@ -45,21 +45,18 @@ def test_upsert_matches_sql(spark, request, which):
                        ["account_id", "hour"])
 
 
-def test_upsert_repeated_day_changes_nothing(spark, sf001, tmp_path):
+@pytest.mark.parametrize("merge, sql, key", [
+    (ingest.merge_new_payments, ingest.TRANSACTIONS_DEDUP_SQL, ["txn_id"]),
+    (ingest.merge_spend_report, ingest.SPEND_REPORT_UPSERT_SQL, ["account_id", "hour"]),
+])
+def test_merge_before_a_day_is_over_loses_nothing(spark, sf001, tmp_path, merge, sql, key):
     txns = tables.transactions(spark, sf001)
-    days = batches.arrival_days(txns)
+    noon = batches.day_start(batches.arrival_days(txns)[4]).replace(hour=12)
     table, markers = str(tmp_path / "t"), str(tmp_path / "m")
-    early = txns.where(F.col("arrival_ts") < F.lit(batches.day_start(days[6])))
-    ingest.merge_spend_report(spark, early, table, markers)
-    before = ingest.read_spend_report(spark, table)
-    cols, before_rows = before.columns, [tuple(r) for r in before.collect()]
-    for day in (days[2], days[5]):
-        ingest.merge_spend_day(spark, batches.day_slice(txns, day), day, table)
-    after = [tuple(r) for r in ingest.read_spend_report(spark, table).collect()]
-    assert_same_tuples(cols, after, cols, before_rows, ["account_id", "hour"])
-    os.remove(tmp_path / "m" / days[5].isoformat())
-    out = ingest.merge_spend_report(spark, txns, table, markers)
-    assert_matches_sql(out, sf001, ingest.SPEND_REPORT_UPSERT_SQL, ["account_id", "hour"])
+    merge(spark, txns.where(F.col("arrival_ts") < F.lit(noon)), table, markers)
+    assert_matches_sql(merge(spark, txns, table, markers), sf001, sql, key)
+    # A run without anything new changes nothing.
+    assert_matches_sql(merge(spark, txns, table, markers), sf001, sql, key)
 
 
 def test_validation_splits_every_payment_once(spark, odd_dir, tmp_path):
