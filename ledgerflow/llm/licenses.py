@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 CONTAINMENT = 0.8
 
 _GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
+_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _LETTER = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"
 
 PHRASES = {
@@ -50,9 +51,8 @@ TEMPLATES = {
 
 
 def _words(text):
-    """Distinct words of a text column, A-Z lower-cased."""
-    lowered = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.array_distinct(F.split(F.regexp_replace(lowered, _GAP + "+", " "), " "))
+    """Distinct words of a lower-cased text column."""
+    return F.array_distinct(F.split(text, _GAP + "+"))
 
 
 def scan_licenses(documents: DataFrame, phrases: Mapping[str, str] = PHRASES,
@@ -71,10 +71,10 @@ def scan_licenses(documents: DataFrame, phrases: Mapping[str, str] = PHRASES,
     notices of all of them.
     """
     spark = documents.sparkSession
-    text = F.coalesce(F.col("text"), F.lit(""))
+    text = F.col("text")
     # Splitting is several times faster than counting words with regexp_count.
     count_words = lambda column: F.size(F.array_remove(F.split(column, _GAP + "+"), "")).cast("long")
-    bounded = lambda some: f"(?is)(?<!{_LETTER})(?:{some})(?!{_LETTER})"
+    bounded = lambda some: f"(?s)(?<!{_LETTER})(?:{some})(?!{_LETTER})"
     spelled = {p: f"{_GAP}+".join(p.split()) for p in phrases}
     any_phrase = "|".join(spelled.values())
 
@@ -82,14 +82,15 @@ def scan_licenses(documents: DataFrame, phrases: Mapping[str, str] = PHRASES,
     lines = F.split(text, "\n")
     known = F.array(*[F.lit(w) for w in vocabulary]) if vocabulary else F.array().cast("array<string>")
     parts = F.filter(F.transform(lines, lambda line: F.array_intersect(known, _words(line))), lambda a: F.size(a) > 0)
-    source = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    source = documents.select(F.col(id_column).alias("id"),
+                              F.translate(F.coalesce(F.col(text_column), F.lit("")), _UPPER, _UPPER.lower()).alias("text"))
     measured = source.select(
         "id", count_words(text).alias("n_words"),
         F.regexp_count(text, F.lit(bounded(any_phrase))).cast("long").alias("n_base"),
         parts.alias("lines"), F.when(text.rlike(bounded(any_phrase)), text).alias("text"))
     found = F.col("n_base") > 0
     before_first = F.substring(F.col("text"), F.lit(1), F.regexp_instr("text", F.lit(bounded(any_phrase))) - 1)
-    before_last = F.regexp_extract("text", "(?is)^(.*)" + bounded(any_phrase), 1)
+    before_last = F.regexp_extract("text", "(?s)^(.*)" + bounded(any_phrase), 1)
     base = F.array_compact(F.array(*[F.when(F.col("text").rlike(bounded(s)), F.lit(phrases[p]))
                                      for p, s in spelled.items()]))
     measured = measured.select(

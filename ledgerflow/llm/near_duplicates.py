@@ -40,7 +40,7 @@ TOKENS = 128
 # A leaf holds at most this many points and this many shingles.
 LEAF_POINTS = 200
 LEAF_SHINGLES = 4_000_000
-# Size of the bitmap that keeps texts without a promising partner out of a shuffle.
+# Size of the bitmap that keeps rows that a join drops out of its shuffle.
 FILTER_BITS = 1 << 25
 # Branching steps added per pass over the large nodes; then they are cut.
 STEPS = (2, 2, 4, 8, 16)
@@ -99,7 +99,8 @@ def _leaves(points: DataFrame) -> DataFrame:
         if now.isEmpty():
             return found
         if steps is not None:
-            now = (now.select("id", "n_shingles", "tree", "node").join(points.select("id", "tokens"), "id")
+            tokens = points.where(_member_filter(now)).select("id", "tokens")
+            now = (now.select("id", "n_shingles", "tree", "node").join(tokens, "id")
                    .select("id", "n_shingles", "tree", _branch(F.col("node"), F.col("tokens"), steps).alias("node")))
     parts = F.greatest(F.ceil(F.col("points") / (LEAF_POINTS - 1)),
                        F.ceil(2 * F.col("weight") / LEAF_SHINGLES)).cast("int")
@@ -244,7 +245,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     leaves = _leaves(points).checkpoint()
     per_tree = [F.coalesce(F.max(F.when(F.col("tree") == t, F.col("node"))), F.lit(0)) for t in range(TREES)]
     met = leaves.where("tree >= 0").groupBy("id").agg(F.array(*per_tree).alias("nodes"))
-    rows = (met.join(points.select("id", "tokens"), "id")
+    rows = (met.join(points.where(_member_filter(leaves)).select("id", "tokens"), "id")
             .select("id", "tokens", "nodes", F.posexplode("nodes").alias("tree", "node")).where("node <> 0"))
     promising = (rows.repartition("node").sortWithinPartitions("node")
                  .mapInArrow(_promising(threshold), "id long, node long")

@@ -26,6 +26,7 @@ from html.parser import HTMLParser
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small "
@@ -314,7 +315,7 @@ def learn_templates(pages: DataFrame) -> DataFrame:
             .mapInArrow(_merge, schema)).checkpoint()
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def _main_text(html: pa.Array, template: pa.Array) -> pa.Array:
     read: dict[str | None, list | None] = {None: None}
     out = []
