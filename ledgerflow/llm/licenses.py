@@ -78,6 +78,14 @@ def scan_licenses(documents: DataFrame, phrases: Mapping[str, str] = PHRASES,
     spelled = {p: f"{_GAP}+".join(p.split()) for p in phrases}
     any_phrase = "|".join(spelled.values())
 
+    # Plain substring tests spare most texts the much slower pattern.
+    possible = F.lit(False)
+    for phrase in phrases:
+        words = F.lit(True)
+        for word in phrase.split():
+            words &= F.contains(text, F.lit(word))
+        possible |= words
+
     vocabulary = sorted({w for t in templates for w in _plain_words(t)})
     lines = F.split(text, "\n")
     known = F.array(*[F.lit(w) for w in vocabulary]) if vocabulary else F.array().cast("array<string>")
@@ -86,8 +94,8 @@ def scan_licenses(documents: DataFrame, phrases: Mapping[str, str] = PHRASES,
                               F.translate(F.coalesce(F.col(text_column), F.lit("")), _UPPER, _UPPER.lower()).alias("text"))
     measured = source.select(
         "id", count_words(text).alias("n_words"),
-        F.regexp_count(text, F.lit(bounded(any_phrase))).cast("long").alias("n_base"),
-        parts.alias("lines"), F.when(text.rlike(bounded(any_phrase)), text).alias("text"))
+        F.when(possible, F.regexp_count(text, F.lit(bounded(any_phrase)))).otherwise(0).cast("long").alias("n_base"),
+        parts.alias("lines"), F.when(possible, text).alias("text"))
     found = F.col("n_base") > 0
     before_first = F.substring(F.col("text"), F.lit(1), F.regexp_instr("text", F.lit(bounded(any_phrase))) - 1)
     before_last = F.regexp_extract("text", "(?s)^(.*)" + bounded(any_phrase), 1)
