@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 
 CONTAINMENT = 0.8
 
-_GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_LETTER = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"
+_GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
+_LETTER = _GAP.replace("[", "[^", 1)
 
 PHRASES = {
     "gnu general public license": "gpl",
@@ -50,9 +49,12 @@ TEMPLATES = {
 }
 
 
-def _words(text):
-    """Distinct words of a lower-cased text column."""
-    return F.array_distinct(F.split(text, _GAP + "+"))
+def _word_list(text):
+    return F.split(text, _GAP + "+")
+
+
+def _count(words):
+    return F.size(F.array_remove(words, ""))
 
 
 def scan_licenses(documents: DataFrame, phrases: Mapping[str, str] = PHRASES,
@@ -67,44 +69,49 @@ def scan_licenses(documents: DataFrame, phrases: Mapping[str, str] = PHRASES,
     and notices; both distinct, sorted and joined by commas) and ``score``: 1
     with a phrase, else the largest share of a matching template.
 
-    A null text is empty. Rows that repeat an id are reported each, with the
+    A null text is empty, and A-Z are lower-cased. Rows that repeat an id are reported each, with the
     notices of all of them.
     """
     spark = documents.sparkSession
-    text = F.col("text")
-    # Splitting is several times faster than counting words with regexp_count.
-    count_words = lambda column: F.size(F.array_remove(F.split(column, _GAP + "+"), "")).cast("long")
-    bounded = lambda some: f"(?s)(?<!{_LETTER})(?:{some})(?!{_LETTER})"
+    text, low = F.col("text"), F.col("low")
+    # A match is the empty string before a phrase, so places may overlap.
+    place_of = lambda some: f"(?i)(?<!{_LETTER})(?=(?:{some})(?!{_LETTER}))"
     spelled = {p: f"{_GAP}+".join(p.split()) for p in phrases}
-    any_phrase = "|".join(spelled.values())
+    any_phrase = place_of("|".join(spelled.values()) or "(?!)")
 
     # Plain substring tests spare most texts the much slower pattern.
     possible = F.lit(False)
     for phrase in phrases:
         words = F.lit(True)
         for word in phrase.split():
-            words &= F.contains(text, F.lit(word))
+            words &= F.contains(low, F.lit(word))
         possible |= words
 
+    # Every line is cut into words once, for their number and for those known from templates.
     vocabulary = sorted({w for t in templates for w in _plain_words(t)})
-    lines = F.split(text, "\n")
     known = F.array(*[F.lit(w) for w in vocabulary]) if vocabulary else F.array().cast("array<string>")
-    parts = F.filter(F.transform(lines, lambda line: F.array_intersect(known, _words(line))), lambda a: F.size(a) > 0)
-    source = documents.select(F.col(id_column).alias("id"),
-                              F.translate(F.coalesce(F.col(text_column), F.lit("")), _UPPER, _UPPER.lower()).alias("text"))
-    measured = source.select(
-        "id", count_words(text).alias("n_words"),
-        F.when(possible, F.regexp_count(text, F.lit(bounded(any_phrase)))).otherwise(0).cast("long").alias("n_base"),
-        parts.alias("lines"), F.when(possible, text).alias("text"))
+    lines = F.transform(F.transform(F.split(low, "\n"), _word_list),
+                        lambda words: F.struct(_count(words).alias("n"), F.array_intersect(known, words).alias("known")))
+    source = documents.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    read = (source.withColumn("low", F.lower("text"))
+            .select("id", F.when(possible, text).alias("text"), lines.alias("lines")))
+    none = F.array().cast("array<string>")
+    places = [F.regexp_count(text, F.lit(place_of(s))) for s in spelled.values()]
+    measured = read.select(
+        "id", "text", F.aggregate("lines", F.lit(0).cast("long"), lambda n, line: n + line.n).alias("n_words"),
+        F.filter("lines.known", lambda words: F.size(words) > 0).alias("lines"),
+        F.when(text.isNotNull(), F.array(*places)).otherwise(F.array().cast("array<int>")).alias("places"))
+    total = F.aggregate("places", F.lit(0).cast("long"), lambda n, more: n + more)
     found = F.col("n_base") > 0
-    before_first = F.substring(F.col("text"), F.lit(1), F.regexp_instr("text", F.lit(bounded(any_phrase))) - 1)
-    before_last = F.regexp_extract("text", "(?s)^(.*)" + bounded(any_phrase), 1)
-    base = F.array_compact(F.array(*[F.when(F.col("text").rlike(bounded(s)), F.lit(phrases[p]))
-                                     for p, s in spelled.items()]))
-    measured = measured.select(
-        "id", "n_words", "n_base", "lines", F.when(found, count_words(before_first)).alias("first_word"),
-        F.when(found, count_words(before_last)).alias("last_word"),
-        F.when(found, base).otherwise(F.array().cast("array<string>")).alias("base")).checkpoint()
+    before_first = F.substring(text, F.lit(1), F.regexp_instr(text, F.lit(any_phrase)) - 1)
+    before_last = F.regexp_extract(text, "(?s)^(.*)" + any_phrase, 1)
+    labels = F.array(*[F.lit(phrases[p]) for p in spelled]) if spelled else none
+    base = F.transform(F.filter(F.arrays_zip(labels.alias("label"), F.col("places").alias("n")), lambda x: x.n > 0),
+                       lambda x: x.label)
+    measured = measured.withColumn("n_base", total).select(
+        "id", "n_words", "n_base", "lines", F.when(found, _count(_word_list(before_first)).cast("long")).alias("first_word"),
+        F.when(found, _count(_word_list(before_last)).cast("long")).alias("last_word"),
+        F.when(found, base).otherwise(none).alias("base")).checkpoint()
 
     # Template words by their frequency over all lines: one row per word of the templates.
     held = measured.select("id", F.explode("lines").alias("words"))
