@@ -125,10 +125,11 @@ def scan_licenses(documents: DataFrame, phrases: Mapping[str, str] = PHRASES,
     prefixes = spark.createDataFrame(rows, "word string, place int, template array<string>, least int, label string")
     shortest = min((r[3] for r in rows), default=1)
 
+    # The prefixes are no more than the words of the templates, so they may be broadcast.
     # Intersecting with the ordered vocabulary sorts a line's words by frequency.
     ordered = F.array(*[F.lit(w) for w in order]) if order else known
     sorted_lines = held.where(F.size("words") >= shortest).select("id", F.array_intersect(ordered, "words").alias("words"))
-    pairs = (sorted_lines.select("id", "words", F.posexplode("words").alias("at", "word")).join(prefixes, "word")
+    pairs = (sorted_lines.select("id", "words", F.posexplode("words").alias("at", "word")).join(F.broadcast(prefixes), "word")
              .where((F.size("words") >= F.col("least"))
                     & (F.least(F.size("template") - F.col("place"), F.size("words") - F.col("at")) >= F.col("least"))))
     shared = F.size(F.array_intersect("template", "words"))

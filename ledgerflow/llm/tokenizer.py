@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+from functools import lru_cache
 
 import numpy as np
 import tiktoken
@@ -34,10 +35,16 @@ class TextEncoder:
         self.coder = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=known, special_tokens={})
 
     def __reduce__(self) -> tuple:
-        return TextEncoder, (self.ranks,)
+        return _encoder, (self.ranks,)
 
     def encode(self, text: str | None) -> np.ndarray:
         return np.array(self.coder.encode_ordinary(text or ""), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         return self.coder.decode_bytes(ids.tolist()).decode("utf-8", "replace")
+
+
+@lru_cache(maxsize=1)
+def _encoder(ranks: bytes) -> TextEncoder:
+    # A worker builds the coder once, however many broadcasts bring it the same vocabulary.
+    return TextEncoder(ranks)
