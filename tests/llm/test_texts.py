@@ -58,6 +58,15 @@ def test_tiles_do_not_overlap():
     assert greedy_tiles(a[:4], a, 4) == []
 
 
+def test_license_phrases_that_overlap_or_are_missing(spark):
+    table = spark.createDataFrame([(1, "Open source\nlicense"), (2, "")], "doc_id long, text string")
+    columns = ("n_words", "n_base", "first_word", "last_word", "base_labels")
+    both = scan_licenses(table, {"open source": "a", "source license": "b"}).select("doc_id", *columns).collect()
+    assert {tuple(r) for r in both} == {(1, 3, 2, 0, 1, "a,b"), (2, 0, 0, None, None, "")}
+    none = scan_licenses(table, {}).select("doc_id", *columns).collect()
+    assert {tuple(r) for r in none} == {(1, 3, 0, None, None, ""), (2, 0, 0, None, None, "")}
+
+
 def test_license_places(spark):
     rows = [(1, "MIT License; mit\nlicense. Mit licenses"), (2, "All rights reserved."), (3, None), (4, "summit license cc-by")]
     got = {r.doc_id: tuple(r)[1:] for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
