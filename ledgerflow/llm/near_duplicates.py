@@ -1,4 +1,4 @@
-"""Near-duplicate documents by a chosen-path set similarity join.
+"""Near-duplicate documents by an exact set similarity join.
 
 Two documents are linked when the Jaccard similarity of their word-shingle
 sets reaches a threshold; linked documents form groups.
@@ -16,10 +16,13 @@ sets reaches a threshold; linked documents form groups.
    several trees is compared in the first.
 4. Confirmed links are passed on as one star per leaf, never as all pairs, and
    merged into groups.
+5. The trees join most of each group cheaply, but may miss a pair. The rest is
+   found by a prefix filter: with the shingles of all sets in one order, rarest
+   first, two sets that reach the threshold share one of the first few. Points
+   that share one and are in different groups by now are compared in full.
 
-With 8 trees a pair at the threshold misses every shared leaf with a chance
-below 0.001 unless it lies among very many similar documents, where it is
-linked through its nearest neighbours. Links that are reported are exact.
+The last step makes the groups complete, whatever the trees missed: neither the
+length of the texts nor the number of similar ones changes the result.
 """
 
 from __future__ import annotations
@@ -40,6 +43,8 @@ TOKENS = 128
 # A leaf holds at most this many points and this many shingles.
 LEAF_POINTS = 200
 LEAF_SHINGLES = 4_000_000
+# Counters for the frequency of shingles; those that share one only blur the order.
+COUNTERS = 1 << 18
 # Size of the bitmap that keeps rows that a join drops out of its shuffle.
 FILTER_BITS = 1 << 25
 # Branching steps added per pass over the large nodes; then they are cut.
@@ -200,16 +205,79 @@ def _links(threshold: int):
     return run
 
 
-def _member_filter(ids: DataFrame):
+def _frequencies(texts: DataFrame, size: int) -> np.ndarray:
+    """How often the shingles of each counter occur in all texts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                sets = list(shingle_sets(batch.column(0).slice(at, 500), size))
+                np.add.at(total, np.concatenate(sets) % np.uint64(COUNTERS), 1)
+        used = np.flatnonzero(total)
+        yield pa.record_batch([pa.array(used, pa.int64()), pa.array(total[used])], ["counter", "n"])
+
+    rows = texts.select("text").mapInArrow(run, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(COUNTERS, np.int64)
+    total[rows["counter"].to_numpy()] = rows["n"].to_numpy()
+    return total
+
+
+def _prefixes(size: int, threshold: int, shared):
+    """The first shingles of each set, rarest first: a set that reaches the threshold with it holds one of them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequency = shared.value
+        for whole in batches:
+            for at in range(0, whole.num_rows, 500):
+                batch = whole.slice(at, 500)
+                n, first = [], []
+                for found in shingle_sets(batch.column("text"), size):
+                    order = np.lexsort((found, frequency[found % np.uint64(COUNTERS)]))
+                    n.append(len(found))
+                    first.append(found[order[:len(found) + 1 - -(-threshold * len(found) // 100)]].view(np.int64))
+                yield pa.record_batch([batch.column("id"), pa.array(n, pa.int64()), pa.array(first, pa.list_(pa.int64()))],
+                                      ["id", "n", "first"])
+
+    return run
+
+
+def _unmet(texts: DataFrame, points: DataFrame, size: int, threshold: int) -> DataFrame:
+    """Pairs (a, b) of points of different components that may reach the threshold; none that does is left out."""
+    shared = texts.sparkSession.sparkContext.broadcast(_frequencies(texts, size))
+    first = texts.mapInArrow(_prefixes(size, threshold, shared), "id long, n long, first array<long>")
+    first = first.where("n > 0").join(points.select("id", "component").distinct(), "id").checkpoint()
+    held = first.select("id", "n", "component", F.posexplode("first").alias("at", "shingle"))
+    across = (held.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+              .where("low <> high").select("shingle"))
+    held = held.where(_member_filter(across, "shingle"))
+    a, b = held.alias("a"), held.alias("b")
+    # What both sets still hold from the shared shingle on bounds their intersection.
+    left = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at"))
+    return (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.id") < F.col("b.id"))
+                   & (F.col("a.component") != F.col("b.component"))
+                   & ((100 + threshold) * left >= threshold * (F.col("a.n") + F.col("b.n"))))
+            .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct().checkpoint())
+
+
+def _compared(texts: DataFrame, leaves: DataFrame, size: int, threshold: int) -> DataFrame:
+    """Links (a, b) between the points of each leaf; ``leaves`` has id and node."""
+    wanted = leaves.groupBy("id").agg(F.collect_set("node").alias("leaves")).checkpoint()
+    sets = texts.where(_member_filter(wanted)).join(wanted, "id").mapInArrow(
+        _with_sets(size), "id long, leaves array<long>, shingles binary")
+    return (sets.select("id", "shingles", F.explode("leaves").alias("node"))
+            .repartition("node").sortWithinPartitions("node")
+            .mapInArrow(_links(threshold), "a long, b long"))
+
+
+def _member_filter(ids: DataFrame, column: str = "id"):
     """Condition on a column of ids that holds for all of ``ids`` and, while they are few, for few others.
 
     The filter is a bitmap of fixed size, so it may be broadcast whatever the number of ids.
     """
-    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    place = F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
     bits = ids.select(F.floor(place / 64).cast("int").alias("word"), F.lit(1).cast("long").alias("one"), (place % 64).cast("int").alias("bit"))
-    bits = bits.groupBy("word").agg(F.bit_or(F.call_function("shiftleft", "one", "bit")).alias("bits")).toPandas()
+    bits = bits.groupBy("word").agg(F.bit_or(F.call_function("shiftleft", "one", "bit")).alias("bits")).toArrow()
     words = np.zeros(FILTER_BITS // 64, np.int64)
-    words[bits.word.to_numpy(np.int64)] = bits.bits.to_numpy(np.int64)
+    words[bits["word"].to_numpy()] = bits["bits"].to_numpy()
     shared = ids.sparkSession.sparkContext.broadcast(words.view(np.uint64))
 
     @F.arrow_udf("boolean")
@@ -251,14 +319,13 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
                  .mapInArrow(_promising(threshold), "id long, node long")
                  .unionByName(leaves.where("tree < 0").select("id", "node")))
 
-    wanted = promising.groupBy("id").agg(F.collect_set("node").alias("leaves")).checkpoint()
-    sets = texts.where(_member_filter(wanted)).join(wanted, "id").mapInArrow(
-        _with_sets(shingle_words), "id long, leaves array<long>, shingles binary")
-    links = (sets.select("id", "shingles", F.explode("leaves").alias("node"))
-             .repartition("node").sortWithinPartitions("node")
-             .mapInArrow(_links(threshold), "a long, b long"))
-
-    merged = connected_components(links)
+    merged = connected_components(_compared(texts, promising, shingle_words, threshold))
+    joined = points.join(merged, F.col("id") == F.col("node"), "left").select(
+        "id", F.coalesce("component", "id").alias("component"))
+    unmet = _unmet(texts, joined, shingle_words, threshold)
+    pairs = unmet.select(F.explode(F.array("a", "b")).alias("id"), F.xxhash64("a", "b").alias("node"))
+    more = _compared(texts, pairs, shingle_words, threshold)
+    merged = connected_components(merged.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
     groups_ = points.join(merged, F.col("id") == F.col("node"), "left").select(
         "n_shingles", "set_a", "set_b", F.coalesce("component", "id").alias("component"))
     component = F.coalesce("component", "id")

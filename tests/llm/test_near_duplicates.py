@@ -47,6 +47,22 @@ def test_groups_equal_all_pairs(spark, size, threshold):
     assert got == _expected(rows, size, threshold)
 
 
+def test_isolated_pairs_among_texts_with_a_common_passage(spark):
+    rng = random.Random(11)
+    passage = " ".join(f"p{i}" for i in range(150))
+    rows, pairs = [], {}
+    for i in range(4000):
+        own = [f"w{rng.randrange(10 ** 6)}" for _ in range(50)]
+        rows.append((i, f"{passage} {' '.join(own)}"))
+        if i % 40 == 0:
+            # 30 new words at the end of 200 leave a similarity of 0.74, 20 leave 0.82.
+            own[-20 if i % 80 else -30:] = [f"v{rng.randrange(10 ** 6)}" for _ in range(20 if i % 80 else 30)]
+            rows.append((10_000 + i, f"{passage} {' '.join(own)}"))
+            pairs[10_000 + i] = i if i % 80 else 10_000 + i
+    got = {r.doc_id: r.component_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: pairs.get(i, i) for i, _ in rows}
+
+
 def test_many_copies_repeated_ids_and_empty_table(spark):
     rows = [(i, "the same five words again here") for i in range(500)] + [(3, "the same five words again here"), (None, "x")]
     table = spark.createDataFrame(rows, "doc_id long, text string")
