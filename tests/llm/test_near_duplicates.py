@@ -63,6 +63,17 @@ def test_isolated_pairs_among_texts_with_a_common_passage(spark):
     assert got == {i: pairs.get(i, i) for i, _ in rows}
 
 
+def test_long_texts_are_compared_however_few_they_are(spark, monkeypatch):
+    # Each pair is more than a leaf takes, as two books would be.
+    monkeypatch.setattr("ledgerflow.llm.near_duplicates.LEAF_SHINGLES", 300)
+    rows = []
+    for i in range(60):
+        words = [f"t{i}w{j}" for j in range(204)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[:-20] + [f"t{i}v{j}" for j in range(20)]))]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i // 2 * 2 for i in range(120)}
+
+
 def test_many_copies_repeated_ids_and_empty_table(spark):
     rows = [(i, "the same five words again here") for i in range(500)] + [(3, "the same five words again here"), (None, "x")]
     table = spark.createDataFrame(rows, "doc_id long, text string")
