@@ -1,10 +1,12 @@
 """Find licence phrases and licence notices in texts, with SQL functions only.
 
 Phrases are counted wherever their words stand next to each other. Notices are
-found by an exact set-similarity join between the lines of all texts and a
-table of templates: a line matches when it contains a given share of a
-template's distinct words. Words are put in the order of their frequency over
-all lines, rarest first. A line can only match a template if it holds one of
+found by an exact set-similarity join between blocks of all texts and a table
+of templates: a block matches when it contains a given share of a template's
+distinct words. Blocks are runs of words across line breaks, sized by the
+template and overlapping by half, so a notice lies in one however it is wrapped,
+and words scattered over a long text do not make one. Words are put in the order
+of their frequency over all blocks, rarest first. A block can only match a template if it holds one of
 the template's first few words (prefix filter), has enough template words at
 all (length filter), and has enough of them left after the first one that both
 share (positional filter); only such pairs are compared in full.
@@ -87,19 +89,30 @@ def scan_licenses(documents: DataFrame, phrases: Mapping[str, str] = PHRASES,
             words &= F.contains(low, F.lit(word))
         possible |= words
 
-    # Every line is cut into words once, for their number and for those known from templates.
+    # Templates of up to ``span`` words are sought in blocks of twice as many, one starting every ``span`` words.
+    spans: dict[int, list[str]] = {}
+    for wording in templates:
+        if _plain_words(wording):
+            spans.setdefault(1 << (len(_plain_words(wording)) - 1).bit_length(), []).append(wording)
+
+    def blocks(span: int, wordings: list[str]):
+        known = F.array(*[F.lit(w) for w in sorted({w for t in wordings for w in _plain_words(t)})])
+        shortest = min(_least(t, containment) for t in wordings)
+        starts = F.sequence(F.lit(0), F.greatest(F.lit(0), F.ceil(F.size("words") / span).cast("int") - 2))
+        every = F.transform(starts, lambda i: F.struct(
+            F.lit(span).alias("span"), F.array_intersect(known, F.slice("words", i * span + 1, 2 * span)).alias("known")))
+        return F.filter(every, lambda block: F.size(block.known) >= shortest)
+
     vocabulary = sorted({w for t in templates for w in _plain_words(t)})
-    known = F.array(*[F.lit(w) for w in vocabulary]) if vocabulary else F.array().cast("array<string>")
-    lines = F.transform(F.transform(F.split(low, "\n"), _word_list),
-                        lambda words: F.struct(_count(words).alias("n"), F.array_intersect(known, words).alias("known")))
     source = documents.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     read = (source.withColumn("low", F.lower("text"))
-            .select("id", F.when(possible, text).alias("text"), lines.alias("lines")))
+            .select("id", F.when(possible, text).alias("text"), F.array_remove(_word_list(low), "").alias("words")))
     none = F.array().cast("array<string>")
+    no_blocks = F.array().cast("array<struct<span: int, known: array<string>>>")
     places = [F.regexp_count(text, F.lit(place_of(s))) for s in spelled.values()]
     measured = read.select(
-        "id", "text", F.aggregate("lines", F.lit(0).cast("long"), lambda n, line: n + line.n).alias("n_words"),
-        F.filter("lines.known", lambda words: F.size(words) > 0).alias("lines"),
+        "id", "text", F.size("words").cast("long").alias("n_words"),
+        F.concat(no_blocks, *[blocks(*s) for s in spans.items()]).alias("blocks"),
         F.when(text.isNotNull(), F.array(*places)).otherwise(F.array().cast("array<int>")).alias("places"))
     total = F.aggregate("places", F.lit(0).cast("long"), lambda n, more: n + more)
     found = F.col("n_base") > 0
@@ -109,27 +122,29 @@ def scan_licenses(documents: DataFrame, phrases: Mapping[str, str] = PHRASES,
     base = F.transform(F.filter(F.arrays_zip(labels.alias("label"), F.col("places").alias("n")), lambda x: x.n > 0),
                        lambda x: x.label)
     measured = measured.withColumn("n_base", total).select(
-        "id", "n_words", "n_base", "lines", F.when(found, _count(_word_list(before_first)).cast("long")).alias("first_word"),
+        "id", "n_words", "n_base", "blocks", F.when(found, _count(_word_list(before_first)).cast("long")).alias("first_word"),
         F.when(found, _count(_word_list(before_last)).cast("long")).alias("last_word"),
         F.when(found, base).otherwise(none).alias("base")).checkpoint()
 
-    # Template words by their frequency over all lines: one row per word of the templates.
-    held = measured.select("id", F.explode("lines").alias("words"))
+    # Template words by their frequency over all blocks: one row per word of the templates.
+    held = measured.select("id", F.explode("blocks").alias("b")).select("id", "b.span", F.col("b.known").alias("words"))
     frequency = {r.word: r["count"] for r in held.select(F.explode("words").alias("word")).groupBy("word").count().collect()}
     order = sorted(vocabulary, key=lambda w: (frequency.get(w, 0), w))
     rows = []
-    for wording, label in templates.items():
-        words = [w for w in order if w in _plain_words(wording)]
-        least = ceil(containment * len(words) - 1e-9)
-        rows += [(word, place, words, least, label) for place, word in enumerate(words[:len(words) - least + 1])]
-    prefixes = spark.createDataFrame(rows, "word string, place int, template array<string>, least int, label string")
-    shortest = min((r[3] for r in rows), default=1)
+    for span, wordings in spans.items():
+        for wording in wordings:
+            words = [w for w in order if w in _plain_words(wording)]
+            least = _least(wording, containment)
+            rows += [(span, word, place, words, least, templates[wording])
+                     for place, word in enumerate(words[:len(words) - least + 1])]
+    prefixes = spark.createDataFrame(rows, "span int, word string, place int, template array<string>, least int, label string")
 
     # The prefixes are no more than the words of the templates, so they may be broadcast.
-    # Intersecting with the ordered vocabulary sorts a line's words by frequency.
-    ordered = F.array(*[F.lit(w) for w in order]) if order else known
-    sorted_lines = held.where(F.size("words") >= shortest).select("id", F.array_intersect(ordered, "words").alias("words"))
-    pairs = (sorted_lines.select("id", "words", F.posexplode("words").alias("at", "word")).join(F.broadcast(prefixes), "word")
+    # Intersecting with the ordered vocabulary sorts a block's words by frequency.
+    ordered = F.array(*[F.lit(w) for w in order]) if order else none
+    sorted_blocks = held.select("id", "span", F.array_intersect(ordered, "words").alias("words"))
+    pairs = (sorted_blocks.select("id", "span", "words", F.posexplode("words").alias("at", "word"))
+             .join(F.broadcast(prefixes), ["span", "word"])
              .where((F.size("words") >= F.col("least"))
                     & (F.least(F.size("template") - F.col("place"), F.size("words") - F.col("at")) >= F.col("least"))))
     shared = F.size(F.array_intersect("template", "words"))
@@ -146,5 +161,10 @@ def scan_licenses(documents: DataFrame, phrases: Mapping[str, str] = PHRASES,
         F.when(found, 1.0).otherwise(F.coalesce("share", F.lit(0.0))).alias("score"))
 
 
+def _least(wording: str, containment: float) -> int:
+    """How many distinct words of a template a block must hold."""
+    return ceil(containment * len(set(_plain_words(wording))) - 1e-9)
+
+
 def _plain_words(text: str) -> list[str]:
     return "".join(c if c.isalnum() or ord(c) > 127 else " " for c in text).lower().split()

@@ -74,6 +74,17 @@ def test_license_places(spark):
                    3: (0, 0, None, None, "", "", 0.0), 4: (4, 1, 2, 2, "cc-by", "cc-by", 1.0)}
 
 
+def test_wrapped_notices_and_scattered_words(spark):
+    # Made-up texts around the usual wording of two notices.
+    wrapped = ("# Redistribution and use in source and binary\n# forms, with or without modification, are\n"
+               "# permitted provided that the following\n# conditions are met")
+    filler = " other" * 50
+    rows = [(1, f"intro{filler}\n{wrapped}\n{filler}"), (2, f"all{filler} rights{filler} reserved{filler}"),
+            (3, f"{filler} All rights\nreserved{filler}")]
+    got = {r.doc_id: (r.labels, r.score) for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: ("bsd", 1.0), 2: ("", 0.0), 3: ("all-rights-reserved", 1.0)}
+
+
 def test_packing_round_trip(spark, coder, sf0001):
     table = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text")
     table = table.unionByName(spark.createDataFrame([(-1, None), (-2, ""), (-3, "a  b\n" * 3000)], table.schema))
