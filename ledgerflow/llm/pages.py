@@ -41,6 +41,11 @@ SKIPPED_NAMES = re.compile(
     r"side-?bar|aside|widgets?|cookies?|consent|gdpr|notices?|notification|alert|popup|modal|overlay|newsletter|"
     r"subscribe|subscription|signup|login|search|share|sharing|social|related|recommended|comments?|replies|respond|"
     r"disqus|pagination|pager|copyright|legal|hidden)(?:$|[\s_-])", re.IGNORECASE)
+# Class names and ids of parts whose articles are comments or teasers, not the page's own.
+OTHER_ARTICLES = re.compile(r"(?:^|\s)(?:ads?|advert\w*|sponsor\w*|promo\w*|side-?bar|widgets?|related|recommended|"
+                            r"comments?|replies|respond|disqus)(?:$|[\s_-])")
+# Elements that may stand in a head; any other ends it.
+IN_HEAD = frozenset("head title base link meta style script noscript template".split())
 # Elements closed by the start of another: those that a new one of the kind ends.
 ENDS = {"p": frozenset(["p"]), "li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]),
         "tr": frozenset(["tr", "td", "th"]), "td": frozenset(["td", "th"]), "th": frozenset(["td", "th"]),
@@ -57,14 +62,16 @@ HOSTS = 2000
 
 
 class Node:
-    __slots__ = ("label", "skipped", "tag", "parts")
+    __slots__ = ("label", "names", "skipped", "by_name", "tag", "parts")
 
     def __init__(self, tag: str, attributes: dict[str, str | None]):
         names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".strip()
-        self.tag, self.label = tag, f"{tag}.{names.lower()}" if names else tag
+        self.tag, self.names, self.label = tag, names.lower(), f"{tag}.{names.lower()}" if names else tag
         self.skipped = (tag in SKIPPED or "hidden" in attributes or attributes.get("aria-hidden") == "true"
-                        or (attributes.get("role") or "").lower() in SKIPPED_ROLES
-                        or tag not in ("html", "body", "article", "main") and bool(SKIPPED_NAMES.search(names)))
+                        or (attributes.get("role") or "").lower() in SKIPPED_ROLES)
+        self.by_name = (not self.skipped and tag not in ("html", "body", "article", "main")
+                        and bool(SKIPPED_NAMES.search(names)))
+        self.skipped |= self.by_name
         self.parts: list[Node | str] = []
 
 
@@ -75,6 +82,8 @@ class _Builder(HTMLParser):
         self.open = [self.root]
 
     def handle_starttag(self, tag: str, attributes: list) -> None:
+        if tag not in IN_HEAD and tag != "html":
+            self._end_head()
         if tag in ("html", "body"):
             return
         ended = ENDS.get(tag)
@@ -89,9 +98,18 @@ class _Builder(HTMLParser):
                     break
         node = Node(tag, dict(attributes))
         self.open[-1].parts.append(node)
+        if tag in ("article", "main") and not any(OTHER_ARTICLES.search(n.names) for n in self.open):
+            # What holds the page's article is shown, whatever its name.
+            for around in self.open:
+                around.skipped &= not around.by_name
         if tag not in VOID and len(self.open) < DEPTH:
             self.open.append(node)
 
+    def _end_head(self) -> None:
+        # The end tag of a head may be omitted.
+        if len(self.open) > 1 and self.open[1].tag == "head" and not any(n.tag in ("title", "template") for n in self.open):
+            del self.open[1:]
+
     def handle_startendtag(self, tag: str, attributes: list) -> None:
         self.handle_starttag(tag, attributes)
 
@@ -105,6 +123,8 @@ class _Builder(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip():
+            self._end_head()
         self.open[-1].parts.append(data)
 
 

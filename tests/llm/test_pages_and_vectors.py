@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.neighbours import nearest_neighbours
-from ledgerflow.llm.pages import extract_main_text
+from ledgerflow.llm.pages import extract_main_text, main_text
 
 
 def test_template_parts_are_dropped(spark):
@@ -19,6 +19,16 @@ def test_template_parts_are_dropped(spark):
     assert got[20] == ("One", 3) and got[21] == ("", 0) and got[22] == ("", 0)
 
 
+def test_omitted_head_end_and_named_wrappers():
+    head = "<html><head><title>T</title><meta charset=utf-8><script>x</script>"
+    assert main_text(f"{head}<body><p>Text", None) == "Text"
+    assert main_text(f"{head}<div>Text</div>", None) == "Text"
+    assert main_text(f"{head}Text", None) == "Text"
+    page = ('<div class="content has-sidebar"><article>Story</article><div class=sidebar>Links</div></div>'
+            "<div class=comments><article>Nice</article></div>")
+    assert main_text(page, None) == "Story"
+
+
 def test_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(1500, 16))
