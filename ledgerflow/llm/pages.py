@@ -185,7 +185,8 @@ def page_template(block: tuple[str, list]) -> list:
             if known is None:
                 children[own[0]] = own
             else:
-                known[2] = _digest(known[2] + own[2])
+                # Merging keeps one text of each child, so the digest covers those of the repeated node.
+                known[2] = _digest(known[2] + own[2] + (json.dumps(own[4]) if own[4] else ""))
                 known[4] = align(known, own)[4]
                 for child in known[4]:
                     child[1] = child[3] = 1
@@ -251,12 +252,23 @@ def _constant(node: list) -> bool:
     return node[1] >= PAGES and node[3] >= (2 * CONSTANT - 1) * node[1]
 
 
+def _same(own: list, known: list) -> bool:
+    """Whether a page has the template's most frequent text in a node and all below it."""
+    if own[2] != known[2]:
+        return False
+    pairs = _match(own[4], known[4])[1]
+    return len(pairs) == len(own[4]) and all(_same(own[4][i], known[4][j]) for i, j in pairs)
+
+
 def extract(block: tuple[str, list], template: list | None) -> list[str]:
-    """Texts of a page in order, without what the template marks as constant beside varying parts."""
+    """Texts of a page in order, without those that are the template's constant text beside varying parts."""
     pairs: dict[str, list] = {}
+    differ: set[int] = set()
     if template is not None:
         own = page_template(block)
-        pairs = {own[4][i][0]: template[4][j] for i, j in _match(own[4], template[4])[1]}
+        matched = _match(own[4], template[4])[1]
+        pairs = {own[4][i][0]: template[4][j] for i, j in matched}
+        differ = {id(template[4][j]) for i, j in matched if not _same(own[4][i], template[4][j])}
     varying = {id(c) for c in pairs.values() if _varies(c)}
     out = []
     for part in block[1]:
@@ -264,7 +276,7 @@ def extract(block: tuple[str, list], template: list | None) -> list[str]:
             out.append(part)
             continue
         known = pairs.get(part[0])
-        if known is None or id(known) in varying or not varying:
+        if known is None or id(known) in varying or id(known) in differ or not varying:
             out += extract(part, known)
     return out
 
@@ -283,18 +295,11 @@ def main_text(html: str | None, template: list | None) -> str:
     page = shown(parse(html))
     declared = _articles(page)
     if declared:
-        # Constant parts were told apart from the page's root; keep only what lies inside an article.
-        inside = {id(a) for a in declared}
-        page = _only(page, inside)
+        # The page says itself what its article is, so constant parts of it belong to it.
+        return " ".join(text for article in declared for text in extract(article, None))
     return " ".join(extract(page, template))
 
 
-def _only(block: tuple[str, list], inside: set[int]) -> tuple[str, list]:
-    if id(block) in inside:
-        return block
-    return block[0], [_only(p, inside) for p in block[1] if not isinstance(p, str)]
-
-
 def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     known: dict[str, list] = {}
     for batch in batches:

@@ -29,6 +29,17 @@ def test_omitted_head_end_and_named_wrappers():
     assert main_text(page, None) == "Story"
 
 
+def test_own_text_in_a_constant_place_is_kept(spark):
+    page = "<div class=top>Our site</div><div class=box>Story {0}</div><div class=more>{1}</div>"
+    rows = [(i, f"http://h/{i}", page.format(i, "Corrected" if i < 2 else "No corrections")) for i in range(12)]
+    article = "<article><h1>Story {0}</h1><p>Same summary</article>"
+    rows += [(i, f"http://other/{i}", article.format(i)) for i in range(20, 32)]
+    got = {r.page_id: r.text for r in extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == ({i: f"Story {i} Corrected" if i < 2 else f"Story {i}" for i in range(12)}
+                   | {i: f"Story {i} Same summary" for i in range(20, 32)})
+
+
 def test_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(1500, 16))
