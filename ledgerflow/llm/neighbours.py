@@ -6,6 +6,10 @@ A query looks up the files of its own nearest pivots, ranks the vectors found
 there by the footrule distance of the two orders, and compares the best with
 exact inner products.
 
+Pivots are ordered by angle. One more component brings all indexed vectors to
+the same length and is 0 in queries, so that the smallest angle is the largest
+inner product also where lengths vary.
+
 Equal vectors are indexed once, with the smallest ids that a result can hold,
 so many copies of one vector neither fill a posting file nor crowd out others.
 Queries are taken in blocks of bounded size; each block is broadcast for one
@@ -43,6 +47,12 @@ def pivot_order(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.take_along_axis(some, np.argsort(-np.take_along_axis(near, some, 1), axis=1, kind="stable"), 1)
 
 
+def _same_length(vectors: np.ndarray, longest: float) -> np.ndarray:
+    """Vectors with one more component that brings each to the length ``longest``."""
+    rest = np.sqrt(np.maximum(longest ** 2 - (vectors ** 2).sum(axis=1), 0))
+    return np.column_stack((vectors, rest))
+
+
 class _Postings:
     """Inverted file of one block of vectors: for each pivot, who has it among its nearest, and at which rank."""
 
@@ -97,7 +107,8 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, id_column: str
     index = (copy.agg(ids.alias("ids")).groupBy("v")
              .agg(F.slice(F.array_sort(F.flatten(F.collect_list("ids"))), 1, k + 1).alias("ids"))).checkpoint()
     drawn = index.orderBy(F.xxhash64("v")).limit(pivots).select("v").collect()
-    points = np.array([r.v for r in drawn])
+    longest = index.agg(F.max(F.sqrt(F.aggregate(v, F.lit(0.0), lambda total, x: total + x * x)))).first()[0]
+    points = _same_length(np.array([r.v for r in drawn]), longest)
     points /= np.linalg.norm(points, axis=1, keepdims=True)
 
     def search(block: pa.Table, shared):
@@ -107,7 +118,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, id_column: str
                 for at in range(0, batch.num_rows, INDEX_BLOCK):
                     part = batch.slice(at, INDEX_BLOCK)
                     held, ids = _matrix(part.column("v")), part.column("ids").to_pylist()
-                    postings = _Postings(pivot_order(held, points), len(points))
+                    postings = _Postings(pivot_order(_same_length(held, longest), points), len(points))
                     count = max(10 * k, int(len(held) * reranked))
                     q, n, s = [], [], []
                     for query, vector, order in zip(query_ids, queries, orders):
@@ -133,7 +144,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20, id_column: str
 
     def one_pass():
         queries = np.array(block)
-        shared = spark.sparkContext.broadcast((block_ids, queries, pivot_order(queries, points)))
+        shared = spark.sparkContext.broadcast((block_ids, queries, pivot_order(np.column_stack((queries, np.zeros(len(queries)))), points)))
         return index.mapInArrow(search(block, shared), "query_id long, id long, score double")
 
     for row in asked.toLocalIterator():

@@ -58,3 +58,17 @@ def test_neighbours_against_brute_force(spark):
         assert np.allclose(found.score, vectors[found.vec_id] @ vectors[query])
     assert got.query_id.nunique() == 75 and hits >= 0.9 * 750
     assert nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_long_vectors_at_a_moderate_angle_are_found(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(4000, 16))
+    vectors *= (rng.lognormal(sigma=1, size=4000) / np.linalg.norm(vectors, axis=1))[:, None]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = nearest_neighbours(table.coalesce(1), F.col("vec_id") % 40 == 0, k=10).toPandas()
+    hits = 0
+    for query, found in got.groupby("query_id"):
+        score = vectors @ vectors[query]
+        score[query] = -np.inf
+        hits += len(set(np.argsort(-score)[:10]) & set(found.vec_id))
+    assert hits >= 0.9 * 1000
