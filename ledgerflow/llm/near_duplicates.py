@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.batches import groups
 from ledgerflow.llm.components import connected_components
+from ledgerflow.llm.membership import member_filter
 from ledgerflow.llm.words import distinct, mix, shingle_sets
 
 TREES = 8
@@ -45,8 +46,6 @@ LEAF_POINTS = 200
 LEAF_SHINGLES = 4_000_000
 # Counters for the frequency of shingles; those that share one only blur the order.
 COUNTERS = 1 << 18
-# Size of the bitmap that keeps rows that a join drops out of its shuffle.
-FILTER_BITS = 1 << 25
 # Branching steps added per pass over the large nodes; then they are cut.
 STEPS = (2, 2, 4, 8, 16)
 
@@ -104,7 +103,7 @@ def _leaves(points: DataFrame) -> DataFrame:
         if now.isEmpty():
             return found
         if steps is not None:
-            tokens = points.where(_member_filter(now)).select("id", "tokens")
+            tokens = points.where(member_filter(now)).select("id", "tokens")
             now = (now.select("id", "n_shingles", "tree", "node").join(tokens, "id")
                    .select("id", "n_shingles", "tree", _branch(F.col("node"), F.col("tokens"), steps).alias("node")))
     parts = F.greatest(F.ceil(F.col("points") / (LEAF_POINTS - 1)),
@@ -248,7 +247,7 @@ def _unmet(texts: DataFrame, points: DataFrame, size: int, threshold: int) -> Da
     held = first.select("id", "n", "component", F.posexplode("first").alias("at", "shingle"))
     across = (held.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
               .where("low <> high").select("shingle"))
-    held = held.where(_member_filter(across, "shingle"))
+    held = held.where(member_filter(across, "shingle"))
     a, b = held.alias("a"), held.alias("b")
     # What both sets still hold from the shared shingle on bounds their intersection.
     left = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at"))
@@ -261,33 +260,13 @@ def _unmet(texts: DataFrame, points: DataFrame, size: int, threshold: int) -> Da
 def _compared(texts: DataFrame, leaves: DataFrame, size: int, threshold: int) -> DataFrame:
     """Links (a, b) between the points of each leaf; ``leaves`` has id and node."""
     wanted = leaves.groupBy("id").agg(F.collect_set("node").alias("leaves")).checkpoint()
-    sets = texts.where(_member_filter(wanted)).join(wanted, "id").mapInArrow(
+    sets = texts.where(member_filter(wanted)).join(wanted, "id").mapInArrow(
         _with_sets(size), "id long, leaves array<long>, shingles binary")
     return (sets.select("id", "shingles", F.explode("leaves").alias("node"))
             .repartition("node").sortWithinPartitions("node")
             .mapInArrow(_links(threshold), "a long, b long"))
 
 
-def _member_filter(ids: DataFrame, column: str = "id"):
-    """Condition on a column of ids that holds for all of ``ids`` and, while they are few, for few others.
-
-    The filter is a bitmap of fixed size, so it may be broadcast whatever the number of ids.
-    """
-    place = F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
-    bits = ids.select(F.floor(place / 64).cast("int").alias("word"), F.lit(1).cast("long").alias("one"), (place % 64).cast("int").alias("bit"))
-    bits = bits.groupBy("word").agg(F.bit_or(F.call_function("shiftleft", "one", "bit")).alias("bits")).toArrow()
-    words = np.zeros(FILTER_BITS // 64, np.int64)
-    words[bits["word"].to_numpy()] = bits["bits"].to_numpy()
-    shared = ids.sparkSession.sparkContext.broadcast(words.view(np.uint64))
-
-    @F.arrow_udf("boolean")
-    def may_hold(place: pa.Array) -> pa.Array:
-        at = place.to_numpy()
-        return pa.array((shared.value[at >> 6] >> (at & 63).astype(np.uint64) & np.uint64(1)).astype(bool))
-
-    return may_hold(place)
-
-
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     shingle_words: int = 5, threshold: int = 80) -> DataFrame:
     """Group documents whose shingle sets are alike.
@@ -313,7 +292,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     leaves = _leaves(points).checkpoint()
     per_tree = [F.coalesce(F.max(F.when(F.col("tree") == t, F.col("node"))), F.lit(0)) for t in range(TREES)]
     met = leaves.where("tree >= 0").groupBy("id").agg(F.array(*per_tree).alias("nodes"))
-    rows = (met.join(points.where(_member_filter(leaves)).select("id", "tokens"), "id")
+    rows = (met.join(points.where(member_filter(leaves)).select("id", "tokens"), "id")
             .select("id", "tokens", "nodes", F.posexplode("nodes").alias("tree", "node")).where("node <> 0"))
     promising = (rows.repartition("node").sortWithinPartitions("node")
                  .mapInArrow(_promising(threshold), "id long, node long")
