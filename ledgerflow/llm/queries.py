@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.decontamination import find_contamination
+from ledgerflow.llm.exact_duplicates import exact_duplicates
 from ledgerflow.llm.language import predict_language, train_language_model
 from ledgerflow.llm.licenses import scan_licenses
 from ledgerflow.llm.mixing import mixing_report
@@ -79,3 +80,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their three-word shingles."""
     return near_duplicates(_read(spark, folder, "documents"), shingle_words=3, threshold=85)
+
+
+def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose texts differ in white space only, and the document of each that stays."""
+    return exact_duplicates(_read(spark, folder, "documents"))
