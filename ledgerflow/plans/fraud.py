@@ -14,7 +14,7 @@ and the running balance and the late-data report use the same ordered scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import money
@@ -134,6 +134,50 @@ def late_payments(txns: DataFrame, delay_micros: int = 10 * MICROS_PER_MINUTE,
     )
 
 
+def rule_backtest(
+    txns: DataFrame,
+    smalls: list[float],
+    larges: list[float],
+    limits_s: list[int],
+    chunk_rows: int = CHUNK_ROWS,
+) -> DataFrame:
+    """What the small-then-large rule would have raised under every
+    combination of bounds and time limit.
+
+    One ordered scan finds the pairs that alert under the loosest setting.
+    They are counted per account and cell: the tightest value of each bound
+    that still alerts. An account's cells, at most one per setting, then count
+    for every setting as loose as theirs or looser.
+
+    Returns a row per setting, also without alerts: ``small``, ``large``,
+    ``limit_s``, ``n_alerts``, ``n_accounts`` and ``alerted_amount``."""
+    near = _with_previous(txns, "arrival_ts", chunk_rows)
+    gap = F.unix_micros("arrival_ts") - F.unix_micros("prev_arrival_ts")
+    pairs = near.where(is_small(F.col("prev_amount"), max(smalls)) & is_large(F.col("amount"), min(larges))
+                       & (gap < max(limits_s) * MICROS_PER_SECOND))
+    tightest_small = F.array_min(F.array(*[F.when(F.col("prev_amount") < s, F.lit(float(s))) for s in smalls]))
+    tightest_large = F.array_max(F.array(*[F.when(F.col("amount") > b, F.lit(float(b))) for b in larges]))
+    tightest_limit = F.array_min(F.array(*[F.when(gap < t * MICROS_PER_SECOND, F.lit(t)) for t in limits_s]))
+    cells = pairs.groupBy("account_id", tightest_small.alias("s"), tightest_large.alias("b"), tightest_limit.alias("t")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(money.cents("amount")).alias("cents"))
+
+    def looser(column: str, values: list) -> Column:
+        compare = (lambda v: v <= F.col(column)) if column == "b" else (lambda v: v >= F.col(column))
+        return F.explode(F.filter(F.array(*[F.lit(v) for v in values]), compare))
+
+    setting = ["small", "large", "limit_s"]
+    found = (cells.withColumn("small", looser("s", [float(s) for s in smalls]))
+             .withColumn("large", looser("b", [float(b) for b in larges]))
+             .withColumn("limit_s", looser("t", limits_s)))
+    found = found.groupBy(*setting, "account_id").agg(F.sum("n").alias("n"), F.sum("cents").alias("cents"))
+    found = found.groupBy(*setting).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_accounts"), F.sum("cents").alias("cents"))
+    grid = txns.sparkSession.createDataFrame(
+        [(float(s), float(b), t) for s in smalls for b in larges for t in limits_s], "small double, large double, limit_s int")
+    return grid.join(found, setting, "left").select(
+        *setting, F.coalesce("n", F.lit(0)).alias("n_alerts"), F.coalesce("n_accounts", F.lit(0)).alias("n_accounts"),
+        F.coalesce(F.col("cents").cast("double"), F.lit(0.0)).alias("alerted_amount"))
+
+
 def alert_counts_by_day(alerts: DataFrame) -> DataFrame:
     """Alerts and distinct alerted accounts per UTC day of the alerting
     payment's arrival; ``alerts`` carries ``arrival_ts``."""
@@ -168,6 +212,13 @@ def daily_alert_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alert_counts_by_day(alerts)
 
 
+def fraud_rule_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fraud rule over the payment history under 27 settings around its present one, to choose
+    its bounds and time limit.
+    """
+    return rule_backtest(tables.transactions(spark, tables_dir), [0.5, 1.0, 5.0], [100.0, 500.0, 1000.0], [30, 60, 300])
+
+
 def running_balance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-account running total of payment amounts in arrival order."""
     return running_balance(tables.transactions(spark, tables_dir))
@@ -209,6 +260,17 @@ FROM ({_ORDERED_SQL.format(t='arrival_ts')}) o WHERE {_ALERT_WHERE.format(t='arr
 GROUP BY 1
 """
 
+FRAUD_RULE_BACKTEST_SQL = f"""
+WITH grid AS (SELECT s.v::DOUBLE AS small, b.v::DOUBLE AS large, t.v::INTEGER AS limit_s
+              FROM (VALUES (0.5), (1.0), (5.0)) s(v), (VALUES (100), (500), (1000)) b(v), (VALUES (30), (60), (300)) t(v)),
+pairs AS ({_ORDERED_SQL.format(t='arrival_ts')})
+SELECT small, large, limit_s, count(account_id) AS n_alerts, count(DISTINCT account_id) AS n_accounts,
+       coalesce(sum(amount::DECIMAL(18,2)), 0)::DOUBLE AS alerted_amount
+FROM grid LEFT JOIN pairs ON prev_amount < small AND NOT isnan(prev_amount) AND amount > large AND NOT isnan(amount)
+     AND epoch_us(arrival_ts) - epoch_us(prev_t) < limit_s * 1000000
+GROUP BY 1, 2, 3
+"""
+
 FLAG_EXPIRY_SQL = """
 WITH p AS (SELECT DISTINCT txn_id, seq, account_id, ts, amount, arrival_ts FROM transactions
            WHERE account_id IS NOT NULL),
