@@ -24,7 +24,8 @@ def input_tag(path: str) -> str:
     return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, and ``path`` as it takes it."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -32,25 +33,25 @@ def _fs(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system."""
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return fs.exists(p)
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this job created in the same run (a staging copy)."""
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     fs.delete(p, True)
 
 
 def mark_done(spark: SparkSession, markers: str, day: dt.date) -> None:
     """Write the commit marker of ``day`` under ``markers``."""
-    fs, p = _fs(spark, f"{markers.rstrip('/')}/{day.isoformat()}")
+    fs, p = file_system(spark, f"{markers.rstrip('/')}/{day.isoformat()}")
     fs.create(p, True).close()
 
 
 def done_days(spark: SparkSession, markers: str) -> set[dt.date]:
     """Days with a commit marker under ``markers``."""
-    fs, p = _fs(spark, markers)
+    fs, p = file_system(spark, markers)
     if not fs.exists(p):
         return set()
     return {dt.date.fromisoformat(s.getPath().getName()) for s in fs.listStatus(p)

@@ -27,13 +27,13 @@ from ledgerflow.plans.feed import FEED_INGEST_SQL, PAYMENT_COLUMNS, check_messag
 from ledgerflow.sources.batches import path_exists
 from ledgerflow.sources.tables import read_stream
 from ledgerflow.streaming import processors as P
+from ledgerflow.streaming.merged_table import MergedTable, day_part
 from ledgerflow.streaming.runner import (
     append_files,
-    read_latest,
     record_late_rows,
     run_until_done,
+    upsert,
     use_rocksdb_state,
-    versioned_upsert,
 )
 
 SMALL, LARGE, LIMIT_US = 1.00, 500.00, 60 * MICROS_PER_SECOND
@@ -60,17 +60,18 @@ def _read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def spend_report_stream(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
     """Hourly spend per account kept up to date by a streaming aggregate.
 
-    Changed hours are upserted into the report each micro-batch. Rows of any
+    Every micro-batch merges its changed hours into the event days they belong
+    to, so the report is up to date while the job runs. Rows of any
     lateness update their event hour: the aggregate is keyed by event hour
     but keeps no event-time watermark, so it drops nothing."""
     s = read_stream(spark, source, "transactions", max_files)
     s = s.where(F.col("account_id").isNotNull() & F.col("ts").isNotNull())
     s = s.withWatermark("arrival_ts", DEDUP_DELAY).dropDuplicatesWithinWatermark(["txn_id"])
     agg = s.groupBy("account_id", truncate_to_hour("ts").alias("hour")).agg(*money.money_parts("amount"))
-    record_late_rows(spark, run_until_done(versioned_upsert(agg, f"{out}/report"), _ckpt(out)), out)
-    latest = read_latest(spark, f"{out}/report", ["account_id", "hour"],
-                         ["account_id", "hour", "m_cents", "m_nan"], table=f"{out}/table")
-    return latest.select("account_id", "hour", money.money_total().alias("total"))
+    report = MergedTable(spark, f"{out}/report", "account_id long, hour timestamp, m_cents decimal(38,2), m_nan int",
+                         ["account_id", "hour"], day_part("hour"))
+    record_late_rows(spark, run_until_done(upsert(agg, report), _ckpt(out)), out)
+    return report.read().select("account_id", "hour", money.money_total().alias("total"))
 
 
 def running_balance_stream(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
@@ -166,17 +167,18 @@ def _lines(spark: SparkSession, source: str, max_files: int | None) -> DataFrame
 
 
 def window_word_count_stream(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
-    """Word counts per 5-second arrival window. Counts are upserted as they
-    change, so the result folder is complete once the input is read, and a
-    replayed micro-batch replaces its own rows instead of adding windows."""
+    """Word counts per 5-second arrival window. Counts are merged into the
+    result's arrival days as they change, so it is complete for all lines
+    read so far, and a replayed micro-batch replaces its own rows."""
     s = _lines(spark, source, max_files)
     toks = s.select("arrival_ts", F.explode(split_tokens("line")).alias("word"))
     agg = toks.groupBy(F.window("arrival_ts", "5 seconds").alias("w"), "word").agg(
         F.count(F.lit(1)).alias("count"))
     res = agg.select(F.col("w.start").alias("window_start"), "word", "count")
-    record_late_rows(spark, run_until_done(versioned_upsert(res, f"{out}/counts"), _ckpt(out)), out)
-    return read_latest(spark, f"{out}/counts", ["window_start", "word"], ["window_start", "word", "count"],
-                       table=f"{out}/windows")
+    windows = MergedTable(spark, f"{out}/windows", "window_start timestamp, word string, count long",
+                          ["window_start", "word"], day_part("window_start"))
+    record_late_rows(spark, run_until_done(upsert(res, windows), _ckpt(out)), out)
+    return windows.read()
 
 
 def token_counts_stream(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
@@ -312,8 +314,8 @@ def feed_ingest_stream(spark: SparkSession, source: str, out: str, max_files: in
       with their reason, and the highest offset read per log partition, to
       parts named by the batch id (a replayed batch replaces its own parts).
     - Payments: valid messages, one per txnId, kept as the earliest message
-      (publish time, partition, offset) by a streaming aggregate and upserted
-      as they change.
+      (publish time, partition, offset) by a streaming aggregate and merged
+      into the publish days they belong to.
     """
     feed = read_stream(spark, source, "txn_feed", max_files)
     checked = check_messages(feed)
@@ -334,8 +336,9 @@ def feed_ingest_stream(spark: SparkSession, source: str, out: str, max_files: in
     fields = [c for c in PAYMENT_COLUMNS if c != "txn_id"]
     first = valid.groupBy("txn_id").agg(F.min_by(F.struct(*fields), order).alias("_m")).select(
         "txn_id", *[F.col(f"_m.{c}").alias(c) for c in fields])
-    run_until_done(versioned_upsert(first, f"{out}/payments"), f"{_ckpt(out)}/payments")
-    return read_latest(spark, f"{out}/payments", ["txn_id"], PAYMENT_COLUMNS, table=f"{out}/table")
+    payments = MergedTable(spark, f"{out}/payments", PAYMENTS_SCHEMA, ["txn_id"], day_part("published_at"))
+    run_until_done(upsert(first, payments), f"{_ckpt(out)}/payments")
+    return payments.read()
 
 
 def late_rows(spark: SparkSession, out: str) -> DataFrame:

@@ -11,11 +11,12 @@ processing-time trigger instead.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ledgerflow.sources.batches import path_exists
+from ledgerflow.streaming.merged_table import MergedTable
 
 TWS_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -43,39 +44,30 @@ def run_until_done(writer: DataStreamWriter, checkpoint: str, timeout_s: float |
     return query
 
 
+def start_live(writer: DataStreamWriter, checkpoint: str, interval: str) -> StreamingQuery:
+    """Start ``writer`` as a job that runs until stopped, with a micro-batch every ``interval``."""
+    return writer.option("checkpointLocation", checkpoint).trigger(processingTime=interval).start()
+
+
+def stop_after_batch(query: StreamingQuery) -> None:
+    """Stop a live job once the micro-batch it is working on has ended, and
+    surface its failure, if any. A job killed before that repeats the micro-batch on its next start."""
+    while query.isActive and query.status["isTriggerActive"]:
+        time.sleep(0.05)
+    query.stop()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+
+
 def append_files(df: DataFrame, path: str) -> DataStreamWriter:
     """Append mode into a parquet folder. The file sink records each
     committed micro-batch, so a replayed batch is never written twice."""
     return df.writeStream.format("parquet").outputMode("append").option("path", path)
 
 
-def versioned_upsert(df: DataFrame, path: str, output_mode: str = "update") -> DataStreamWriter:
-    """Upsert sink for aggregates in update mode: each micro-batch's changed
-    rows go to their own ``batch_id=N`` part, replaced as a whole if the batch
-    is replayed after a failure. :func:`read_latest` keeps, per key, the row of
-    the newest batch - the current value of every aggregate."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-    return df.writeStream.outputMode(output_mode).foreachBatch(write)
-
-
-def read_latest(spark: SparkSession, path: str, key: list[str], columns: list[str],
-                table: str | None = None) -> DataFrame:
-    """The current table behind a :func:`versioned_upsert` sink: per key, the
-    row of the newest batch. With ``table``, that view is also written there
-    (replaced), one row per key, and read back."""
-    if not path_exists(spark, path):
-        raise FileNotFoundError(path)
-    parts = spark.read.parquet(path)
-    value = F.struct(*[c for c in columns if c not in key])
-    latest = parts.groupBy(*key).agg(F.max_by(value, F.col("batch_id")).alias("_v"))
-    view = latest.select(*key, *[F.col(f"_v.{c}").alias(c) for c in columns if c not in key]).select(*columns)
-    if table is None:
-        return view
-    view.write.mode("overwrite").parquet(table)
-    return spark.read.parquet(table).select(*columns)
+def upsert(df: DataFrame, table: MergedTable) -> DataStreamWriter:
+    """Sink for aggregates in update mode: every micro-batch merges its changed rows into ``table``."""
+    return df.writeStream.outputMode("update").foreachBatch(table.merge)
 
 
 def rows_dropped_by_watermark(query: StreamingQuery) -> int:
