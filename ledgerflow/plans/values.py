@@ -15,16 +15,16 @@ arrived, not with its own event time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.keys import is_marker, parity_key
-from ledgerflow.functions.time import MICROS_PER_MILLI, MICROS_PER_SECOND, floor_time, time_bucket
+from ledgerflow.functions.time import MICROS_PER_MILLI, MICROS_PER_SECOND, floor_div, floor_time, time_bucket
 from ledgerflow.operators.dedup import drop_repeats
 from ledgerflow.operators.scan import (
     CHUNK_ROWS,
     RunningAgg,
-        chunk_keys,
+    chunk_keys,
     running_aggregates,
 )
 from ledgerflow.operators.watermark import PERIOD, period_of, period_watermarks
@@ -37,6 +37,7 @@ WATERMARK_DELAY_MICROS = 800 * MICROS_PER_MILLI
 TICK_MILLIS = 800
 GLOBAL_WINDOW_MICROS = 4 * MICROS_PER_SECOND
 MARKERS = (9, 10)
+TIMER_MILLIS = 3000
 
 
 def distinct_values(events: DataFrame, columns: list[str], require_value: bool = True) -> DataFrame:
@@ -195,13 +196,14 @@ def _segment_buckets(events: DataFrame, markers, delay_micros: int, chunk_rows:
         F.sum(F.col("value").cast("long")).alias("_t"),
         F.max(F.when(is_marker("value", markers), F.col("seq"))).alias("_marker"),
     )
-    closing = per_second.groupBy("parity", "segment").agg(F.max("_marker").alias("marker_seq"))
+    closing = per_second.groupBy("parity", "segment").agg(
+        F.max("_marker").alias("marker_seq"), F.max(F.when(F.col("_marker").isNotNull(), _epoch_second(PERIOD))).alias("marker_second"))
     wm = watermark_table(events, delay_micros)
     return (
         per_second.join(closing, ["parity", "segment"])
         .join(wm.select(PERIOD, "watermark"), on=PERIOD, how="inner")
-        .groupBy("parity", "segment", "marker_seq", "watermark")
-        .agg(F.sum("_t").alias("total"))
+        .groupBy("parity", "segment", "marker_seq", "marker_second", "watermark")
+        .agg(F.sum("_t").alias("total"), F.min(_epoch_second(PERIOD)).alias("first_second"))
     )
 
 
@@ -214,28 +216,66 @@ def marker_flushes(events: DataFrame, markers=MARKERS,
     return buckets.where(F.col("marker_seq").isNotNull()).select("parity", "marker_seq", "watermark", "total")
 
 
-def event_time_buckets(events: DataFrame, markers=MARKERS,
-                       delay_micros: int = WATERMARK_DELAY_MICROS, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """The whole event-time bucket report per parity: marker flushes, then,
-    for values after the parity's last marker, the timer flush of all but the
-    newest bucket and that newest bucket left open.
+def _timer_firings(events: DataFrame, watermarks: DataFrame, timer_millis: int) -> DataFrame:
+    """Per parity, the arrival seconds (as epoch seconds) at whose start an event-time timer fires.
+
+    Each value sets a timer ``timer_millis`` after its event time. It fires in the first
+    later second whose watermark has moved and reached it. Watermarks never fall, so
+    this is an as-of search. Timers and watermarks are cut into whole seconds of event
+    time: a timer looks at the watermarks of its own second, then at the first one after it."""
+    us = F.unix_micros("watermark")
+    before = F.lag(us).over(Window.orderBy(PERIOD))
+    moves = watermarks.select(PERIOD, us.alias("us"), before.alias("before")).where(
+        F.col("before").isNull() | (F.col("us") > F.col("before"))).where("us is not null")
+    moves = moves.select(_epoch_second(PERIOD).alias("at"), "us", floor_div("us", MICROS_PER_SECOND).alias("cut"))
+    rows = _parity_rows(events, ["emitted_at", "arrival_ts"]).select(
+        "parity", (F.unix_micros("emitted_at") + timer_millis * MICROS_PER_MILLI).alias("timer"), _epoch_second("arrival_ts").alias("second"))
+    rows = rows.withColumn("cut", floor_div("timer", MICROS_PER_SECOND)).distinct()
+
+    # Growing frames from the end: what comes after a row, in one pass.
+    later = Window.orderBy(F.desc("cut")).rangeBetween(Window.unboundedPreceding, -1)
+    cuts = moves.groupBy("cut").agg(F.collect_list(F.struct("us", "at")).alias("moves"), F.min("at").alias("first"))
+    cuts = rows.select("cut").distinct().join(cuts, "cut", "full").select("cut", "moves", F.min("first").over(later).alias("next"))
+    later = Window.orderBy(F.desc("second")).rangeBetween(Window.unboundedPreceding, -1)
+    seconds = rows.select("second").distinct().join(moves.select(F.col("at").alias("second"), F.col("at").alias("move")), "second", "full")
+    seconds = seconds.select("second", F.min("move").over(later).alias("moved"))
+
+    own = F.array_min(F.transform(F.filter("moves", lambda m: m["us"] >= F.col("timer")), lambda m: m["at"]))
+    found = rows.join(cuts, "cut").join(seconds, "second").select("parity", F.coalesce(own, "next").alias("reached"), "moved")
+    return found.where("reached is not null and moved is not null").select(
+        "parity", F.greatest("reached", "moved").alias("fired")).distinct()
+
+
+def _epoch_second(ts: str):
+    return floor_div(F.unix_micros(ts), MICROS_PER_SECOND)
+
+
+def event_time_buckets(events: DataFrame, markers=MARKERS, delay_micros: int = WATERMARK_DELAY_MICROS,
+                       timer_millis: int = TIMER_MILLIS, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """The whole event-time bucket report per parity.
+
+    Values are summed under the watermark current when they arrive. A marker puts
+    out all buckets of its parity. An event-time timer, set by each value for
+    ``timer_millis`` after its own time, puts out all but the newest. When the input ends,
+    the timers still set fire, and the newest bucket stays open.
 
     Columns: parity, trigger ('marker', 'timer' or 'open'), marker_seq (for
     marker flushes), watermark, total. Per parity the totals add up to the
     sum of all its values.
     """
-    labelled = _segment_buckets(events, markers, delay_micros, chunk_rows)
-    newest = labelled.where(F.col("marker_seq").isNull()).groupBy("parity").agg(
-        F.max("watermark").alias("_newest")
-    )
-    trigger = (
-        F.when(F.col("marker_seq").isNotNull(), "marker")
-        .when(F.col("watermark").eqNullSafe(F.col("_newest")), "open")
-        .otherwise("timer")
-    )
-    return labelled.join(newest, on="parity", how="left").select(
-        "parity", trigger.alias("trigger"), "marker_seq", "watermark", "total"
-    )
+    buckets = _segment_buckets(events, markers, delay_micros, chunk_rows)
+    # A bucket can go once the parity has a newer one; that happens during second "newer".
+    order = Window.partitionBy("parity", "segment").orderBy(F.asc_nulls_first("watermark"))
+    buckets = buckets.withColumn("newer", F.lead("first_second").over(order))
+    firings = _timer_firings(events, watermark_table(events, delay_micros), timer_millis)
+    later = Window.partitionBy("parity").orderBy(F.desc("newer")).rangeBetween(Window.unboundedPreceding, -1)
+    points = buckets.where("newer is not null").select("parity", "newer").distinct().join(
+        firings.select("parity", F.col("fired").alias("newer"), "fired"), ["parity", "newer"], "full")
+    points = points.select("parity", "newer", F.min("fired").over(later).alias("fired"))
+    by_timer = F.col("newer").isNotNull() & (F.col("marker_second").isNull() | (F.col("fired") <= F.col("marker_second")))
+    trigger = F.when(by_timer, "timer").when(F.col("marker_seq").isNotNull(), "marker").otherwise("open")
+    return buckets.join(points, ["parity", "newer"], "left").withColumn("trigger", trigger).select(
+        "parity", "trigger", F.when(F.col("trigger") == "marker", F.col("marker_seq")).alias("marker_seq"), "watermark", "total")
 
 
 def progress_marks(events: DataFrame, tick_millis: int = BUCKET_MILLIS,

@@ -22,8 +22,10 @@ from ledgerflow.functions import money
 from ledgerflow.functions.keys import parity_key
 from ledgerflow.functions.time import MICROS_PER_SECOND, truncate_to_hour
 from ledgerflow.functions.tokens import split_tokens
+from ledgerflow.operators.watermark import PERIOD, period_of
 from ledgerflow.plans.countdown import loop_end
 from ledgerflow.plans.feed import FEED_INGEST_SQL, PAYMENT_COLUMNS, check_messages
+from ledgerflow.plans.values import MARKERS, TIMER_MILLIS, watermark_table
 from ledgerflow.sources.batches import path_exists
 from ledgerflow.sources.tables import read_stream
 from ledgerflow.streaming import processors as P
@@ -242,32 +244,54 @@ def parity_rollover_stream(spark: SparkSession, source: str, out: str, max_files
 
 
 def _watermark_buckets(spark: SparkSession, source: str, out: str, max_files: int | None,
-                       markers: tuple[int, ...], delay: str, timer_ms: int) -> DataFrame:
+                       markers: tuple[int, ...], timer_ms: int) -> DataFrame:
+    """Watermark buckets in two queries over the same files.
+
+    The first keeps the largest event time of every arrival second, from which
+    every second's watermark follows. The second sums values under the
+    watermark of the second they arrived in. When the input ends, the timers still
+    set fire; the bucket that each key keeps is reported as open."""
     use_rocksdb_state(spark)
-    s = _values(spark, source, max_files).withWatermark("emitted_at", delay).select(
-        "parity", "seq", "value", "emitted_at",
-        F.unix_micros("emitted_at").alias("emitted_us"), F.unix_micros("arrival_ts").alias("arrival_us"))
-    schema = "parity int, trigger string, marker_seq long, watermark_ms long, total long"
-    res = s.groupBy("parity").transformWithStateInPandas(
-        P.WatermarkBuckets(markers, timer_ms), schema, "Append", "EventTime")
-    record_late_rows(spark, run_until_done(append_files(res, f"{out}/flushes"), _ckpt(out)), out)
-    rows = spark.read.schema(schema).parquet(f"{out}/flushes")
-    return rows.select("parity", "trigger", "marker_seq",
-                       F.timestamp_millis("watermark_ms").alias("watermark"), "total")
+    events = read_stream(spark, source, "value_events", max_files).withWatermark("arrival_ts", DEDUP_DELAY)
+    newest = events.groupBy(F.window("arrival_ts", "1 second").alias("w")).agg(F.max("emitted_at").alias("emitted_at"))
+    seconds = MergedTable(spark, f"{out}/seconds", "arrival_ts timestamp, emitted_at timestamp", ["arrival_ts"], day_part("arrival_ts"))
+    run_until_done(upsert(newest.select(F.col("w.start").alias("arrival_ts"), "emitted_at"), seconds), f"{_ckpt(out)}/seconds")
+    watermarks = watermark_table(seconds.read()).select(
+        PERIOD, F.coalesce(F.unix_micros("watermark"), F.lit(P.NO_WATERMARK)).alias("watermark_us"))
+
+    s = events.where(F.col("value").isNotNull()).dropDuplicatesWithinWatermark(["seq"]).select(
+        parity_key("value").alias("parity"), "seq", "value", F.unix_micros("emitted_at").alias("emitted_us"),
+        F.unix_micros("arrival_ts").alias("arrival_us"), period_of("arrival_ts").alias(PERIOD)).join(watermarks, PERIOD)
+    schema = "parity int, trigger string, marker_seq long, label long, total long"
+    res = s.groupBy("parity").transformWithStateInPandas(P.WatermarkBuckets(markers, timer_ms), schema, "Append", "None")
+    query = run_until_done(append_files(res, f"{out}/flushes"), f"{_ckpt(out)}/buckets")
+
+    operators = spark.read.format("state-metadata").load(f"{_ckpt(out)}/buckets")
+    operator = operators.where(F.col("operatorName").contains("transformWithState")).first().operatorId
+    left = spark.read.format("statestore").option("operatorId", operator).option("stateVarName", "open").load(f"{_ckpt(out)}/buckets")
+    left = left.select("key.parity", F.array_max("value.labels").alias("newest"),
+                       F.inline(F.arrays_zip("value.labels", "value.totals")).alias("label", "total"))
+    trigger = F.when(F.col("label") == F.col("newest"), "open").otherwise("timer").alias("trigger")
+    left.select("parity", trigger, F.lit(None).cast("long").alias("marker_seq"), "label", "total").write.parquet(
+        f"{out}/left/{query.runId}")
+    rows = spark.read.schema(schema).parquet(f"{out}/flushes").unionByName(
+        spark.read.schema(schema).parquet(f"{out}/left/{query.runId}"))
+    watermark = F.when(F.col("label") > P.NO_WATERMARK, F.timestamp_micros("label")).alias("watermark")
+    return rows.select("parity", "trigger", "marker_seq", watermark, "total")
 
 
 def event_time_report_stream(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
-    """Per parity, values summed under the watermark current at arrival (an
-    800 ms event-time watermark), flushed by marker values 9 and 10 and by
-    event-time timers 3 s after each row. Rows behind the watermark are
-    dropped by Spark before they reach the keyed state."""
-    return _watermark_buckets(spark, source, out, max_files, (9, 10), "800 milliseconds", 3000)
+    """Per parity, values summed under the watermark current at arrival (800 ms
+    behind the newest event time), put out by marker values 9 and 10 and by
+    event-time timers 3 s after each row. Same rows as the batch report."""
+    return _watermark_buckets(spark, source, out, max_files, MARKERS, TIMER_MILLIS)
 
 
 def timer_flush_stream(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
     """Per parity, each row sets an event-time timer 3 s after its time; a
-    firing timer emits all of the key's watermark buckets but the newest."""
-    return _watermark_buckets(spark, source, out, max_files, (), "800 milliseconds", 3000)
+    firing timer puts out all of the key's watermark buckets but the newest."""
+    rows = _watermark_buckets(spark, source, out, max_files, (), TIMER_MILLIS)
+    return rows.where("trigger = 'timer'").select("parity", "watermark", "total")
 
 
 def global_window_stream(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:

@@ -46,7 +46,6 @@ class BucketedTotals(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         pdf = pd.concat(list(rows), ignore_index=True)
-        pdf = pdf.drop_duplicates(["seq"])
         start = (pdf["event_ms"] // self.bucket_ms) * self.bucket_ms
         vals = pdf["value"].fillna(0).astype("int64")
         grouped = pd.DataFrame({"start": start, "v": vals, "n": pdf["value"].notna().astype("int64")})
@@ -80,6 +79,7 @@ def bucketed_totals_stream(spark: SparkSession, source: str, out: str, max_files
     timers as the watermark passes them, each with the emitter's running
     total at that time. Rows behind the watermark never reach the state."""
     s = read_stream(spark, source, "value_events", max_files).withWatermark("emitted_at", delay)
+    s = s.dropDuplicatesWithinWatermark(["seq"])  # copies may come in different micro-batches
     s = s.select("source_id", "seq", "value", "emitted_at",
                  (F.unix_micros("emitted_at") / 1000).cast("long").alias("event_ms"))
     schema = "source_id long, bucket_start_ms long, total long, n_values long, running_total long"

@@ -22,6 +22,7 @@ zone conversion happens on the way to Python.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -86,103 +87,52 @@ class ArrivalRollover(StatefulProcessor):
         pass
 
 
+# Label of values that arrive before there is a watermark.
+NO_WATERMARK = -(2**63)
+
+
 class WatermarkBuckets(StatefulProcessor):
-    """Values summed per key under the watermark current at arrival, in map
-    state keyed by that watermark. A marker value is added first and then
-    flushes all of the key's buckets; every row also asks for an event-time
-    timer ``timer_ms`` after its own time, and each timer that fires flushes
-    all buckets but the newest one. The first micro-batch has no watermark
-    (label null).
-
-    Calls to the state store are kept to a few per key and micro-batch: all
-    rows of a micro-batch share one label, so after the first marker each
-    closed segment flushes exactly its own sum; and the requested timer times
-    are kept as a sorted list in value state with one real timer armed at the
-    earliest, since timers expiring in the same micro-batch flush once (the
-    first flush leaves at most the newest bucket).
+    """Values summed per key under the watermark current at their arrival.
+
+    Rows bring that watermark with them (``watermark_us``), so the result does not
+    depend on micro-batches. When it moves, it first fires the event-time timers it
+    has reached; each row set one, ``timer_ms`` after its own time. A firing timer
+    puts out all of the key's buckets but the newest. A marker value is added
+    first and then puts out all buckets. What is left at the end is in the state ``open``.
     """
 
     def __init__(self, markers: tuple[int, ...], timer_ms: int):
-        self.markers, self.timer_ms = tuple(markers), timer_ms
+        self.markers, self.timer_us = frozenset(markers), timer_ms * 1000
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.buckets = handle.getMapState("buckets", "label long", "total long")
-        self.pos = handle.getValueState("pos", POSITION)
-        self.pending = handle.getValueState("pending", "times array<long>, armed long")
-
-    @staticmethod
-    def _emit(key, labels, totals, trigger: str, marker_seqs) -> pd.DataFrame:
-        return pd.DataFrame({
-            "parity": key[0],
-            "trigger": trigger,
-            "marker_seq": pd.array(list(marker_seqs), dtype="Int64"),
-            "watermark_ms": pd.array([None if lb <= 0 else int(lb) for lb in labels], dtype="Int64"),
-            "total": [int(v) for v in totals],
-        })
-
-    def _arm(self, times: list[int], armed) -> None:
-        if times and (armed is None or times[0] != armed):
-            self.handle.registerTimer(int(times[0]))
-            armed = int(times[0])
-        self.pending.update((times, armed))
+        self.open = handle.getValueState(
+            "open", "watermark_us long, labels array<long>, totals array<long>, timers array<long>")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         pdf = _frame(rows, ["arrival_us", "seq"])
-        pos = self.pos.get() if self.pos.exists() else None
-        pdf = _after(pdf, pos[0] if pos else None, pos[1] if pos else None, "arrival_us", "seq")
-        if pdf.empty:
-            return
-        label = int(timerValues.getCurrentWatermarkInMs())
-        vals = pdf["value"].astype("int64").to_numpy()
-        marker = pdf["value"].isin(self.markers).to_numpy()
-        segment = np.cumsum(marker) - marker
-        sums = pd.Series(vals).groupby(segment).sum()
-        closing_seq = pd.Series(pdf["seq"].to_numpy()[marker], index=segment[marker])
-        out = []
-        n_closed = int(marker.sum())
-        if n_closed:
-            entries = {int(k[0]): int(v[0]) for k, v in self.buckets.iterator()}
-            entries[label] = entries.get(label, 0) + int(sums.loc[0])
-            labels = sorted(entries)
-            out.append(self._emit(key, labels, [entries[lb] for lb in labels], "marker",
-                                  [int(closing_seq.loc[0])] * len(labels)))
-            later = list(range(1, n_closed))
-            if later:
-                out.append(self._emit(key, [label] * len(later), [int(sums.loc[k]) for k in later],
-                                      "marker", [int(closing_seq.loc[k]) for k in later]))
-            self.buckets.clear()
-            if n_closed in sums.index:
-                self.buckets.updateValue((label,), (int(sums.loc[n_closed]),))
-        else:
-            current = self.buckets.getValue((label,)) if self.buckets.containsKey((label,)) else None
-            self.buckets.updateValue((label,), ((current[0] if current else 0) + int(sums.loc[0]),))
-        new_times = np.unique(pdf["emitted_us"].to_numpy() // 1000 + self.timer_ms).tolist()
-        old = self.pending.get() if self.pending.exists() else ([], None)
-        times = sorted(set(old[0] or []) | {int(t) for t in new_times})
-        self._arm(times, old[1])
-        last = pdf.iloc[-1]
-        self.pos.update((int(last["arrival_us"]), int(last["seq"])))
+        now, labels, totals, timers = self.open.get() if self.open.exists() else (NO_WATERMARK, [], [], [])
+        buckets, timers, out = dict(zip(labels, totals)), list(timers), []
+        heapq.heapify(timers)
+
+        def flush(trigger: str, marker_seq, labels: list[int]) -> None:
+            out.extend((key[0], trigger, marker_seq, label, buckets.pop(label)) for label in labels)
+
+        for watermark, emitted, value, seq in zip(*(pdf[c].tolist() for c in ("watermark_us", "emitted_us", "value", "seq"))):
+            if watermark > now:
+                now, fired = watermark, False
+                while timers and timers[0] <= now:
+                    heapq.heappop(timers)
+                    fired = True
+                if fired:
+                    flush("timer", None, sorted(buckets)[:-1])
+            buckets[now] = buckets.get(now, 0) + int(value)
+            heapq.heappush(timers, emitted + self.timer_us)
+            if value in self.markers:
+                flush("marker", seq, sorted(buckets))
+        self.open.update((now, list(buckets), list(buckets.values()), timers))
         if out:
-            yield pd.concat(out, ignore_index=True)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        times, armed = self.pending.get() if self.pending.exists() else ([], None)
-        wm = int(timerValues.getCurrentWatermarkInMs())
-        due = [t for t in (times or []) if t <= wm]
-        rest = [t for t in (times or []) if t > wm]
-        if armed is not None and armed <= wm:
-            armed = None
-        self._arm(rest, armed)
-        if not due:
-            return
-        entries = sorted((int(k[0]), int(v[0])) for k, v in self.buckets.iterator())
-        if len(entries) > 1:
-            flushed = entries[:-1]
-            for lb, _ in flushed:
-                self.buckets.removeKey((lb,))
-            yield self._emit(key, [lb for lb, _ in flushed], [v for _, v in flushed], "timer",
-                             [None] * len(flushed))
+            pdf = pd.DataFrame(out, columns=["parity", "trigger", "marker_seq", "label", "total"])
+            yield pdf.astype({"marker_seq": "Int64"})
 
     def close(self) -> None:
         pass

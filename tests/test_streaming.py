@@ -2,6 +2,7 @@
 across a stop and restart from the checkpoint."""
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerflow.plans import countdown, feed, fraud, spend, tokens, values
 from ledgerflow.streaming import jobs
 from tests.helpers import assert_matches_sql, duck, stage_files, write_replay
+from tests.test_values import event_time_model
 
 ORDER = {
     "transactions": ("arrival_ts", "seq"),
@@ -68,16 +70,22 @@ def test_feed_fraud_stream_matches_sql(spark, odd_dir, replays, tmp_path):
     assert_matches_sql(got, odd_dir, jobs.FEED_FRAUD_ALERTS_SQL, ["txn_id"])
 
 
-def test_event_time_streams_account_for_values(spark, odd_dir, replays, tmp_path):
+def test_event_time_streams_equal_batch_across_restart(spark, odd_dir, replays, tmp_path):
+    files, src = replays["value_events"], str(tmp_path / "src")
+    for n in (2, 5):  # the second run goes on with the files that have come
+        stage_files(files[:n], src)
+        rep = jobs.event_time_report_stream(spark, src, str(tmp_path / "a"), max_files=1)
+        flushed = jobs.timer_flush_stream(spark, src, str(tmp_path / "b"), max_files=2)
+    rows = rep.select("parity", "trigger", "marker_seq", F.unix_micros("watermark"), "total").collect()
+    assert sorted(map(tuple, rows), key=str) == event_time_model(odd_dir)
+    assert_matches_sql(flushed, odd_dir, values.TIMER_FLUSH_SQL, ["parity", "watermark"])
+
+
+def test_global_windows_hold_no_more_than_batch(spark, odd_dir, replays, tmp_path):
     src = str(tmp_path / "src")
     stage_files(replays["value_events"], src)
-    rep = jobs.event_time_report_stream(spark, src, str(tmp_path / "a"), max_files=1)
-    assert rep.count() > 0
-    assert set(r.trigger for r in rep.select("trigger").distinct().collect()) <= {"marker", "timer"}
-    tf = jobs.timer_flush_stream(spark, src, str(tmp_path / "b"), max_files=1)
-    assert tf.where(F.col("trigger") != "timer").count() == 0
-    assert jobs.late_rows(spark, str(tmp_path / "a")).count() == 1
     gw = jobs.global_window_stream(spark, src, str(tmp_path / "c"), max_files=1)
+    assert jobs.late_rows(spark, str(tmp_path / "c")).count() == 1
     batch = {r.window_start: r.n_rows for r in values.global_window_sum(spark, odd_dir).collect()}
     for r in gw.collect():
         assert r.n_rows <= batch[r.window_start]
@@ -116,6 +124,21 @@ def test_keyed_process_buckets_match_batch_for_rows_in_time(spark, odd_dir, repl
         assert r.n_values <= n
 
 
+def test_keyed_process_counts_a_copy_in_a_later_micro_batch_once(spark, odd_dir, replays, tmp_path):
+    from ledgerflow.streaming.keyed import bucketed_totals_stream
+
+    # The second file repeats the first; the last moves the watermark on.
+    src = tmp_path / "src"
+    src.mkdir()
+    for i, f in enumerate([0, 0, 4]):
+        os.link(replays["value_events"][f], src / f"{i}.parquet") if i != 1 else shutil.copy(replays["value_events"][0], src / "1.parquet")
+        os.utime(src / f"{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+    got = bucketed_totals_stream(spark, str(src), str(tmp_path / "o"), max_files=1)
+    rows = spark.read.parquet(str(src / "0.parquet"), str(src / "2.parquet")).dropDuplicates(["seq"])
+    whole = {r.source_id: r.n for r in rows.groupBy("source_id").agg(F.count("value").alias("n")).collect()}
+    assert all(r.n <= whole[r.source_id] for r in got.groupBy("source_id").agg(F.sum("n_values").alias("n")).collect())
+
+
 def test_fraud_stream_carries_flags_across_batches(spark, tmp_path):
     import datetime as dt
 

@@ -51,9 +51,49 @@ def test_event_time_report_accounts_for_every_value(spark, request, which):
     assert got == exp
     open_rows = rep.where("trigger = 'open'").groupBy("parity").count().collect()
     assert all(r["count"] == 1 for r in open_rows)
-    marker = rep.where("trigger = 'marker'").drop("trigger")
-    assert_matches_sql(marker.select("parity", "marker_seq", "watermark", "total"), d,
-                       values.MARKER_FLUSH_SQL, ["parity", "marker_seq", "watermark"])
+
+
+def event_time_model(folder, markers=(9, 10)):
+    """The report made row by row, in arrival order."""
+    events = duck(folder).execute(
+        f"SELECT {values._PARITY}, value, seq, epoch_us(emitted_at), epoch_us(arrival_ts) // 1000000 "
+        "FROM (SELECT DISTINCT * FROM value_events) v ORDER BY arrival_ts, seq").fetchall()
+    out, buckets, timers = [], {}, {}
+    newest, watermark, second = None, None, None
+    for parity, value, seq, emitted, arrived in events:
+        if arrived != second:
+            second, moved = arrived, None if newest is None else newest - 800_000
+            if moved is not None and (watermark is None or moved > watermark):
+                watermark = moved
+                for p, held in timers.items():
+                    if any(t <= watermark for t in held):
+                        timers[p] = [t for t in held if t > watermark]
+                        for label in list(buckets[p])[:-1]:
+                            out.append((p, "timer", None, label, buckets[p].pop(label)))
+        newest = emitted if newest is None else max(newest, emitted)
+        if value is None:
+            continue
+        held = buckets.setdefault(parity, {})
+        held[watermark] = held.get(watermark, 0) + value
+        timers.setdefault(parity, []).append(emitted + 3_000_000)
+        if value in markers:
+            out += [(parity, "marker", seq, label, total) for label, total in held.items()]
+            held.clear()
+    for parity, held in buckets.items():
+        labels = list(held)
+        out += [(parity, "timer" if label != labels[-1] else "open", None, label, held[label]) for label in labels]
+    return sorted(out, key=str)
+
+
+@pytest.mark.parametrize("which", DIRS)
+@pytest.mark.parametrize("chunk_rows", [values.CHUNK_ROWS, 30])
+def test_event_time_report_equals_row_by_row_model(spark, request, which, chunk_rows):
+    d = request.getfixturevalue(which)
+    rep = values.event_time_buckets(tables.value_events(spark, d), chunk_rows=chunk_rows)
+    rows = rep.select("parity", "trigger", "marker_seq", F.unix_micros("watermark"), "total").collect()
+    expected = event_time_model(d)
+    assert sorted(map(tuple, rows), key=str) == expected
+    assert {r[1] for r in expected} == {"marker", "timer", "open"}
 
 
 @pytest.mark.parametrize("which", DIRS)
