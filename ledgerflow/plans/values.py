@@ -27,7 +27,7 @@ from ledgerflow.operators.scan import (
     chunk_keys,
     running_aggregates,
 )
-from ledgerflow.operators.watermark import PERIOD, period_of, period_watermarks
+from ledgerflow.operators.watermark import PERIOD, combined_watermarks, period_of, period_watermarks
 from ledgerflow.operators.windows import fire_all_but_latest
 from ledgerflow.sources import tables
 from ledgerflow.sources.sinks import save_report
@@ -38,6 +38,7 @@ TICK_MILLIS = 800
 GLOBAL_WINDOW_MICROS = 4 * MICROS_PER_SECOND
 MARKERS = (9, 10)
 TIMER_MILLIS = 3000
+IDLE_SECONDS = 3600
 
 
 def distinct_values(events: DataFrame, columns: list[str], require_value: bool = True) -> DataFrame:
@@ -306,9 +307,26 @@ def late_values(events: DataFrame, delay_micros: int = WATERMARK_DELAY_MICROS) -
     )
 
 
+def emitter_progress(events: DataFrame, delay_micros: int = WATERMARK_DELAY_MICROS,
+                     idle_seconds: int = IDLE_SECONDS) -> DataFrame:
+    """Per arrival second the watermark that the slowest active emitter allows,
+    which one that is, and how many of the second's rows are behind it."""
+    marks = combined_watermarks(events, "source_id", "emitted_at", "arrival_ts", delay_micros, idle_seconds)
+    rows = distinct_values(events, ["emitted_at", "arrival_ts"], require_value=False)
+    rows = rows.select("emitted_at", period_of("arrival_ts").alias(PERIOD))
+    late = rows.join(marks.select(PERIOD, "watermark"), PERIOD).where(F.col("emitted_at") < F.col("watermark")).groupBy(PERIOD).count()
+    return marks.join(late, PERIOD, "left").select(
+        PERIOD, "watermark", "n_active", F.col("slowest").alias("slowest_source"), F.coalesce("count", F.lit(0)).alias("n_late"))
+
+
 # ---------------------------------------------------------------- jobs
 
 
+def combined_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event-time progress over all emitters, with the one that holds it back."""
+    return emitter_progress(tables.value_events(spark, tables_dir))
+
+
 def parity_running_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every value, its parity's total so far in arrival order."""
     return keyed_running_sum(tables.value_events(spark, tables_dir), "parity")

@@ -104,3 +104,31 @@ def test_parity_scans_on_chunked_path(spark, request, which):
                        values.PARITY_RUNNING_SUM_SQL, ["seq"])
     assert_matches_sql(values.marker_flushes(ev, chunk_rows=25), d, values.MARKER_FLUSH_SQL,
                        ["parity", "marker_seq", "watermark"])
+
+
+def _progress_model(folder, idle):
+    """The combined watermark made second by second."""
+    events = duck(folder).execute(
+        "SELECT epoch_us(arrival_ts) // 1000000, source_id, epoch_us(emitted_at) "
+        "FROM (SELECT DISTINCT * FROM value_events) v ORDER BY 1").fetchall()
+    periods = {}
+    for second, source, emitted in events:
+        periods.setdefault(second, []).append((source, emitted))
+    out, progress, last, watermark = [], {}, {}, None
+    for second, rows in periods.items():
+        active = [(progress[s], s) for s in progress if second - last[s] <= idle]
+        if active:
+            watermark = max(min(active)[0] - 800_000, watermark or 0)
+        out.append((second, watermark, len(active), min(active)[1] if active else None,
+                    sum(watermark is not None and e < watermark for _, e in rows)))
+        for source, emitted in rows:
+            progress[source], last[source] = max(emitted, progress.get(source, emitted)), second
+    return out
+
+
+@pytest.mark.parametrize("which, idle", [("sf001", 3600), ("odd_dir", 3600), ("odd_dir", 7), ("odd_dir", 100_000)])
+def test_combined_watermark_equals_model(spark, request, which, idle):
+    d = request.getfixturevalue(which)
+    got = values.emitter_progress(tables.value_events(spark, d), idle_seconds=idle).select(
+        F.unix_seconds("period_start"), F.unix_micros("watermark"), "n_active", "slowest_source", "n_late")
+    assert sorted(map(tuple, got.collect())) == _progress_model(d, idle)
