@@ -39,5 +39,31 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 def save_report(spark: SparkSession, df: DataFrame, name: str, out_path: str | None = None,
                 partition_by: list[str] | None = None) -> DataFrame:
-    """Write a job's result table (default location: a folder of its own in the shared work folder)."""
-    return write_table(df, out_path or run_path(spark, name), partition_by)
+    """Write a job's result table (default location: a folder of its own in the shared work folder).
+
+    The view ``name`` in the catalog then leads to it, in one step."""
+    path = out_path or run_path(spark, name)
+    report = write_table(df, path, partition_by)
+    _lead_to(spark, name, f"parquet.`{path}`")
+    return report
+
+
+def _lead_to(spark: SparkSession, name: str, table: str) -> None:
+    """Move the view ``name`` to ``table``."""
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM {table}")
+
+
+def publish_table(df: DataFrame, name: str, key: str, buckets: int = 32) -> DataFrame:
+    """Publish ``df`` in the catalog under a fixed name and return it as read from there.
+
+    The rows are written as a new version, a table of its own in the shared work
+    folder, bucketed and sorted by ``key``: jobs that group or join by it read them
+    without a shuffle. The name is a view that moves to the new version in one step. So readers
+    see the old version or the new one, never a part, and earlier versions stay readable.
+    """
+    spark = df.sparkSession
+    path = run_path(spark, name)
+    version = f"{name}_{path.rpartition('/')[2]}"
+    df.repartition(buckets, key).write.format("parquet").option("path", path).bucketBy(buckets, key).sortBy(key).saveAsTable(version)
+    _lead_to(spark, name, f"`{version}`")
+    return spark.table(name)
