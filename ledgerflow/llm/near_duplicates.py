@@ -19,7 +19,8 @@ sets reaches a threshold; linked documents form groups.
 5. The trees join most of each group cheaply, but may miss a pair. The rest is
    found by a prefix filter: with the shingles of all sets in one order, rarest
    first, two sets that reach the threshold share one of the first few. Points
-   that share one and are in different groups by now are compared in full.
+   that share one and are in different groups by now are compared in full,
+   unless small bitmaps of their sets already differ by too much.
 
 The last step makes the groups complete, whatever the trees missed: neither the
 length of the texts nor the number of similar ones changes the result.
@@ -91,7 +92,7 @@ def _leaves(points: DataFrame) -> DataFrame:
     """Rows of (id, tree, node): every leaf with more than one point; tree -1 where a node was cut."""
     roots = F.array(*[_branch(F.xxhash64(F.lit(t)), F.col("tokens"), STEPS[0]) for t in range(TREES)])
     now = points.select("id", "n_shingles", F.posexplode(roots).alias("tree", "node"))
-    found = None
+    found, tokens = None, points.select("id", "tokens")
     for steps in (*STEPS[1:], None):
         sizes = now.groupBy("node").agg(F.count("*").alias("points"), F.sum("n_shingles").alias("weight"),
                                         F.min("id").alias("lowest")).where("points > 1")
@@ -103,7 +104,7 @@ def _leaves(points: DataFrame) -> DataFrame:
         if now.isEmpty():
             return found
         if steps is not None:
-            tokens = points.where(member_filter(now)).select("id", "tokens")
+            tokens = tokens.where(member_filter(now)).checkpoint()  # the large nodes shrink from step to step
             now = (now.select("id", "n_shingles", "tree", "node").join(tokens, "id")
                    .select("id", "n_shingles", "tree", _branch(F.col("node"), F.col("tokens"), steps).alias("node")))
     parts = F.greatest(F.ceil(F.col("points") / (LEAF_POINTS - 1)),
@@ -221,20 +222,47 @@ def _frequencies(texts: DataFrame, size: int) -> np.ndarray:
     return total
 
 
+def _parities(shingles: np.ndarray) -> bytes:
+    """A bitmap of the counters that an odd number of shingles falls on; it has a bit or two per shingle."""
+    bits = max(64, 1 << len(shingles).bit_length())
+    return np.packbits(np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1, bitorder="little").tobytes()
+
+
+def _may_reach(threshold: int):
+    """Whether two sets may reach the threshold, by their sizes and parities; false only if they don't.
+
+    Only shingles that one of the sets lacks can make two parities differ, so
+    no more counters differ than there are such shingles.
+    """
+    @F.arrow_udf("boolean")
+    def near(sizes: pa.Array, a: pa.Array, b: pa.Array) -> pa.Array:
+        out = []
+        for total, *maps in zip(sizes.to_pylist(), a.to_pylist(), b.to_pylist()):
+            short, long = sorted((np.frombuffer(m, np.uint64) for m in maps), key=len)
+            # Counters of the shorter bitmap are those of the longer one taken together.
+            differ = int(np.bitwise_count(short ^ np.bitwise_xor.reduce(long.reshape(-1, len(short)), axis=0)).sum())
+            # The union holds half of both sizes and of what differs.
+            out.append(100 * (total - differ) >= threshold * (total + differ))
+        return pa.array(out, pa.bool_())
+
+    return near
+
+
 def _prefixes(size: int, threshold: int, shared):
-    """The first shingles of each set, rarest first: a set that reaches the threshold with it holds one of them."""
+    """The parities of each set, and its first shingles, rarest first: a set that reaches the threshold with it holds one of them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequency = shared.value
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
-                n, first = [], []
+                n, first, odd = [], [], []
                 for found in shingle_sets(batch.column("text"), size):
+                    odd.append(_parities(found))
                     order = np.lexsort((found, frequency[found % np.uint64(COUNTERS)]))
                     n.append(len(found))
                     first.append(found[order[:len(found) + 1 - -(-threshold * len(found) // 100)]].view(np.int64))
-                yield pa.record_batch([batch.column("id"), pa.array(n, pa.int64()), pa.array(first, pa.list_(pa.int64()))],
-                                      ["id", "n", "first"])
+                yield pa.record_batch([batch.column("id"), pa.array(n, pa.int64()), pa.array(first, pa.list_(pa.int64())),
+                                       pa.array(odd, pa.binary())], ["id", "n", "first", "odd"])
 
     return run
 
@@ -242,7 +270,7 @@ def _prefixes(size: int, threshold: int, shared):
 def _unmet(texts: DataFrame, points: DataFrame, size: int, threshold: int) -> DataFrame:
     """Pairs (a, b) of points of different components that may reach the threshold; none that does is left out."""
     shared = texts.sparkSession.sparkContext.broadcast(_frequencies(texts, size))
-    first = texts.mapInArrow(_prefixes(size, threshold, shared), "id long, n long, first array<long>")
+    first = texts.mapInArrow(_prefixes(size, threshold, shared), "id long, n long, first array<long>, odd binary")
     first = first.where("n > 0").join(points.select("id", "component").distinct(), "id").checkpoint()
     held = first.select("id", "n", "component", F.posexplode("first").alias("at", "shingle"))
     across = (held.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
@@ -251,10 +279,15 @@ def _unmet(texts: DataFrame, points: DataFrame, size: int, threshold: int) -> Da
     a, b = held.alias("a"), held.alias("b")
     # What both sets still hold from the shared shingle on bounds their intersection.
     left = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at"))
-    return (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.id") < F.col("b.id"))
-                   & (F.col("a.component") != F.col("b.component"))
-                   & ((100 + threshold) * left >= threshold * (F.col("a.n") + F.col("b.n"))))
-            .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct().checkpoint())
+    pairs = (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.id") < F.col("b.id"))
+                    & (F.col("a.component") != F.col("b.component"))
+                    & ((100 + threshold) * left >= threshold * (F.col("a.n") + F.col("b.n"))))
+             .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct())
+    of = first.select("id", "n", "odd")
+    for side in ("a", "b"):
+        pairs = pairs.join(of.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}"), F.col("odd").alias(f"odd_{side}")), side)
+    near = _may_reach(threshold)(F.col("n_a") + F.col("n_b"), "odd_a", "odd_b")
+    return pairs.where(near).select("a", "b").distinct().checkpoint()
 
 
 def _compared(texts: DataFrame, leaves: DataFrame, size: int, threshold: int) -> DataFrame:

@@ -3,10 +3,11 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from ledgerflow.llm.components import connected_components
-from ledgerflow.llm.near_duplicates import near_duplicates
+from ledgerflow.llm.near_duplicates import _may_reach, _parities, near_duplicates
 
 
 def _shingles(text, size):
@@ -86,3 +87,19 @@ def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (5, 5)], "a long, b long")
     got = {r.node: r.component for r in connected_components(edges).collect()}
     assert got == {i: 0 for i in range(1, 61)} | {101: 100}
+
+
+def test_parities_never_rule_out_a_link(spark):
+    rng = np.random.default_rng(4)
+    rows = []
+    for _ in range(600):
+        a = np.unique(rng.integers(0, 2**63, rng.integers(1, 400)).astype(np.uint64))
+        kept = a[rng.random(len(a)) < rng.choice([0.5, 0.8, 0.9, 1.0])]
+        b = np.unique(np.concatenate([kept, rng.integers(0, 2**63, rng.integers(0, 30)).astype(np.uint64)]))
+        if len(b):
+            common = len(np.intersect1d(a, b))
+            rows.append((len(a) + len(b), _parities(a), _parities(b), 100 * common >= 80 * (len(a) + len(b) - common)))
+    pairs = spark.createDataFrame(rows, "n long, a binary, b binary, linked boolean")
+    found = pairs.select("linked", _may_reach(80)("n", "a", "b").alias("may")).collect()
+    assert all(r.may for r in found if r.linked)
+    assert sum(not r.may for r in found) > 0.8 * sum(not r.linked for r in found)
