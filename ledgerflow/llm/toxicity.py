@@ -6,8 +6,8 @@ those whose frequency differs between the two labels beyond chance, because
 the few telling words of a long text would drown among all others.
 
 The examples are held in an inverted index cut into blocks, with the largest
-weight of every term in each block. A text visits blocks in the order of the
-cosine they could reach at most and stops when no block can improve its nearest
+weight of every term in each block. A text looks first at the blocks that could
+reach the largest cosine, then at all others that can still improve its nearest
 examples, so the neighbours are exact. They vote with weights that grow with
 nearness. Because the sample of examples holds the rarer label more often than
 the labelled rows do, votes are scaled back to the true shares; a text without
@@ -34,6 +34,8 @@ DIFFERENCE = 6.0
 RATIO = 3.0
 NEIGHBOURS = 15
 BLOCK = 64
+# Most promising blocks, which a text looks at before it rules out others.
+FIRST_BLOCKS = 4
 PREFIXES = (4, 5, 6)
 
 _KEYS = mix(np.arange(11, 14, dtype=np.uint64)) | np.uint64(1)
@@ -98,32 +100,37 @@ class ToxicityModel:
         weight = weight / norm[example]
         order = np.lexsort((example, term))
         self.example, self.weight = example[order], weight[order]
-        self.begin = np.searchsorted(term[order], np.arange(len(terms) + 1))
         self.blocks = max(1, -(-len(ids) // BLOCK))
         # Postings are sorted by example, so a term's postings of one block lie together.
         posting_term = term[order]
         self.most = np.zeros((len(terms), self.blocks), dtype=np.float32)
         np.maximum.at(self.most, (posting_term, self.example // BLOCK), self.weight.astype(np.float32) * 1.0001)
+        sizes = np.bincount(posting_term * self.blocks + self.example // BLOCK, minlength=len(terms) * self.blocks)
+        # Where the postings of each term and block begin.
+        self.begin = np.append(0, np.cumsum(sizes))
+
+    def _cosines(self, term: np.ndarray, weight: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Examples of some blocks that share a term with a unit vector, and their cosines."""
+        cell = (term[:, None] * self.blocks + blocks).ravel()
+        size = self.begin[cell + 1] - self.begin[cell]
+        posting = np.arange(size.sum()) + np.repeat(self.begin[cell + 1] - np.cumsum(size), size)
+        cosine = np.bincount(self.example[posting], np.repeat(np.repeat(weight, len(blocks)), size) * self.weight[posting])
+        some = np.flatnonzero(cosine)
+        return some, cosine[some]
 
     def nearest(self, term: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Examples with the largest cosine to a unit vector, nearest first, ties to the smaller position."""
         bound = weight @ self.most[term]
         order = np.argsort(-bound, kind="stable")
-        best, score = np.zeros(0, np.int64), np.zeros(0)
-        for block in order:
-            if bound[block] <= 0 or len(best) == NEIGHBOURS and bound[block] < score[-1]:
-                break
-            first = block * BLOCK
-            cosine = np.zeros(BLOCK)
-            for t, w in zip(term, weight):
-                a, b = self.begin[t], self.begin[t + 1]
-                i, j = a + np.searchsorted(self.example[a:b], (first, first + BLOCK))
-                cosine[self.example[i:j] - first] += w * self.weight[i:j]
-            some = np.flatnonzero(cosine)
-            best, score = np.append(best, some + first), np.append(score, cosine[some])
-            keep = np.lexsort((best, -score))[:NEIGHBOURS]
-            best, score = best[keep], score[keep]
-        return best, score
+        best, score = self._cosines(term, weight, order[:FIRST_BLOCKS])
+        least = np.sort(score)[-NEIGHBOURS] if len(score) >= NEIGHBOURS else 0
+        left = order[FIRST_BLOCKS:]
+        left = left[(bound[left] > 0) & (bound[left] >= least)]
+        if len(left):
+            more, cosine = self._cosines(term, weight, left)
+            best, score = np.append(best, more), np.append(score, cosine)
+        keep = np.lexsort((best, -score))[:NEIGHBOURS]
+        return best[keep], score[keep]
 
     def score(self, terms: np.ndarray) -> dict:
         terms = terms[terms != 0]
