@@ -9,7 +9,8 @@ and words scattered over a long text do not make one. Words are put in the order
 of their frequency over all blocks, rarest first. A block can only match a template if it holds one of
 the template's first few words (prefix filter), has enough template words at
 all (length filter), and has enough of them left after the first one that both
-share (positional filter); only such pairs are compared in full.
+share (positional filter); only such pairs are compared in full. A few words
+name a licence: a notice needs those of its template and none that name another.
 """
 
 from __future__ import annotations
@@ -47,9 +48,15 @@ TEMPLATES = {
     "This Source Code Form is subject to the terms of the Mozilla Public License": "mpl",
     "Licensed under CC BY-NC 4.0": "cc-by-nc",
     "This work is licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
+    "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
     "This work is dedicated to the public domain": "public-domain",
 }
 
+# Words that name a licence. A notice must hold those of its template, however many other words they share.
+NAMES = frozenset("apache attribution cc domain gnu mit mozilla nc noncommercial".split())
+# Words that turn a licence into another one. A notice must hold no others than its template.
+CONDITIONS = frozenset("nc noncommercial noderivatives sharealike".split())
+
 
 def _word_list(text):
     return F.split(text, _GAP + "+")
@@ -96,14 +103,14 @@ def scan_licenses(documents: DataFrame, phrases: Mapping[str, str] = PHRASES,
             spans.setdefault(1 << (len(_plain_words(wording)) - 1).bit_length(), []).append(wording)
 
     def blocks(span: int, wordings: list[str]):
-        known = F.array(*[F.lit(w) for w in sorted({w for t in wordings for w in _plain_words(t)})])
+        known = F.array(*[F.lit(w) for w in sorted(CONDITIONS.union(*map(_plain_words, wordings)))])
         shortest = min(_least(t, containment) for t in wordings)
         starts = F.sequence(F.lit(0), F.greatest(F.lit(0), F.ceil(F.size("words") / span).cast("int") - 2))
         every = F.transform(starts, lambda i: F.struct(
             F.lit(span).alias("span"), F.array_intersect(known, F.slice("words", i * span + 1, 2 * span)).alias("known")))
         return F.filter(every, lambda block: F.size(block.known) >= shortest)
 
-    vocabulary = sorted({w for t in templates for w in _plain_words(t)})
+    vocabulary = sorted(CONDITIONS.union(*map(_plain_words, templates)))
     source = documents.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     read = (source.withColumn("low", F.lower("text"))
             .select("id", F.when(possible, text).alias("text"), F.array_remove(_word_list(low), "").alias("words")))
@@ -116,7 +123,7 @@ def scan_licenses(documents: DataFrame, phrases: Mapping[str, str] = PHRASES,
         F.when(text.isNotNull(), F.array(*places)).otherwise(F.array().cast("array<int>")).alias("places"))
     total = F.aggregate("places", F.lit(0).cast("long"), lambda n, more: n + more)
     found = F.col("n_base") > 0
-    before_first = F.substring(text, F.lit(1), F.regexp_instr(text, F.lit(any_phrase)) - 1)
+    before_first = F.regexp_extract(text, "(?s)^(.*?)" + any_phrase, 1)
     before_last = F.regexp_extract(text, "(?s)^(.*)" + any_phrase, 1)
     labels = F.array(*[F.lit(phrases[p]) for p in spelled]) if spelled else none
     base = F.transform(F.filter(F.arrays_zip(labels.alias("label"), F.col("places").alias("n")), lambda x: x.n > 0),
@@ -135,9 +142,11 @@ def scan_licenses(documents: DataFrame, phrases: Mapping[str, str] = PHRASES,
         for wording in wordings:
             words = [w for w in order if w in _plain_words(wording)]
             least = _least(wording, containment)
-            rows += [(span, word, place, words, least, templates[wording])
+            named, other = sorted(NAMES.intersection(words)), sorted(CONDITIONS.difference(words))
+            rows += [(span, word, place, words, least, named, other, templates[wording])
                      for place, word in enumerate(words[:len(words) - least + 1])]
-    prefixes = spark.createDataFrame(rows, "span int, word string, place int, template array<string>, least int, label string")
+    prefixes = spark.createDataFrame(rows, "span int, word string, place int, template array<string>, "
+                                       "least int, named array<string>, other array<string>, label string")
 
     # The prefixes are no more than the words of the templates, so they may be broadcast.
     # Intersecting with the ordered vocabulary sorts a block's words by frequency.
@@ -147,6 +156,7 @@ def scan_licenses(documents: DataFrame, phrases: Mapping[str, str] = PHRASES,
              .join(F.broadcast(prefixes), ["span", "word"])
              .where((F.size("words") >= F.col("least"))
                     & (F.least(F.size("template") - F.col("place"), F.size("words") - F.col("at")) >= F.col("least"))))
+    pairs = pairs.where((F.size(F.array_except("named", "words")) == 0) & ~F.arrays_overlap("other", "words"))
     shared = F.size(F.array_intersect("template", "words"))
     notices = (pairs.where(shared >= F.col("least")).groupBy("id")
                .agg(F.collect_set("label").alias("more"), F.max(shared / F.size("template")).alias("share"))

@@ -35,12 +35,14 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
 SKIPPED = frozenset("head script style noscript template nav header footer aside form menu dialog button select "
                     "textarea iframe object svg canvas audio video map".split())
 SKIPPED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu form".split())
-# Parts of class names and ids that mark menus, notices, adverts and comments.
+# Parts of class names that mark menus, notices, adverts and comments.
 SKIPPED_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|header|masthead|footer|"
     r"side-?bar|aside|widgets?|cookies?|consent|gdpr|notices?|notification|alert|popup|modal|overlay|newsletter|"
     r"subscribe|subscription|signup|login|search|share|sharing|social|related|recommended|comments?|replies|respond|"
     r"disqus|pagination|pager|copyright|legal|hidden)(?:$|[\s_-])", re.IGNORECASE)
+# Classes of adverts and comments within an article; other names say nothing there.
+NOT_OF_ARTICLE = re.compile(r"(?:^|\s)(?:ads?|advert|advertisement|sponsored|comments?|replies|respond|disqus)(?:$|\s)", re.IGNORECASE)
 # Class names and ids of parts whose articles are comments or teasers, not the page's own.
 OTHER_ARTICLES = re.compile(r"(?:^|\s)(?:ads?|advert\w*|sponsor\w*|promo\w*|side-?bar|widgets?|related|recommended|"
                             r"comments?|replies|respond|disqus)(?:$|[\s_-])")
@@ -55,22 +57,25 @@ CONTAINERS = frozenset("ul ol dl table div section article main body blockquote"
 # A node is template if its text is the same on this share of at least so many pages.
 CONSTANT = 0.8
 PAGES = 5
-DEPTH = 200
+# Blocks nested deeper than this belong to the block around them.
+DEPTH = 100
 # Children of a template node beyond which rare ones are dropped; hosts a task holds at a time.
 WIDTH = 100
 HOSTS = 2000
 
 
 class Node:
-    __slots__ = ("label", "names", "skipped", "by_name", "tag", "parts")
+    __slots__ = ("label", "names", "skipped", "by_name", "tag", "parts", "in_article")
 
-    def __init__(self, tag: str, attributes: dict[str, str | None]):
+    def __init__(self, tag: str, attributes: dict[str, str | None], in_article: bool = False):
         names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".strip()
         self.tag, self.names, self.label = tag, names.lower(), f"{tag}.{names.lower()}" if names else tag
         self.skipped = (tag in SKIPPED or "hidden" in attributes or attributes.get("aria-hidden") == "true"
                         or (attributes.get("role") or "").lower() in SKIPPED_ROLES)
+        self.in_article = in_article or tag in ("article", "main")
+        marks = NOT_OF_ARTICLE if in_article else SKIPPED_NAMES
         self.by_name = (not self.skipped and tag not in ("html", "body", "article", "main")
-                        and bool(SKIPPED_NAMES.search(names)))
+                        and bool(marks.search(attributes.get("class") or "")))
         self.skipped |= self.by_name
         self.parts: list[Node | str] = []
 
@@ -96,13 +101,13 @@ class _Builder(HTMLParser):
                     break
                 if self.open[i].tag in CONTAINERS:
                     break
-        node = Node(tag, dict(attributes))
+        node = Node(tag, dict(attributes), self.open[-1].in_article)
         self.open[-1].parts.append(node)
         if tag in ("article", "main") and not any(OTHER_ARTICLES.search(n.names) for n in self.open):
             # What holds the page's article is shown, whatever its name.
             for around in self.open:
                 around.skipped &= not around.by_name
-        if tag not in VOID and len(self.open) < DEPTH:
+        if tag not in VOID:
             self.open.append(node)
 
     def _end_head(self) -> None:
@@ -142,32 +147,39 @@ def shown(node: Node) -> tuple[str, list]:
     Phrases belong to the text around them, white space is made single, and
     skipped elements are left out.
     """
-    parts: list = []
-    run: list[str] = []
-
-    def end_text() -> None:
+    def end_text(parts: list, run: list[str]) -> None:
         text = " ".join("".join(run).split())
         run.clear()
         if text:
             parts.append(text)
 
-    def walk(element: Node) -> None:
-        for item in element.parts:
+    # A stack of its own, since pages may nest deeper than Python calls.
+    top: list = []
+    around = [(iter(node.parts), top, [], 0, True)]
+    while around:
+        items, parts, run, depth, own = around[-1]
+        for item in items:
             if isinstance(item, str):
                 run.append(item)
             elif item.skipped:
                 continue
             elif item.tag in INLINE:
-                walk(item)
+                around.append((iter(item.parts), parts, run, depth, False))
+                break
             elif item.tag in VOID:
                 run.append(" ")
             else:
-                end_text()
-                parts.append(shown(item))
-
-    walk(node)
-    end_text()
-    return node.label, parts
+                end_text(parts, run)
+                inner = parts
+                if depth < DEPTH:
+                    parts.append((item.label, inner := []))
+                around.append((iter(item.parts), inner, [], depth + 1, True))
+                break
+        else:
+            around.pop()
+            if own:
+                end_text(parts, run)
+    return node.label, top
 
 
 # A template node is [label, pages, text, lead, children]: on how many pages it
@@ -359,7 +371,7 @@ def extract_main_text(pages: DataFrame, url_column: str = "url", html_column: st
     host, and hosts of fewer than five pages, are read without a template.
     Columns named text or n_chars are replaced.
     """
-    host = F.lower(F.regexp_extract(F.col(url_column), r"^[^/]*//(?:[^/@]*@)?([^/:?#]*)", 1))
+    host = F.nullif(F.lower(F.regexp_extract(F.col(url_column), r"^[^/]*//(?:[^/@]*@)?([^/:?#]*)", 1)), F.lit(""))
     templates = learn_templates(pages.select(host.alias("host"), F.col(html_column).alias("html")))
     templates = templates.select(F.col("host").alias("_template_host"), F.col("template").alias("_template"))
     joined = pages.join(templates, host == F.col("_template_host"), "left")

@@ -40,6 +40,25 @@ def test_own_text_in_a_constant_place_is_kept(spark):
                    | {i: f"Story {i} Same summary" for i in range(20, 32)})
 
 
+def test_names_within_an_article_say_little():
+    page = ('<article><h2 id="search-algorithms">Search</h2><h2 id=social-impact>Impact</h2><p class=legal>Law'
+            "<div class=ad>Buy</div><div class='box comments'>Nice</div><nav>Menu</nav></article>")
+    assert main_text(page, None) == "Search Impact Law"
+
+
+def test_deep_pages_keep_their_text_and_no_scripts():
+    deep = "<div>" * 3000 + "Inner<script>x</script><nav>Menu</nav> <b>text</b>" + "</div>" * 3000 + "After"
+    assert main_text(f"<article>Before{deep}</article>", None) == "Before Inner text After"
+    assert main_text("<span>" * 3000 + "Text", None) == "Text"
+
+
+def test_pages_without_a_host_share_no_template(spark):
+    rows = [(i, url, f"<div><h1>Story {i}</h1><p>Same line</p></div>") for i, url in enumerate(["page", "/a/b", "http:///x", None] * 3)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"Story {i} Same line" for i in range(12)}
+    assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
+
+
 def test_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(1500, 16))

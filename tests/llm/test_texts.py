@@ -74,6 +74,24 @@ def test_license_places(spark):
                    3: (0, 0, None, None, "", "", 0.0), 4: (4, 1, 2, 2, "cc-by", "cc-by", 1.0)}
 
 
+def test_notices_need_the_words_that_name_their_licence(spark):
+    expected = {
+        "Released under the BSD License": "", "Released under the MIT License": "mit",
+        "Licensed under the Mozilla Public License, Version 2.0": "", "Licensed under CC BY 4.0": "cc-by",
+        "Licensed under CC BY-NC 4.0": "cc-by,cc-by-nc",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": "cc-by-nc",
+    }
+    rows = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
+    assert [r.labels for r in scan_licenses(rows).orderBy("doc_id").collect()] == list(expected.values())
+
+
+def test_places_after_characters_outside_the_basic_plane(spark):
+    rows = [(1, "\U0001F600 " * 12 + "x mit license"), (2, "\U0001F600" * 12 + " mit license and MIT\nLicense")]
+    got = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [(r.n_base, r.first_word, r.last_word) for r in got] == [(1, 13, 13), (2, 1, 4)]
+
+
 def test_wrapped_notices_and_scattered_words(spark):
     # Made-up texts around the usual wording of two notices.
     wrapped = ("# Redistribution and use in source and binary\n# forms, with or without modification, are\n"
