@@ -16,6 +16,7 @@ a view of the state as it stands: if more payments come, it lives on.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple, Protocol
 
 import pandas as pd
@@ -26,10 +27,11 @@ from pyspark.sql.types import DataType
 from ledgerflow.functions import money
 from ledgerflow.functions.time import MICROS_PER_MINUTE
 from ledgerflow.sources.tables import read_stream
-from ledgerflow.streaming.runner import append_files, run_until_done, use_rocksdb_state
+from ledgerflow.streaming.processors import OrderedKeys
+from ledgerflow.streaming.runner import run_until_done, use_rocksdb_state
 
 # Payments are expected in arrival order; this margin covers files written slightly out of order.
-DELAY = "10 minutes"
+DELAY_MINUTES = 10
 
 
 class Payment(NamedTuple):
@@ -70,36 +72,26 @@ class AccountCode(Protocol):
         """Rows for a state that is still open when the input ends."""
 
 
-def _handler(code: AccountCode):
-    """``code`` as a function for ``applyInPandasWithState``; the timer is the last column of the state."""
-    names = ["account_id", *DataType.fromDDL(code.output).names]
-
-    def run(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        *held, timer_us = state.get if state.exists else (None,)
-        held, rows = tuple(held) or None, []
-
-        def take(step: Step) -> None:
-            nonlocal held, timer_us
-            rows.extend(step.rows)
-            held, timer_us = step.state, step.timer_us
-
-        if state.hasTimedOut:
-            take(code.timer(held))
-        else:
-            payments = pd.concat(list(frames), ignore_index=True).sort_values(["arrival_us", "seq"])
-            for values in zip(*(payments[c].tolist() for c in Payment._fields)):
-                while timer_us is not None and held is not None and timer_us <= values[0]:
-                    take(code.timer(held))
-                take(code.payment(held, Payment(*values)))
-        if held is None:
-            state.remove()
-        else:
-            state.update((*held, timer_us))
-            if timer_us is not None:
-                # Spark's timers count milliseconds and can't lie behind the watermark.
-                state.setTimeoutTimestamp(max(timer_us // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-        if rows:
-            yield pd.DataFrame([(key[0], *r) for r in rows], columns=names)
+def _in_order(code: AccountCode):
+    """``code`` as a function over an account's payments in order; the timer is the last column of the state."""
+
+    def run(account, state, payments, latest):
+        *held, timer_us = state or (None,)
+        held = tuple(held) or None
+        # No payment from before the end of the margin is still to come.
+        reached = -1 if latest is None else latest - DELAY_MINUTES * MICROS_PER_MINUTE
+        for values in chain(payments, [None]):
+            now = reached if values is None else values[0]
+            while timer_us is not None and held is not None and timer_us <= now:
+                rows, held, timer_us = code.timer(held)
+                for row in rows:
+                    yield row, None
+            if values is not None:
+                rows, held, timer_us = code.payment(held, Payment(*values))
+                for row in rows:
+                    yield row, None
+        if held is not None:
+            yield None, (*held, timer_us)
 
     return run
 
@@ -115,17 +107,17 @@ def process_accounts(spark: SparkSession, source: str, out: str, code: AccountCo
     """
     use_rocksdb_state(spark)
     s = read_stream(spark, source, "transactions", max_files).where(F.col("account_id").isNotNull())
-    s = s.withWatermark("arrival_ts", DELAY).dropDuplicatesWithinWatermark(["txn_id"])
+    s = s.withWatermark("arrival_ts", f"{DELAY_MINUTES} minutes").dropDuplicatesWithinWatermark(["txn_id"])
     usable = F.col("amount").isNotNull() & ~F.isnan("amount")
     s = s.select(
-        "account_id", "arrival_ts", F.unix_micros("arrival_ts").alias("arrival_us"), "seq", "txn_id",
+        "account_id", F.unix_micros("arrival_ts").alias("arrival_us"), "seq", "txn_id",
         F.when(usable, (money.cents("amount") * 100).cast("long")).otherwise(F.lit(0)).alias("cents"),
         usable.alias("has_amount"), F.coalesce(F.isnan("amount"), F.lit(False)).alias("is_nan"))
-    output = f"account_id long, {code.output}"
-    rows = s.groupBy("account_id").applyInPandasWithState(
-        _handler(code), output, f"{code.state}, timer_us long", "append", "EventTimeTimeout")
-    query = run_until_done(append_files(rows, f"{out}/rows"), f"{out}/_checkpoint")
+    accounts = OrderedKeys(spark, f"{out}/accounts", "account_id long", code.output, f"{code.state}, timer_us long",
+                           _in_order(code), list(Payment._fields), ["arrival_us", "seq"], clock="arrival_us")
+    query = run_until_done(s.writeStream.foreachBatch(accounts.step), f"{out}/_checkpoint")
 
+    output = f"account_id long, {code.output}"
     names = ["account_id", *DataType.fromDDL(code.output).names]
 
     def finish(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -135,16 +127,8 @@ def process_accounts(spark: SparkSession, source: str, out: str, code: AccountCo
             yield pd.DataFrame(found, columns=names)
 
     unfinished = f"{out}/unfinished/{query.runId}"
-    open_states(spark, f"{out}/_checkpoint", code).mapInPandas(finish, output).write.parquet(unfinished)
-    return spark.read.schema(output).parquet(f"{out}/rows").unionByName(spark.read.schema(output).parquet(unfinished))
-
-
-def open_states(spark: SparkSession, checkpoint: str, code: AccountCode) -> DataFrame:
-    """The accounts with a state and that state, as the last micro-batch left them."""
-    operators = spark.read.format("state-metadata").load(checkpoint)
-    operator = operators.where(F.col("operatorName").contains("WithState")).first().operatorId
-    states = spark.read.format("statestore").option("operatorId", operator).load(checkpoint)
-    return states.select("key.account_id", *[f"value.groupState.{c}" for c in DataType.fromDDL(code.state).names])
+    accounts.states().drop("timer_us").mapInPandas(finish, output).write.parquet(unfinished)
+    return accounts.rows().unionByName(spark.read.schema(output).parquet(unfinished))
 
 
 class Sessions:
