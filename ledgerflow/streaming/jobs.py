@@ -10,7 +10,7 @@ checkpoint: files already read are not read again, and results are neither
 repeated nor lost.
 
 Input is expected in arrival order across files (the order a producer writes
-them); within a micro-batch keyed processors sort their rows themselves.
+them); within a micro-batch the jobs sort rows themselves.
 """
 
 from __future__ import annotations
@@ -20,16 +20,19 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import money
 from ledgerflow.functions.keys import parity_key
-from ledgerflow.functions.time import MICROS_PER_SECOND, truncate_to_hour
+from ledgerflow.functions.time import MICROS_PER_SECOND, time_bucket, truncate_to_hour
 from ledgerflow.functions.tokens import split_tokens
+from ledgerflow.operators.dedup import drop_repeats
+from ledgerflow.operators.scan import CHUNK_ROWS, RunningAgg, chunk_keys, running_aggregates
 from ledgerflow.operators.watermark import PERIOD, period_of
+from ledgerflow.operators.windows import fire_all_but_latest
 from ledgerflow.plans.countdown import loop_end
 from ledgerflow.plans.feed import FEED_INGEST_SQL, PAYMENT_COLUMNS, check_messages
 from ledgerflow.plans.values import MARKERS, TIMER_MILLIS, watermark_table
 from ledgerflow.sources.batches import path_exists
 from ledgerflow.sources.tables import read_stream
 from ledgerflow.streaming import processors as P
-from ledgerflow.streaming.merged_table import MergedTable, day_part
+from ledgerflow.streaming.merged_table import MergedTable, bucket_of, day_part
 from ledgerflow.streaming.runner import (
     append_files,
     record_late_rows,
@@ -76,25 +79,50 @@ def spend_report_stream(spark: SparkSession, source: str, out: str, max_files: i
     return report.read().select("account_id", "hour", money.money_total().alias("total"))
 
 
-def running_balance_stream(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
+def _new_rows(batch: DataFrame, held: DataFrame, key: str) -> DataFrame:
+    """The rows that come after the last position (``arrival_ts``, ``seq``) held for their key.
+    Copies of earlier rows share their position and so drop out."""
+    last = held.select(key, F.struct("arrival_ts", "seq").alias("_last"))
+    rows = batch.join(last, key, "left").where(F.col("_last").isNull() | (F.struct("arrival_ts", "seq") > F.col("_last")))
+    return rows.drop("_last")
+
+
+def _running_totals(stream: DataFrame, out: str, key: str, sums: dict[str, str], delivery: str, chunk_rows: int) -> DataFrame:
+    """Every row of ``stream`` with its key's totals so far in arrival order, one micro-batch at a time.
+
+    ``sums`` maps the columns to total to 'sum' or 'max'. A key's totals are kept in a
+    table between micro-batches and enter the next one as the key's first row; the
+    scan is the batch one, which cuts busy keys into chunks of ``chunk_rows`` rows.
+    ``delivery`` is the column that copies of a row share."""
+    spark, types = stream.sparkSession, dict(stream.dtypes)
+    state = [key, "arrival_ts", "seq", *sums]
+    totals = MergedTable(spark, f"{out}/totals", ", ".join(f"{c} {types[c]}" for c in state), [key], bucket_of([key]))
+    written = ", ".join(f"{c} {types[c]}" for c in dict.fromkeys([*state, delivery]))
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        held = totals.read(batch_id)
+        rows = _new_rows(batch, held, key).withColumn("_new", F.lit(True))
+        rows = rows.unionByName(held.withColumn("_new", F.lit(False)), allowMissingColumns=True)
+        found = running_aggregates(chunk_keys(rows, [key], "arrival_ts", chunk_rows), [key], ["arrival_ts", "seq"], None,
+                                   [RunningAgg(f"_{c}", kind, F.col(c)) for c, kind in sums.items()], dedup_key=delivery)
+        found = found.where("_new").drop("_new", *sums).withColumnsRenamed({f"_{c}": c for c in sums})
+        path = f"{out}/rows/batch_id={batch_id}"
+        found.write.mode("overwrite").parquet(path)
+        last = F.max_by(F.struct(*state[1:]), F.struct("arrival_ts", "seq")).alias("_last")
+        totals.merge(spark.read.schema(written).parquet(path).groupBy(key).agg(last).select(key, "_last.*"), batch_id)
+
+    run_until_done(stream.writeStream.foreachBatch(step), _ckpt(out))
+    return _read_parquet(spark, f"{out}/rows", written)
+
+
+def running_balance_stream(spark: SparkSession, source: str, out: str, max_files: int | None = None,
+                           chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Per-account running total, one output per payment in arrival order;
-    the total lives in keyed state between micro-batches."""
-    use_rocksdb_state(spark)
+    the total lives in a table between micro-batches."""
     s = read_stream(spark, source, "transactions", max_files).where(F.col("account_id").isNotNull())
-    usable = F.col("amount").isNotNull() & ~F.isnan("amount")
-    s = s.select(
-        "account_id", "seq", "txn_id", F.unix_micros("arrival_ts").alias("arrival_us"),
-        F.when(usable, (money.cents("amount") * 100).cast("long")).otherwise(F.lit(0)).alias("cents"),
-        usable.alias("has_amount"), F.coalesce(F.isnan("amount"), F.lit(False)).alias("is_nan"),
-    )
-    fn = P.running_sum_fn(["account_id"], "cents", ["seq", "txn_id"], "cents_total", money=True)
-    state_out = "account_id long, seq long, txn_id long, cents_total long, seen boolean, nan boolean"
-    res = s.groupBy("account_id").applyInPandasWithState(fn, state_out, P.RUNNING_STATE, "append", "NoTimeout")
-    run_until_done(append_files(res, f"{out}/rows"), _ckpt(out))
-    rows = spark.read.schema(state_out).parquet(f"{out}/rows")
-    total = (F.when(F.col("nan"), F.lit(float("nan")))
-             .when(F.col("seen"), (F.col("cents_total").cast("decimal(38,0)") / 100).cast("double")))
-    return rows.select("account_id", "seq", "txn_id", total.alias("running_total"))
+    s = s.select("account_id", "seq", "txn_id", "arrival_ts", money.cents("amount").alias("m_cents"), money.is_nan("amount").alias("m_nan"))
+    rows = _running_totals(s, out, "account_id", {"m_cents": "sum", "m_nan": "max"}, "txn_id", chunk_rows)
+    return rows.select("account_id", "seq", "txn_id", money.money_total().alias("running_total"))
 
 
 FLAG_COLUMNS = "account_id long, seq long, txn_id long, amount double, arrival_ts timestamp"
@@ -403,7 +431,7 @@ def fraud_alerts_feed_stream(spark: SparkSession, source: str, out: str, max_fil
     (flags and mark in two slots by batch parity), so a replayed micro-batch
     rewrites exactly its own output.
     """
-    from ledgerflow.operators.scan import chunk_keys, neighbour
+    from ledgerflow.operators.scan import neighbour
     from ledgerflow.plans.fraud import is_large, is_small
 
     checked = check_messages(read_stream(spark, source, "txn_feed", max_files))
