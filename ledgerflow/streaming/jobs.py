@@ -252,23 +252,30 @@ def parity_running_sum_stream(spark: SparkSession, source: str, out: str, max_fi
 def parity_rollover_stream(spark: SparkSession, source: str, out: str, max_files: int | None = None,
                            size_ms: int = 400) -> DataFrame:
     """Per parity, a 400 ms arrival bucket is emitted (fired) when a newer
-    bucket of the key arrives; when the stream stops, the still-open buckets
-    are read from the state store and written as a table."""
-    use_rocksdb_state(spark)
-    s = _values(spark, source, max_files).select(
-        "parity", "seq", F.col("value").cast("long").alias("value"),
-        F.unix_micros("arrival_ts").alias("arrival_us"))
+    bucket of the key arrives. The open bucket of each key lives in a table
+    between micro-batches and is reported when the stream stops.
+
+    Values are summed per bucket in every task before they are shuffled."""
+    s = _values(spark, source, max_files).select("parity", "seq", "value", "arrival_ts")
     schema = "parity int, bucket long, total long, fired boolean"
-    res = s.groupBy("parity").transformWithStateInPandas(
-        P.ArrivalRollover("parity", size_ms), schema, "Append", "None")
-    run_until_done(append_files(res, f"{out}/fired"), _ckpt(out))
-    open_now = spark.read.format("statestore").option("stateVarName", "open").load(_ckpt(out))
-    open_now.select(
-        F.col("key.parity").alias("parity"), F.col("value.bucket").alias("bucket"),
-        F.col("value.total").alias("total"), F.lit(False).alias("fired"),
-    ).write.mode("overwrite").parquet(f"{out}/open")
-    fired = spark.read.schema(schema).parquet(f"{out}/fired")
-    return fired.unionByName(spark.read.schema(schema).parquet(f"{out}/open"))
+    open_now = MergedTable(spark, f"{out}/open", "parity int, bucket long, total long, arrival_ts timestamp, seq long",
+                           ["parity"], F.lit(0))
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        held = open_now.read(batch_id)
+        rows = drop_repeats(_new_rows(batch, held, "parity"), "seq").withColumn("bucket", time_bucket("arrival_ts", size_ms))
+        rows = rows.select("parity", "bucket", F.col("value").cast("long").alias("total"), "arrival_ts", "seq")
+        sums = rows.unionByName(held).groupBy("parity", "bucket").agg(
+            F.sum("total").alias("total"), F.max(F.struct("arrival_ts", "seq")).alias("_last"))
+        found = fire_all_but_latest(sums, ["parity"], "bucket").persist()
+        found.where("fired").select("parity", "bucket", "total", "fired").write.mode("overwrite").parquet(
+            f"{out}/fired/batch_id={batch_id}")
+        open_now.merge(found.where(~F.col("fired")).select("parity", "bucket", "total", "_last.*"), batch_id)
+        found.unpersist()
+
+    run_until_done(s.writeStream.foreachBatch(step), _ckpt(out))
+    fired = _read_parquet(spark, f"{out}/fired", schema).select("parity", "bucket", "total", "fired")
+    return fired.unionByName(open_now.read().select("parity", "bucket", "total", F.lit(False).alias("fired")))
 
 
 def _watermark_buckets(spark: SparkSession, source: str, out: str, max_files: int | None,
