@@ -235,18 +235,11 @@ def _values(spark: SparkSession, source: str, max_files: int | None) -> DataFram
     return s.withColumn("parity", parity_key("value"))
 
 
-def parity_running_sum_stream(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
+def parity_running_sum_stream(spark: SparkSession, source: str, out: str, max_files: int | None = None,
+                              chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Per parity, each arriving value emits the key's total so far."""
-    use_rocksdb_state(spark)
-    s = _values(spark, source, max_files).select(
-        "parity", "seq", F.col("value").cast("long").alias("value"),
-        F.unix_micros("arrival_ts").alias("arrival_us"))
-    schema = "parity int, seq long, running_sum long"
-    res = s.groupBy("parity").applyInPandasWithState(
-        P.running_sum_fn(["parity"], "value", ["seq"], "running_sum"), schema, P.RUNNING_STATE,
-        "append", "NoTimeout")
-    run_until_done(append_files(res, f"{out}/rows"), _ckpt(out))
-    return spark.read.schema(schema).parquet(f"{out}/rows")
+    s = _values(spark, source, max_files).select("parity", "seq", "arrival_ts", F.col("value").cast("long").alias("running_sum"))
+    return _running_totals(s, out, "parity", {"running_sum": "sum"}, "seq", chunk_rows).select("parity", "seq", "running_sum")
 
 
 def parity_rollover_stream(spark: SparkSession, source: str, out: str, max_files: int | None = None,
