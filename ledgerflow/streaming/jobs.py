@@ -290,20 +290,17 @@ def _watermark_buckets(spark: SparkSession, source: str, out: str, max_files: in
     s = events.where(F.col("value").isNotNull()).dropDuplicatesWithinWatermark(["seq"]).select(
         parity_key("value").alias("parity"), "seq", "value", F.unix_micros("emitted_at").alias("emitted_us"),
         F.unix_micros("arrival_ts").alias("arrival_us"), period_of("arrival_ts").alias(PERIOD)).join(watermarks, PERIOD)
-    schema = "parity int, trigger string, marker_seq long, label long, total long"
-    res = s.groupBy("parity").transformWithStateInPandas(P.WatermarkBuckets(markers, timer_ms), schema, "Append", "None")
-    query = run_until_done(append_files(res, f"{out}/flushes"), f"{_ckpt(out)}/buckets")
-
-    operators = spark.read.format("state-metadata").load(f"{_ckpt(out)}/buckets")
-    operator = operators.where(F.col("operatorName").contains("transformWithState")).first().operatorId
-    left = spark.read.format("statestore").option("operatorId", operator).option("stateVarName", "open").load(f"{_ckpt(out)}/buckets")
-    left = left.select("key.parity", F.array_max("value.labels").alias("newest"),
-                       F.inline(F.arrays_zip("value.labels", "value.totals")).alias("label", "total"))
+    output = "trigger string, marker_seq long, label long, total long"
+    keys = P.OrderedKeys(spark, f"{out}/buckets", "parity int", output, P.BUCKETS, P.watermark_buckets(markers, timer_ms),
+                         ["watermark_us", "emitted_us", "value", "seq"], ["arrival_us", "seq"])
+    query = run_until_done(s.writeStream.foreachBatch(keys.step), f"{_ckpt(out)}/buckets")
+
+    left = keys.states().select("parity", F.array_max("labels").alias("newest"),
+                                F.inline(F.arrays_zip("labels", "totals")).alias("label", "total"))
     trigger = F.when(F.col("label") == F.col("newest"), "open").otherwise("timer").alias("trigger")
-    left.select("parity", trigger, F.lit(None).cast("long").alias("marker_seq"), "label", "total").write.parquet(
-        f"{out}/left/{query.runId}")
-    rows = spark.read.schema(schema).parquet(f"{out}/flushes").unionByName(
-        spark.read.schema(schema).parquet(f"{out}/left/{query.runId}"))
+    left = left.select("parity", trigger, F.lit(None).cast("long").alias("marker_seq"), "label", "total")
+    left.write.parquet(f"{out}/left/{query.runId}")
+    rows = keys.rows().unionByName(spark.read.schema(left.schema).parquet(f"{out}/left/{query.runId}"))
     watermark = F.when(F.col("label") > P.NO_WATERMARK, F.timestamp_micros("label")).alias("watermark")
     return rows.select("parity", "trigger", "marker_seq", watermark, "total")
 

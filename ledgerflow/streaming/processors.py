@@ -17,12 +17,9 @@ from collections.abc import Callable, Iterator
 from itertools import chain, groupby, islice
 from operator import itemgetter
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import DataType, StructType
 
 from ledgerflow.sources.batches import file_system, path_exists
@@ -148,175 +145,3 @@ def watermark_buckets(markers: tuple[int, ...], timer_ms: int) -> KeyCode:
         yield None, (now, list(buckets), list(buckets.values()), timers)
 
     return run
-
-
-POSITION = "pos_us long, pos_seq long"
-
-
-def _frame(rows: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
-    frames = list(rows)
-    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    if len(pdf) == 1:
-        return pdf.reset_index(drop=True)
-    return pdf.sort_values(order, kind="mergesort").drop_duplicates(order).reset_index(drop=True)
-
-
-def _after(pdf: pd.DataFrame, pos_us, pos_seq, time_col: str, seq_col: str) -> pd.DataFrame:
-    if pos_us is None:
-        return pdf
-    t, s = pdf[time_col], pdf[seq_col]
-    return pdf[(t > pos_us) | ((t == pos_us) & (s > pos_seq))].reset_index(drop=True)
-
-
-class ArrivalRollover(StatefulProcessor):
-    """Arrival-fired bucket sums per key: the key's open bucket is emitted
-    (fired) as soon as a row of the key lands in a later bucket. The open
-    bucket lives in state named ``open`` and is read as a table at stop."""
-
-    def __init__(self, key_col: str, size_ms: int):
-        self.key_col, self.size_us = key_col, size_ms * 1000
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.open = handle.getValueState("open", f"bucket long, total long, {POSITION}")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _frame(rows, ["arrival_us", "seq"])
-        cur = self.open.get() if self.open.exists() else None
-        pdf = _after(pdf, cur[2] if cur else None, cur[3] if cur else None, "arrival_us", "seq")
-        if pdf.empty:
-            return
-        buckets = pdf["arrival_us"] // self.size_us
-        sums = pdf["value"].astype("int64").groupby(buckets.to_numpy()).sum().sort_index()
-        if cur is not None:
-            if cur[0] in sums.index:
-                sums.loc[cur[0]] += cur[1]
-            else:
-                sums = pd.concat([pd.Series({cur[0]: cur[1]}), sums]).sort_index()
-        last = pdf.iloc[-1]
-        newest = int(sums.index[-1])
-        self.open.update((newest, int(sums.iloc[-1]), int(last["arrival_us"]), int(last["seq"])))
-        fired = sums.iloc[:-1]
-        if len(fired):
-            yield pd.DataFrame({
-                self.key_col: key[0],
-                "bucket": fired.index.astype("int64"),
-                "total": fired.to_numpy().astype("int64"),
-                "fired": True,
-            })
-
-    def close(self) -> None:
-        pass
-
-
-# Label of values that arrive before there is a watermark.
-NO_WATERMARK = -(2**63)
-
-
-class WatermarkBuckets(StatefulProcessor):
-    """Values summed per key under the watermark current at their arrival.
-
-    Rows bring that watermark with them (``watermark_us``), so the result does not
-    depend on micro-batches. When it moves, it first fires the event-time timers it
-    has reached; each row set one, ``timer_ms`` after its own time. A firing timer
-    puts out all of the key's buckets but the newest. A marker value is added
-    first and then puts out all buckets. What is left at the end is in the state ``open``.
-    """
-
-    def __init__(self, markers: tuple[int, ...], timer_ms: int):
-        self.markers, self.timer_us = frozenset(markers), timer_ms * 1000
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.open = handle.getValueState(
-            "open", "watermark_us long, labels array<long>, totals array<long>, timers array<long>")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _frame(rows, ["arrival_us", "seq"])
-        now, labels, totals, timers = self.open.get() if self.open.exists() else (NO_WATERMARK, [], [], [])
-        buckets, timers, out = dict(zip(labels, totals)), list(timers), []
-        heapq.heapify(timers)
-
-        def flush(trigger: str, marker_seq, labels: list[int]) -> None:
-            out.extend((key[0], trigger, marker_seq, label, buckets.pop(label)) for label in labels)
-
-        for watermark, emitted, value, seq in zip(*(pdf[c].tolist() for c in ("watermark_us", "emitted_us", "value", "seq"))):
-            if watermark > now:
-                now, fired = watermark, False
-                while timers and timers[0] <= now:
-                    heapq.heappop(timers)
-                    fired = True
-                if fired:
-                    flush("timer", None, sorted(buckets)[:-1])
-            buckets[now] = buckets.get(now, 0) + int(value)
-            heapq.heappush(timers, emitted + self.timer_us)
-            if value in self.markers:
-                flush("marker", seq, sorted(buckets))
-        self.open.update((now, list(buckets), list(buckets.values()), timers))
-        if out:
-            pdf = pd.DataFrame(out, columns=["parity", "trigger", "marker_seq", "label", "total"])
-            yield pdf.astype({"marker_seq": "Int64"})
-
-    def close(self) -> None:
-        pass
-
-
-# ---------------------------------------------------------------- group-state functions
-# The functions below run with ``applyInPandasWithState``: the key's state
-# travels with its rows in the same Arrow batch, so a micro-batch touching
-# many keys (accounts) costs no round trip per key to the state store.
-
-RUNNING_STATE = "total long, seen boolean, nan boolean, pos_us long, pos_seq long"
-
-
-def _new_rows(frames, t_col: str, s_col: str, pos_us, pos_seq):
-    """The key's rows as one frame and the row order to use: sorted by
-    (time, seq), copies dropped, and only rows after the stored position.
-    Plain numpy, since these functions run once per key and micro-batch."""
-    frames = list(frames)
-    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    t = pdf[t_col].to_numpy(dtype="int64")
-    q = pdf[s_col].to_numpy(dtype="int64")
-    idx = np.lexsort((q, t)) if len(t) > 1 else np.arange(len(t))
-    t, q = t[idx], q[idx]
-    if len(t) > 1:
-        keep = np.ones(len(t), dtype=bool)
-        keep[1:] = (t[1:] != t[:-1]) | (q[1:] != q[:-1])
-        idx, t, q = idx[keep], t[keep], q[keep]
-    if pos_us is not None:
-        after = (t > pos_us) | ((t == pos_us) & (q > pos_seq))
-        idx, t, q = idx[after], t[after], q[after]
-    return pdf, idx, t, q
-
-
-def running_sum_fn(key_cols: list[str], value_col: str, out_cols: list[str], out_name: str,
-                   money: bool = False):
-    """Per key, one output per new row: the key's total so far, as 64-bit
-    integer ``out_name``.
-
-    ``money=True`` sums cents from the columns ``cents``, ``has_amount`` and
-    ``is_nan``, and also outputs ``seen`` (an amount was summed) and ``nan``
-    (a NaN was seen), from which Spark builds the double total: pandas
-    output cannot carry NaN apart from null. Otherwise the non-null integer
-    column ``value_col`` is summed."""
-
-    def fn(key, frames, state):
-        prior = state.get if state.exists else (0, False, False, None, None)
-        total, seen, nan, pos_us, pos_seq = prior
-        pdf, idx, t, q = _new_rows(frames, "arrival_us", "seq", pos_us, pos_seq)
-        if len(idx) == 0:
-            return
-        col = "cents" if money else value_col
-        run = np.cumsum(pdf[col].to_numpy(dtype="int64")[idx]) + total
-        data = {c: key[i] for i, c in enumerate(key_cols)}
-        for c in out_cols:
-            if c not in key_cols:
-                data[c] = pdf[c].to_numpy()[idx]
-        data[out_name] = run
-        if money:
-            seen_run = seen | (np.cumsum(pdf["has_amount"].to_numpy(dtype=bool)[idx]) > 0)
-            nan_run = nan | (np.cumsum(pdf["is_nan"].to_numpy(dtype=bool)[idx]) > 0)
-            data["seen"], data["nan"] = seen_run, nan_run
-            seen, nan = bool(seen_run[-1]), bool(nan_run[-1])
-        state.update((int(run[-1]), seen, nan, int(t[-1]), int(q[-1])))
-        yield pd.DataFrame(data)
-
-    return fn
