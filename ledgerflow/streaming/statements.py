@@ -14,9 +14,10 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Iterator
+from itertools import accumulate, groupby
+from operator import itemgetter
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -26,44 +27,40 @@ from ledgerflow.functions.time import utc_date
 from ledgerflow.sources.batches import file_system, path_exists, remove_own_folder
 from ledgerflow.sources.tables import read_stream
 from ledgerflow.streaming.merged_table import MergedTable, bucket_of
+from ledgerflow.streaming.processors import batches_of, rows_of
 from ledgerflow.streaming.runner import run_until_done
 
 DELAY = "10 minutes"
 PAYMENTS = "account_id long, arrival_us long, seq long, txn_id long, amount double, cents long"
 STATEMENT = ("n_payments long, opening_cents long, closing_cents long, lowest_cents long, median_cents long")
 
-AccountDay = Callable[[pd.DataFrame, int], list[tuple]]
+class DayPayments:
+    """An account's payments of a day in order. ``payments["cents"]`` is a column, as a tuple of plain values."""
 
+    columns = ("arrival_us", "seq", "txn_id", "amount", "cents")
 
-def statement(payments: pd.DataFrame, opening: int) -> list[tuple]:
+    def __init__(self, rows: Iterator[tuple]):
+        self._values = tuple(zip(*rows))
+
+    def __getitem__(self, column: str) -> tuple:
+        return self._values[self.columns.index(column)]
+
+    def __len__(self) -> int:
+        return len(self._values[0])
+
+
+AccountDay = Callable[[DayPayments, int], list[tuple]]
+
+
+def statement(payments: DayPayments, opening: int) -> list[tuple]:
     """An account's statement: balances around and within the day, and the middle
     amount, the lower of two. Payments without a usable amount only count."""
-    cents = payments["cents"].to_numpy(dtype="float64")
-    usable = ~np.isnan(cents)
+    cents = payments["cents"]
     # A payment without an amount leaves the balance as it is, which counts too.
-    balance = opening + np.cumsum(np.where(usable, cents, 0).astype("int64"))
-    amounts = np.sort(cents[usable])
-    median = int(amounts[(len(amounts) - 1) // 2]) if len(amounts) else None
-    return [(len(cents), opening, int(balance[-1]), int(balance.min()), median)]
-
-
-def _whole_groups(frames: Iterator[pd.DataFrame], key: list[str]) -> Iterator[list[pd.DataFrame]]:
-    """The groups of a partition sorted by ``key``, many at a time; a group may span frames."""
-    held = []
-    for frame in frames:
-        if frame.empty:
-            continue
-        keys = frame[key]
-        if held and (held[0][key].iloc[0] != keys.iloc[0]).any():
-            yield [pd.concat(held)]
-            held = []
-        cuts = np.flatnonzero((keys != keys.shift()).any(axis=1).to_numpy())[1:]
-        if len(cuts):
-            yield [pd.concat([*held, frame.iloc[:cuts[0]]]), *[frame.iloc[a:b] for a, b in zip(cuts, cuts[1:])]]
-            held = []
-        held.append(frame.iloc[cuts[-1] if len(cuts) else 0:])
-    if held:
-        yield [pd.concat(held)]
+    balance = list(accumulate((c or 0 for c in cents), initial=opening))[1:]
+    amounts = sorted(c for c in cents if c is not None)
+    median = amounts[(len(amounts) - 1) // 2] if amounts else None
+    return [(len(cents), opening, balance[-1], min(balance), median)]
 
 
 def process_account_days(spark: SparkSession, source: str, out: str, code: AccountDay = statement,
@@ -71,7 +68,7 @@ def process_account_days(spark: SparkSession, source: str, out: str, code: Accou
     """Run ``code`` once for every account and arrival day of the payments in ``source``.
 
     ``code`` gets the day's payments in order (``arrival_us``, ``seq``, ``txn_id``,
-    ``amount``, ``cents``; the last is null for null, NaN and infinite amounts) and the account's
+    ``amount``, ``cents``; the last is None for null, NaN and infinite amounts) and the account's
     balance before the day in cents, and returns rows of ``output``. The result has ``account_id`` and
     ``day`` before them. A payment counts once, also if its copies come in
     different micro-batches; payments without an account are skipped.
@@ -109,18 +106,18 @@ def process_account_days(spark: SparkSession, source: str, out: str, code: Accou
         upto = F.sum("sum").over(Window.partitionBy("account_id").orderBy("day")) + F.coalesce("balance", F.lit(0))
         sums = sums.select("account_id", "day", (upto - F.col("sum")).alias("opening"), upto.alias("closing"))
 
-        def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for days_of_accounts in _whole_groups(frames, ["account_id", "day"]):
-                found = [(day["account_id"].iat[0], day["day"].iat[0], *row) for day in days_of_accounts
-                         for row in code(day[given], int(day["opening"].iat[0]))]
-                yield pd.DataFrame(found, columns=names)
+        def account_days(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+            for (account, day, opening), payments in groupby(rows_of(batches), itemgetter(0, 1, 2)):
+                for row in code(DayPayments(p[3:] for p in payments), opening):
+                    yield account, day, *row
 
         found = rows.join(sums.drop("closing"), ["account_id", "day"]).repartition("account_id", "day").sortWithinPartitions(
-            "account_id", "day", "arrival_us", "seq").mapInPandas(run, schema)
+            "account_id", "day", "arrival_us", "seq").select("account_id", "day", "opening", *DayPayments.columns)
+        found = found.mapInArrow(lambda batches: batches_of(account_days(batches), types), schema)
         return found, sums.groupBy("account_id").agg(F.max_by("closing", "day").alias("balance"))
 
     names = DataType.fromDDL(schema).names
-    given = ["arrival_us", "seq", "txn_id", "amount", "cents"]
+    types = spark.createDataFrame([], schema).toArrow().schema
 
     def step(batch: DataFrame, batch_id: int) -> None:
         held = days(before=batch_id)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerflow.streaming.statements import ACCOUNT_STATEMENTS_SQL, account_statements_stream, process_account_days
+from ledgerflow.streaming.statements import ACCOUNT_STATEMENTS_SQL, DayPayments, account_statements_stream, process_account_days, statement
 from tests.helpers import assert_matches_sql, stage_files, write_replay
 
 ORDER = ("arrival_ts", "seq")
@@ -33,3 +33,9 @@ def test_other_code_gets_whole_days(spark, sf0001, tmp_path):
     assert all(set(n) == {len(n)} for n in days.values())
     rows = spark.read.parquet(f"{sf0001}/transactions.parquet").where("account_id is not null").select("txn_id").distinct()
     assert len(got) == len({r.seq for r in got}) == rows.count()
+
+
+def test_statement_takes_plain_values_and_stays_exact():
+    large = 2**53 + 1
+    payments = DayPayments(iter([(0, 1, 1, None, None), (1, 2, 2, large / 100, large), (2, 3, 3, -0.02, -2)]))
+    assert statement(payments, 5) == [(3, 5, large + 3, 5, -2)]
