@@ -5,12 +5,13 @@ key and hands each key's new rows to a user ``StatefulProcessor`` (Spark's
 ``transformWithStateInPandas``), whose state lives in the RocksDB state store
 between micro-batches. :class:`BucketedTotals` is a complete example built on
 it and used by the ``keyed_process`` job: it keeps a running total in value
-state, per-bucket sums in map state, and fires one event-time timer per
-bucket to emit the bucket when the watermark passes its end.
+state, per-bucket sums in map state, and an event-time timer that emits buckets
+when the watermark passes their end.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -33,8 +34,9 @@ def keyed_process(stream: DataFrame, key: list[str], processor: StatefulProcesso
 class BucketedTotals(StatefulProcessor):
     """Per key: value state ``total`` (running sum of all values seen), map
     state ``buckets`` (bucket start -> sum and count of values not yet
-    emitted) and one event-time timer per bucket at its end. A firing timer
-    emits its bucket with the key's running total at that moment."""
+    emitted) and an event-time timer at the end of the first of them. A firing
+    timer emits all buckets that the watermark has passed, with the key's running
+    total at that moment, and sets the timer for the next."""
 
     def __init__(self, key_col: str, bucket_ms: int):
         self.key_col, self.bucket_ms = key_col, bucket_ms
@@ -45,29 +47,43 @@ class BucketedTotals(StatefulProcessor):
         self.buckets = handle.getMapState("buckets", "start_ms long", "total long, n long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(rows), ignore_index=True)
-        start = (pdf["event_ms"] // self.bucket_ms) * self.bucket_ms
-        vals = pdf["value"].fillna(0).astype("int64")
-        grouped = pd.DataFrame({"start": start, "v": vals, "n": pdf["value"].notna().astype("int64")})
-        for s, g in grouped.groupby("start"):
-            k = (int(s),)
-            cur = self.buckets.getValue(k) if self.buckets.containsKey(k) else (0, 0)
-            if not self.buckets.containsKey(k):
-                self.handle.registerTimer(int(s) + self.bucket_ms)
-            self.buckets.updateValue(k, (cur[0] + int(g["v"].sum()), cur[1] + int(g["n"].sum())))
+        new = Counter(), Counter()
+        for pdf in rows:
+            start = (pdf["event_ms"] // self.bucket_ms) * self.bucket_ms
+            sums = pdf["value"].fillna(0).astype("int64").groupby(start).sum()
+            counts = pdf["value"].notna().astype("int64").groupby(start).sum()
+            for counter, found in zip(new, (sums, counts)):
+                for s, v in zip(found.index.tolist(), found.tolist()):
+                    counter[s] += v
+        # One read for all buckets; asking for each would cost a call to the state store.
+        held = self._held()
+        first = min(new[0])
+        if not held or first < min(held):
+            self.handle.registerTimer(first + self.bucket_ms)
+        for s in new[0]:
+            total, n = held.get(s, (0, 0))
+            self.buckets.updateValue((s,), (total + new[0][s], n + new[1][s]))
         prev = self.total.get()[0] if self.total.exists() else 0
-        self.total.update((prev + int(vals.sum()),))
+        self.total.update((prev + sum(new[0].values()),))
         return iter([])
 
+    def _held(self) -> dict[int, tuple[int, int]]:
+        return {k[0]: tuple(v) for k, v in self.buckets.iterator()} if self.buckets.exists() else {}
+
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        start = expiredTimerInfo.getExpiryTimeInMs() - self.bucket_ms
-        k = (int(start),)
-        if self.buckets.containsKey(k):
-            total, n = self.buckets.getValue(k)
-            self.buckets.removeKey(k)
-            running = self.total.get()[0] if self.total.exists() else 0
-            yield pd.DataFrame({self.key_col: [key[0]], "bucket_start_ms": [int(start)],
-                                "total": [int(total)], "n_values": [int(n)], "running_total": [running]})
+        held = self._held()
+        reached = max(timerValues.getCurrentWatermarkInMs(), expiredTimerInfo.getExpiryTimeInMs() + 1)
+        due = sorted(s for s in held if s + self.bucket_ms < reached)
+        left = {s: v for s, v in held.items() if s + self.bucket_ms >= reached}
+        if not due:
+            return
+        self.buckets.clear()
+        for s, v in left.items():
+            self.buckets.updateValue((s,), v)
+        if left:
+            self.handle.registerTimer(min(left) + self.bucket_ms)
+        yield pd.DataFrame({self.key_col: key[0], "bucket_start_ms": due, "total": [held[s][0] for s in due],
+                            "n_values": [held[s][1] for s in due], "running_total": self.total.get()[0]})
 
     def close(self) -> None:
         pass
