@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -107,7 +108,7 @@ def _describe(column: pa.Array, least: int) -> list[pa.Array]:
 
 def _pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Texts of similar size together, in pieces of bounded size."""
-    size = pa.compute.fill_null(pa.compute.binary_length(batch.column(1)), 0).to_numpy().astype(np.int64)
+    size = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy().astype(np.int64)
     order = np.argsort(size, kind="stable")
     number = np.cumsum(size[order]) // PIECE_BYTES
     for rows in np.split(order, np.flatnonzero(number[1:] != number[:-1]) + 1):

@@ -2,6 +2,8 @@
 
 import random
 import re
+import subprocess
+import sys
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -50,6 +52,18 @@ def test_odd_rows(spark):
     assert periodic_runs(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
 
+def test_worker_that_has_loaded_nothing_else():
+    # Even pa.array() loads other modules, so the texts are made without it.
+    code = """
+import pyarrow as pa
+from ledgerflow.llm.periodic_runs import _pieces
+batch = pa.RecordBatch.from_arrays([pa.nulls(2, pa.int64()), pa.nulls(2, pa.string())], ["id", "text"])
+print([piece.num_rows for piece in _pieces(batch)])
+"""
+    found = subprocess.run([sys.executable, "-c", code], env={"PYTHONPATH": ":".join(sys.path)}, capture_output=True, text=True)
+    assert found.stdout == "[2]\n", found.stderr
+
+
 def test_long_text_that_repeats_a_long_phrase(spark):
     # Longer than a piece of text that a task takes at once.
     phrase = random.Random(1).choices([f"w{i}" for i in range(5000)], k=70_000)
