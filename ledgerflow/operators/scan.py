@@ -179,10 +179,11 @@ def chunk_keys(
     ``chunk_rows`` over its row count, so a chunk holds about ``chunk_rows``
     rows whatever the data rate; every other key is one chunk and costs one
     summary row. The per-key statistics are one partial aggregate; the list
-    of split keys holds at most ``rows / split_from`` keys, and adaptive
-    execution broadcasts it when its measured size is small. With no keys
-    (one global order) the whole input is cut the same way. ``time_col``
-    must not decrease along the scan order.
+    of split keys holds at most ``rows / split_from`` keys and is broadcast.
+    A join that shuffled the rows by key would bring all chunks of a busy key
+    to one task, and the scan would then find them there and leave them.
+    With no keys (one global order) the whole input is cut the same way.
+    ``time_col`` must not decrease along the scan order.
     """
     split_from = chunk_rows if split_from is None else split_from
     us = F.unix_micros(F.col(time_col))
@@ -201,7 +202,7 @@ def chunk_keys(
         F.count(F.lit(1)).alias("_n"), F.min(us).alias("_t0"), F.max(us).alias("_t1"))
     split = stats.where(F.col("_n") >= split_from).select(
         *keys, width(F.col("_n"), F.col("_t0"), F.col("_t1")).alias("_w"))
-    flagged = df.join(split, on=keys, how="left")
+    flagged = df.join(F.broadcast(split), on=keys, how="left")
     return flagged.withColumn(
         CHUNK, F.when(F.col("_w").isNotNull(), cut(F.col("_w"))).otherwise(F.lit(0).cast("long"))
     ).drop("_w")

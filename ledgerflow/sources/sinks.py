@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.session import work_path
 from ledgerflow.sources.batches import input_tag
@@ -58,12 +59,14 @@ def publish_table(df: DataFrame, name: str, key: str, buckets: int = 32) -> Data
 
     The rows are written as a new version, a table of its own in the shared work
     folder, bucketed and sorted by ``key``: jobs that group or join by it read them
-    without a shuffle. The name is a view that moves to the new version in one step. So readers
+    without a shuffle. Several tasks write a large bucket, each a file of its own, so a
+    busy key needs no more memory than others. The name is a view that moves to the new version in one step. So readers
     see the old version or the new one, never a part, and earlier versions stay readable.
     """
     spark = df.sparkSession
     path = run_path(spark, name)
     version = f"{name}_{path.rpartition('/')[2]}"
-    df.repartition(buckets, key).write.format("parquet").option("path", path).bucketBy(buckets, key).sortBy(key).saveAsTable(version)
+    rows = df.withColumn("_bucket", F.pmod(F.hash(key), F.lit(buckets))).hint("rebalance", "_bucket").drop("_bucket")
+    rows.write.format("parquet").option("path", path).bucketBy(buckets, key).sortBy(key).saveAsTable(version)
     _lead_to(spark, name, f"`{version}`")
     return spark.table(name)
