@@ -15,12 +15,12 @@ them); within a micro-batch the jobs sort rows themselves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import money
-from ledgerflow.functions.keys import parity_key
-from ledgerflow.functions.time import MICROS_PER_SECOND, time_bucket, truncate_to_hour
+from ledgerflow.functions.keys import is_marker, parity_key
+from ledgerflow.functions.time import MICROS_PER_MILLI, MICROS_PER_SECOND, time_bucket, truncate_to_hour
 from ledgerflow.functions.tokens import split_tokens
 from ledgerflow.operators.dedup import drop_repeats
 from ledgerflow.operators.scan import CHUNK_ROWS, RunningAgg, chunk_keys, running_aggregates
@@ -31,7 +31,6 @@ from ledgerflow.plans.feed import FEED_INGEST_SQL, PAYMENT_COLUMNS, check_messag
 from ledgerflow.plans.values import MARKERS, TIMER_MILLIS, watermark_table
 from ledgerflow.sources.batches import path_exists
 from ledgerflow.sources.tables import read_stream
-from ledgerflow.streaming import processors as P
 from ledgerflow.streaming.merged_table import MergedTable, bucket_of, day_part
 from ledgerflow.streaming.runner import (
     append_files,
@@ -271,51 +270,103 @@ def parity_rollover_stream(spark: SparkSession, source: str, out: str, max_files
     return fired.unionByName(open_now.read().select("parity", "bucket", "total", F.lit(False).alias("fired")))
 
 
+# Label of values that arrive before there is a watermark.
+NO_WATERMARK = -(2**63)
+
+BUCKETS = "parity int, trigger string, marker_seq long, label long, total long"
+TIMERS = "parity int, at long, now long"
+
+
+def _bucket_triggers(rows: DataFrame, held: DataFrame, timers: DataFrame, markers: tuple[int, ...], chunk_rows: int) -> DataFrame:
+    """The buckets of a micro-batch and of those ``held`` before it, with what puts them out:
+    'marker', 'timer' or, so far, nothing ('open').
+
+    Markers cut the values of a parity into segments. A timer puts out a bucket if it
+    fires after the next bucket of the segment began and before the segment ends, that is, if its time
+    lies above the next label and not above the newest. A marker puts out the rest of its segment."""
+    marker = is_marker("value", markers)
+    rows = running_aggregates(
+        chunk_keys(rows, ["parity"], "arrival_ts", chunk_rows, split_from=0), ["parity"], ["arrival_ts", "seq"], None,
+        [RunningAgg("segment", "count", F.when(marker, 1))], inclusive=False)
+    rows = rows.select("parity", "segment", "label", F.col("value").cast("long").alias("total"), F.when(marker, F.col("seq")).alias("marker_seq"))
+    held = held.select("parity", F.lit(0).cast("long").alias("segment"), "label", "total", "marker_seq")
+    sums = rows.unionByName(held).groupBy("parity", "segment", "label").agg(
+        F.sum("total").alias("total"), F.max("marker_seq").alias("marker_seq"))
+    segment = Window.partitionBy("parity", "segment")
+    sums = sums.select("parity", "label", "total", F.max("marker_seq").over(segment).alias("marker_seq"),
+                       F.max("label").over(segment).alias("newest"), F.lead("label").over(segment.orderBy("label")).alias("next"))
+
+    # The last timer up to a segment's newest label, where a bucket could be put out by one.
+    ends = sums.where("next < newest").select("parity", F.col("newest").alias("at"), F.lit(None).cast("long").alias("timer")).distinct()
+    line = timers.select("parity", "at", F.col("at").alias("timer")).unionByName(ends).select(
+        "parity", F.timestamp_micros("at").alias("at"), "timer", F.col("timer").isNull().alias("end"))
+    line = running_aggregates(chunk_keys(line, ["parity"], "at", chunk_rows), ["parity"], ["at", "end"], None,
+                              [RunningAgg("fired", "max", F.col("timer"))])
+    fired = line.where("end").select("parity", F.unix_micros("at").alias("newest"), "fired")
+    trigger = F.when(F.col("fired") > F.col("next"), "timer").when(F.col("marker_seq").isNotNull(), "marker").otherwise("open")
+    return sums.join(fired, ["parity", "newest"], "left").withColumn("trigger", trigger).select(
+        "parity", "trigger", F.when(F.col("trigger") == "marker", F.col("marker_seq")).alias("marker_seq"), "label", "total")
+
+
 def _watermark_buckets(spark: SparkSession, source: str, out: str, max_files: int | None,
-                       markers: tuple[int, ...], timer_ms: int) -> DataFrame:
+                       markers: tuple[int, ...], timer_ms: int, chunk_rows: int) -> DataFrame:
     """Watermark buckets in two queries over the same files.
 
     The first keeps the largest event time of every arrival second, from which
     every second's watermark follows. The second sums values under the
-    watermark of the second they arrived in. When the input ends, the timers still
-    set fire; the bucket that each key keeps is reported as open."""
+    watermark of the second they arrived in. Between micro-batches it keeps the open
+    buckets and the times of the timers still set, each time once however many values set it.
+    When the input ends, these timers fire; the bucket that each key keeps is reported as open."""
     use_rocksdb_state(spark)
     events = read_stream(spark, source, "value_events", max_files).withWatermark("arrival_ts", DEDUP_DELAY)
     newest = events.groupBy(F.window("arrival_ts", "1 second").alias("w")).agg(F.max("emitted_at").alias("emitted_at"))
     seconds = MergedTable(spark, f"{out}/seconds", "arrival_ts timestamp, emitted_at timestamp", ["arrival_ts"], day_part("arrival_ts"))
     run_until_done(upsert(newest.select(F.col("w.start").alias("arrival_ts"), "emitted_at"), seconds), f"{_ckpt(out)}/seconds")
     watermarks = watermark_table(seconds.read()).select(
-        PERIOD, F.coalesce(F.unix_micros("watermark"), F.lit(P.NO_WATERMARK)).alias("watermark_us"))
+        PERIOD, F.coalesce(F.unix_micros("watermark"), F.lit(NO_WATERMARK)).alias("label"))
 
     s = events.where(F.col("value").isNotNull()).dropDuplicatesWithinWatermark(["seq"]).select(
-        parity_key("value").alias("parity"), "seq", "value", F.unix_micros("emitted_at").alias("emitted_us"),
-        F.unix_micros("arrival_ts").alias("arrival_us"), period_of("arrival_ts").alias(PERIOD)).join(watermarks, PERIOD)
-    output = "trigger string, marker_seq long, label long, total long"
-    keys = P.OrderedKeys(spark, f"{out}/buckets", "parity int", output, P.BUCKETS, P.watermark_buckets(markers, timer_ms),
-                         ["watermark_us", "emitted_us", "value", "seq"], ["arrival_us", "seq"])
-    query = run_until_done(s.writeStream.foreachBatch(keys.step), f"{_ckpt(out)}/buckets")
-
-    left = keys.states().select("parity", F.array_max("labels").alias("newest"),
-                                F.inline(F.arrays_zip("labels", "totals")).alias("label", "total"))
-    trigger = F.when(F.col("label") == F.col("newest"), "open").otherwise("timer").alias("trigger")
-    left = left.select("parity", trigger, F.lit(None).cast("long").alias("marker_seq"), "label", "total")
-    left.write.parquet(f"{out}/left/{query.runId}")
-    rows = keys.rows().unionByName(spark.read.schema(left.schema).parquet(f"{out}/left/{query.runId}"))
-    watermark = F.when(F.col("label") > P.NO_WATERMARK, F.timestamp_micros("label")).alias("watermark")
-    return rows.select("parity", "trigger", "marker_seq", watermark, "total")
-
-
-def event_time_report_stream(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
+        parity_key("value").alias("parity"), "seq", "value", "emitted_at", "arrival_ts", period_of("arrival_ts").alias(PERIOD)).join(
+        watermarks, PERIOD).drop(PERIOD)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        held = _read_parquet(spark, f"{out}/buckets/batch_id={batch_id - 1}", BUCKETS).where("trigger = 'open'")
+        timers = _read_parquet(spark, f"{out}/timers/batch_id={batch_id - 1}", TIMERS)
+        # A key's watermark never falls, also if a file comes late.
+        now = timers.groupBy("parity").agg(F.max("now").alias("now"))
+        rows = batch.join(F.broadcast(now), "parity", "left").withColumn("label", F.greatest("label", "now")).drop("now").persist()
+        # A timer waits for the watermark to move, even if its time has passed.
+        at = F.greatest(F.unix_micros("emitted_at") + timer_ms * MICROS_PER_MILLI, F.col("label") + 1)
+        timers = timers.unionByName(rows.select("parity", at.alias("at"), F.col("label").alias("now"))).groupBy("parity", "at").agg(
+            F.max("now").alias("now"))
+        _bucket_triggers(rows, held, timers, markers, chunk_rows).write.mode("overwrite").parquet(f"{out}/buckets/batch_id={batch_id}")
+        now = timers.groupBy("parity").agg(F.max("now").alias("now"))
+        timers.drop("now").join(F.broadcast(now), "parity").where("at > now").select("parity", "at", "now").write.mode(
+            "overwrite").parquet(f"{out}/timers/batch_id={batch_id}")
+        rows.unpersist()
+
+    run_until_done(s.writeStream.foreachBatch(step), f"{_ckpt(out)}/buckets")
+    rows = _read_parquet(spark, f"{out}/buckets", f"{BUCKETS}, batch_id int")
+    left = rows.where((F.col("trigger") == "open") & (F.col("batch_id") == rows.agg(F.max("batch_id")).scalar()))
+    newest = F.max("label").over(Window.partitionBy("parity"))
+    left = left.withColumn("trigger", F.when(F.col("label") == newest, "open").otherwise("timer"))
+    watermark = F.when(F.col("label") > NO_WATERMARK, F.timestamp_micros("label")).alias("watermark")
+    return rows.where("trigger != 'open'").unionByName(left).select("parity", "trigger", "marker_seq", watermark, "total")
+
+
+def event_time_report_stream(spark: SparkSession, source: str, out: str, max_files: int | None = None,
+                             chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Per parity, values summed under the watermark current at arrival (800 ms
     behind the newest event time), put out by marker values 9 and 10 and by
     event-time timers 3 s after each row. Same rows as the batch report."""
-    return _watermark_buckets(spark, source, out, max_files, MARKERS, TIMER_MILLIS)
+    return _watermark_buckets(spark, source, out, max_files, MARKERS, TIMER_MILLIS, chunk_rows)
 
 
-def timer_flush_stream(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
+def timer_flush_stream(spark: SparkSession, source: str, out: str, max_files: int | None = None,
+                       chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Per parity, each row sets an event-time timer 3 s after its time; a
     firing timer puts out all of the key's watermark buckets but the newest."""
-    rows = _watermark_buckets(spark, source, out, max_files, (), TIMER_MILLIS)
+    rows = _watermark_buckets(spark, source, out, max_files, (), TIMER_MILLIS, chunk_rows)
     return rows.where("trigger = 'timer'").select("parity", "watermark", "total")
 
 

@@ -12,7 +12,6 @@ anew, so every row is put out once.
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Callable, Iterator
 from itertools import chain, groupby, islice
 from operator import itemgetter
@@ -106,42 +105,3 @@ def _task(code: KeyCode, latest: int | None, types: pa.Schema):
                 yield key, row, left
 
     return lambda batches: batches_of(found(batches), types)
-
-
-# Label of values that arrive before there is a watermark.
-NO_WATERMARK = -(2**63)
-
-BUCKETS = "watermark_us long, labels array<long>, totals array<long>, timers array<long>"
-
-
-def watermark_buckets(markers: tuple[int, ...], timer_ms: int) -> KeyCode:
-    """Values summed per key under the watermark current at their arrival.
-
-    Rows bring that watermark with them, so the result does not depend on
-    micro-batches. When it moves, it first fires the event-time timers it has reached;
-    each row set one, ``timer_ms`` after its own time. A firing timer puts out all of the
-    key's buckets but the newest. A marker value is added first and then puts out all
-    buckets. What is left at the end is in the state.
-    """
-
-    def run(key, state, rows, latest):
-        now, labels, totals, timers = state or (NO_WATERMARK, [], [], [])
-        buckets = dict(zip(labels, totals))
-        heapq.heapify(timers)
-        for watermark, emitted, value, seq in rows:
-            if watermark > now:
-                now, fired = watermark, False
-                while timers and timers[0] <= now:
-                    heapq.heappop(timers)
-                    fired = True
-                if fired:
-                    for label in sorted(buckets)[:-1]:
-                        yield ("timer", None, label, buckets.pop(label)), None
-            buckets[now] = buckets.get(now, 0) + value
-            heapq.heappush(timers, emitted + timer_ms * 1000)
-            if value in markers:
-                for label in sorted(buckets):
-                    yield ("marker", seq, label, buckets.pop(label)), None
-        yield None, (now, list(buckets), list(buckets.values()), timers)
-
-    return run

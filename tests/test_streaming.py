@@ -81,6 +81,28 @@ def test_event_time_streams_equal_batch_across_restart(spark, odd_dir, replays,
     assert_matches_sql(flushed, odd_dir, values.TIMER_FLUSH_SQL, ["parity", "watermark"])
 
 
+def test_event_time_report_stream_keeps_timers_due_together_once(spark, odd_dir, tmp_path):
+    # Made-up values. Two have an event time 40 s ahead, and the watermark stands still after them.
+    for name in os.listdir(odd_dir):
+        if name != "value_events.parquet":
+            os.symlink(os.path.join(odd_dir, name), tmp_path / name)
+    duck(odd_dir).execute(f"""COPY (
+        SELECT i AS seq, 1::BIGINT AS source_id, (i * 7 % 31 - 3)::INTEGER AS value, arrived + ahead AS emitted_at, arrived + ahead AS source_ts, arrived AS arrival_ts
+        FROM (SELECT i, make_timestamptz(1700000000000000 + i * 130000) AS arrived,
+                     to_milliseconds(CASE WHEN i IN (200, 550) THEN 40000 ELSE -(i * 37 % 11) * 400 END) AS ahead FROM range(900) r(i))
+        ) TO '{tmp_path}/value_events.parquet'""")
+    files = write_replay(spark, str(tmp_path), "value_events", str(tmp_path / "replay"), 3, ORDER["value_events"])
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    stage_files(files[:2], src)
+    jobs.event_time_report_stream(spark, src, out, max_files=1, chunk_rows=20)
+    held = spark.read.parquet(f"{out}/timers").groupBy("batch_id", "parity").count()
+    assert held.agg(F.max("count")).first()[0] <= 2
+    stage_files(files, src)
+    rep = jobs.event_time_report_stream(spark, src, out, max_files=1, chunk_rows=20)
+    got = rep.select("parity", "trigger", "marker_seq", F.unix_micros("watermark"), "total").collect()
+    assert sorted(map(tuple, got), key=str) == event_time_model(str(tmp_path))
+
+
 def test_global_windows_hold_no_more_than_batch(spark, odd_dir, replays, tmp_path):
     src = str(tmp_path / "src")
     stage_files(replays["value_events"], src)
